@@ -96,14 +96,21 @@ def _labelled(ranked: DataFrame) -> DataFrame:
                           F.when(imputed, F.lit(config.NO_CAUSE)).otherwise(F.col("causa_retraso"))))
 
 
-def clean_deliveries(raw: DataFrame, keep_audit_columns: bool = False) -> DataFrame:
+def clean_deliveries(raw: DataFrame, keep_audit_columns: bool = False, materialize: bool = False) -> DataFrame:
     """Full cleaning of raw deliveries; one row per kept delivery, all columns plus
     ``retraso_min, es_retraso, calidad_dato, es_outlier_iqr``.
 
     The IQR limits come from a one-row aggregate joined back with a
-    broadcast cross join (its size is one row by construction).
+    broadcast cross join (its size is one row by construction). Quartiles
+    and flags both read the de-duplicated rows; with ``materialize`` those
+    rows are checkpointed (reliably, into the session's checkpoint folder)
+    so the de-duplication shuffle runs once instead of twice.
     """
     df = _labelled(business_key_rank(raw))
+    if materialize:
+        from fleetlake.sources.sinks import shared_dir
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     bounds = iqr_bounds(df.where(F.col("calidad_dato") == OK))
     out = df.crossJoin(F.broadcast(bounds.select("lower_bound", "upper_bound")))
     outlier = ((F.col("retraso_min") < F.col("lower_bound")) | (F.col("retraso_min") > F.col("upper_bound")))
@@ -148,6 +155,26 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
                     "lower_bound", "upper_bound"))
 
 
+def audit_from_clean(clean: DataFrame, rows_in: DataFrame) -> DataFrame:
+    """The cleaning audit from an already cleaned table (with ``_cause_imputed``) and the raw row count.
+
+    Used after the clean table is written: one scan of the written table and
+    a one-column count of the raw input, no second de-duplication.
+    """
+    bounds = iqr_bounds(clean.where(F.col("calidad_dato") == OK))
+    agg = clean.agg(F.count(F.lit(1)).alias("rows_out"),
+                    F.count_if(F.col("_cause_imputed")).alias("causes_imputed"),
+                    F.count_if(F.col("calidad_dato") == OK).alias("n_ok"),
+                    F.count_if(F.col("calidad_dato") == NO_ARRIVAL).alias("n_sin_hora_real"),
+                    F.count_if(F.col("calidad_dato") == LEGIT_NULL).alias("n_nulo_legitimo"),
+                    F.count_if(F.col("es_outlier_iqr") == 1).alias("n_outliers"))
+    return (rows_in.crossJoin(agg).crossJoin(bounds)
+            .withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
+            .select("rows_in", "duplicates_removed", "rows_out", "causes_imputed", "n_ok",
+                    "n_sin_hora_real", "n_nulo_legitimo", "n_outliers", "q1", "q3",
+                    "lower_bound", "upper_bound"))
+
+
 def duplicate_key_groups(raw: DataFrame) -> DataFrame:
     """Business keys held by two or more rows, with sorted folios and surplus count.
 

@@ -114,7 +114,7 @@ def incidents_per_trip(incidents: DataFrame) -> DataFrame:
 
 
 def asof_backward(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts: str,
-                  value: str, horizon_ts: str | None = None) -> DataFrame:
+                  value: str, horizon: DataFrame | None = None) -> DataFrame:
     """Backward as-of join: for each left row, the latest ``right_ts`` <= ``left_ts`` of the same key.
 
     Implemented as a day-bucketed range join: the right side is turned into
@@ -126,11 +126,13 @@ def asof_backward(left: DataFrame, right: DataFrame, by: str, left_ts: str, righ
     further). Adds column ``value`` (the matched right timestamp) to
     ``left``; null when no right row qualifies.
 
-    ``horizon_ts`` is a left column bounding the last open interval; the
-    maximum of ``left_ts`` is used by default.
+    ``horizon`` is a one-row frame with column ``_horizon`` (a date at or
+    after every left date) that bounds the last open interval; by default
+    it is the latest left date. Callers holding a cheaper source for it
+    (one column of the raw scan) pass it to avoid recomputing ``left``.
     """
-    horizon_col = horizon_ts or left_ts
-    horizon = left.agg(F.max(F.to_date(F.col(horizon_col))).alias("_horizon"))
+    if horizon is None:
+        horizon = left.agg(F.max(F.to_date(F.col(left_ts))).alias("_horizon"))
     starts = right.select(F.col(by).alias("_k"), F.col(right_ts).alias("_start")).where(
         F.col("_k").isNotNull() & F.col("_start").isNotNull()).distinct()
     w = Window.partitionBy("_k").orderBy("_start")
@@ -149,11 +151,16 @@ def asof_backward(left: DataFrame, right: DataFrame, by: str, left_ts: str, righ
     return joined.drop("_k", "_end", "_rday", "_lday").withColumnRenamed("_start", value)
 
 
-def days_since_maintenance(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+def date_horizon(df: DataFrame, ts: str = "fecha") -> DataFrame:
+    """One-row frame with the latest UTC date of ``ts`` (a column-pruned aggregate)."""
+    return df.agg(F.max(F.to_date(F.col(ts))).alias("_horizon"))
+
+
+def days_since_maintenance(deliveries: DataFrame, orders: DataFrame, horizon: DataFrame | None = None) -> DataFrame:
     """Per delivery, the last completed maintenance on or before ``fecha`` and whole days since."""
     done = orders.where((F.col("estatus") == "REALIZADO") & F.col("fecha_realizada").isNotNull())
     out = asof_backward(deliveries, done, by="vehiculo_id", left_ts="fecha", right_ts="fecha_realizada",
-                        value="ultimo_mantenimiento")
+                        value="ultimo_mantenimiento", horizon=horizon)
     return out.withColumn("dias_desde_mantenimiento",
                           floor_days_between("ultimo_mantenimiento", "fecha"))
 

@@ -102,7 +102,7 @@ def days_since_service_at_close(spark: SparkSession, base_dir: str) -> DataFrame
     """Twelve vehicles longest without service as seen on their last delivery."""
     t = open_tables(spark, base_dir)
     kept = cleaning.dedupe_deliveries(t.deliveries).select("_id", "vehiculo_id", "fecha", "folio_entrega")
-    per = features.days_since_maintenance(kept, t.maintenance_orders)
+    per = features.days_since_maintenance(kept, t.maintenance_orders, features.date_horizon(t.deliveries))
     return analytics.days_since_service_at_close(per, t.vehicles)
 
 
