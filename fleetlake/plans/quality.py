@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import config
 from fleetlake.operators import cleaning, quality
 from fleetlake.plans.common import DELAY_SQL, open_tables
+from fleetlake.sources.schemas import SCHEMAS
 from fleetlake.sources.sinks import run_folder, write_parquet
 
 
@@ -221,3 +223,105 @@ SELECT 'CLIENTE' AS entidad, c._id, (SELECT count(*) FROM d WHERE d.cliente_id =
 UNION ALL
 SELECT 'OPERADOR', o._id, (SELECT count(*) FROM d WHERE d.operador_id = o._id) FROM drivers o
 """
+
+CATALOG_DOMAIN_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS columna, "
+    f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND trim({col}) NOT IN ({', '.join(repr(v) for v in allowed)})) AS n_fuera, "
+    f"coalesce((SELECT list(v ORDER BY v) FROM (SELECT DISTINCT trim({col}) AS v FROM {table} WHERE {col} IS NOT NULL "
+    f"AND trim({col}) NOT IN ({', '.join(repr(v) for v in allowed)}) ORDER BY v LIMIT 5)), []) AS ejemplos"
+    for table, col, allowed, label in [
+        (lbl.split(".")[0], lbl.split(".")[1], allowed, lbl) for lbl, allowed in (
+            ("deliveries.estatus", config.DELIVERY_STATUSES), ("deliveries.causa_retraso", config.DELAY_CAUSES),
+            ("trips.estatus", config.TRIP_STATUSES), ("incidents.tipo", config.INCIDENT_TYPES),
+            ("incidents.severidad", config.INCIDENT_SEVERITIES), ("incidents.fuente", config.INCIDENT_SOURCES),
+            ("maintenance_orders.tipo", config.MAINTENANCE_TYPES),
+            ("maintenance_orders.estatus", config.MAINTENANCE_STATUSES),
+            ("vehicles.tipo_vehiculo", config.VEHICLE_TYPES), ("vehicles.estado_operativo", config.VEHICLE_STATES),
+            ("vehicles.tipo_combustible", config.FUEL_TYPES), ("drivers.estado", config.DRIVER_STATES),
+            ("routes.zona", config.ZONES), ("consignees.tipo_cliente", config.CONSIGNEE_TYPES))])
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS tabla, '{col}' AS campo, count(*) FILTER (WHERE \"{col}\" IS NULL) AS n_nulos, "
+    f"count(*) AS n_filas, 100.0 * count(*) FILTER (WHERE \"{col}\" IS NULL) / count(*) AS pct_nulos FROM {table}"
+    for table in ("deliveries", "trips", "incidents", "fuel_loads", "maintenance_orders")
+    for col in SCHEMAS[table].fieldNames())
+
+STATUS_TRANSITION_VIOLATIONS_SQL = """
+WITH h AS (SELECT _id, list_transform(historial_estatus, lambda x: NULLIF(upper(trim(x.estatus)), '')) AS s
+           FROM deliveries WHERE historial_estatus IS NOT NULL AND len(historial_estatus) > 0),
+steps AS (SELECT _id, i AS posicion, CASE WHEN i > 1 THEN s[i - 1] END AS desde, s[i] AS hacia
+          FROM (SELECT _id, s, unnest(range(1, len(s) + 1)) AS i FROM h))
+SELECT _id, CAST(posicion AS INTEGER) AS posicion, desde, hacia FROM steps
+WHERE NOT ((posicion = 1 AND coalesce(hacia = 'PROGRAMADA', false))
+        OR (posicion > 1 AND desde IS NOT NULL AND hacia IS NOT NULL AND desde || '>' || hacia IN
+            ('PROGRAMADA>EN_RUTA', 'PROGRAMADA>CANCELADA', 'EN_RUTA>ENTREGADA', 'EN_RUTA>NO_ENTREGADA',
+             'EN_RUTA>CANCELADA')))
+"""
+
+FUEL_LOAD_RULE_VIOLATIONS_SQL = """
+WITH j AS (SELECT f.*, v._id AS vid, v.capacidad_tanque_litros AS cap, v.tipo_combustible AS vfuel,
+                  t._id AS tid, t.vehiculo_id AS tveh
+           FROM fuel_loads f LEFT JOIN vehicles v ON v._id = f.vehiculo_id LEFT JOIN trips t ON t._id = f.viaje_id)
+SELECT _id, 'VEHICULO_INEXISTENTE' AS regla FROM j WHERE vid IS NULL
+UNION ALL SELECT _id, 'CAPACIDAD' FROM j WHERE vid IS NOT NULL AND litros > cap
+UNION ALL SELECT _id, 'TIPO' FROM j WHERE vid IS NOT NULL
+  AND NULLIF(upper(trim(tipo_combustible)), '') <> NULLIF(upper(trim(vfuel)), '')
+UNION ALL SELECT _id, 'VIAJE_AJENO' FROM j WHERE vid IS NOT NULL AND tid IS NOT NULL
+  AND tveh IS DISTINCT FROM vehiculo_id
+UNION ALL SELECT _id, 'VIAJE_INEXISTENTE' FROM j WHERE vid IS NOT NULL AND viaje_id IS NOT NULL AND tid IS NULL
+"""
+
+TRIP_ELIGIBILITY_VIOLATIONS_SQL = """
+WITH j AS (SELECT t._id, t.hora_salida_programada AS hs, r._id AS rid, r.activo AS ract, v._id AS vid,
+                  v.activo AS vact, v.estado_operativo AS vest, d._id AS did, d.activo AS dact, d.estado AS dest,
+                  d.licencia AS lic
+           FROM trips t LEFT JOIN routes r ON r._id = t.ruta_id LEFT JOIN vehicles v ON v._id = t.vehiculo_id
+           LEFT JOIN drivers d ON d._id = t.operador_id),
+m AS (SELECT _id, list_filter([
+        CASE WHEN rid IS NULL OR NOT coalesce(ract, true) THEN 'RUTA_INACTIVA' END,
+        CASE WHEN vid IS NULL OR coalesce(vest = 'BAJA', false) OR NOT coalesce(vact, true) THEN 'VEHICULO_BAJA' END,
+        CASE WHEN did IS NULL OR NOT coalesce(dest = 'ACTIVO', false) OR NOT coalesce(dact, true)
+             THEN 'OPERADOR_INACTIVO' END,
+        CASE WHEN lic IS NULL OR lic.vigencia IS NULL OR coalesce(lic.vigencia < hs, false) THEN 'LICENCIA' END],
+        lambda x: x IS NOT NULL) AS motivos FROM j)
+SELECT _id, motivos FROM m WHERE len(motivos) > 0
+"""
+
+ROUTE_VEHICLE_PAIRING_SQL = """
+WITH stops AS (SELECT DISTINCT r._id AS rid, p.cliente_id AS cid FROM (SELECT _id, unnest(paradas) AS p FROM routes) r),
+per AS (SELECT c._id AS cid, count(DISTINCT s.rid) AS n FROM consignees c LEFT JOIN stops s ON s.cid = c._id GROUP BY 1)
+SELECT 'RUTA_SIN_PAR' AS regla, r._id AS entidad, 0::BIGINT AS detalle FROM routes r LEFT JOIN vehicles v
+  ON v._id = r.vehiculo_asignado_id
+  WHERE r.vehiculo_asignado_id IS NOT NULL AND NOT coalesce(v.ruta_asignada_id = r._id, false)
+UNION ALL
+SELECT 'VEHICULO_SIN_PAR', v._id, 0 FROM vehicles v LEFT JOIN routes r ON r._id = v.ruta_asignada_id
+  WHERE v.ruta_asignada_id IS NOT NULL AND NOT coalesce(r.vehiculo_asignado_id = v._id, false)
+UNION ALL
+SELECT 'VEHICULO_COMPARTIDO', vehiculo_asignado_id, count(DISTINCT _id) FROM routes
+  WHERE vehiculo_asignado_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT _id) >= 2
+UNION ALL SELECT 'CLIENTE_SIN_RUTA', cid, 0 FROM per WHERE n = 0
+UNION ALL SELECT 'CLIENTE_EN_VARIAS', cid, n FROM per WHERE n >= 2
+"""
+
+CAUSE_AND_REFERENCE_VIOLATIONS_SQL = f"""
+WITH k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY viaje_id, cliente_id, orden_parada
+                                                        ORDER BY folio_entrega, _id) AS rn FROM deliveries) WHERE rn = 1),
+open_trips AS (SELECT * FROM trips WHERE estatus IN ('PROGRAMADO', 'EN_CURSO'))
+SELECT 'CAUSA_SIN_RETRASO' AS regla, _id AS entidad FROM k
+  WHERE NULLIF(upper(trim(causa_retraso)), '') IS NOT NULL AND NULLIF(upper(trim(causa_retraso)), '') <> 'NINGUNA'
+    AND {DELAY_SQL} <= 15
+UNION ALL
+SELECT 'CLIENTE_INACTIVO_EN_RUTA', c._id FROM consignees c WHERE NOT coalesce(c.activo, true) AND c._id IN (
+  SELECT p.cliente_id FROM (SELECT unnest(paradas) AS p FROM routes WHERE coalesce(activo, true)))
+UNION ALL
+SELECT 'VEHICULO_BAJA_CON_RUTA', v._id FROM vehicles v
+  WHERE (coalesce(v.estado_operativo = 'BAJA', false) OR NOT coalesce(v.activo, true))
+    AND v._id IN (SELECT vehiculo_asignado_id FROM routes WHERE vehiculo_asignado_id IS NOT NULL)
+UNION ALL
+SELECT 'OPERADOR_INACTIVO_CON_VIAJE', d._id FROM drivers d
+  WHERE (NOT coalesce(d.estado = 'ACTIVO', false) OR NOT coalesce(d.activo, true))
+    AND d._id IN (SELECT operador_id FROM open_trips)
+UNION ALL
+SELECT 'RUTA_INACTIVA_CON_VIAJE', r._id FROM routes r WHERE NOT coalesce(r.activo, true)
+  AND r._id IN (SELECT ruta_id FROM open_trips)
+"""
