@@ -376,3 +376,171 @@ SELECT campo, valor, n, row_number() OVER (PARTITION BY campo ORDER BY n DESC, v
        CASE WHEN campo LIKE 'incidents.%' THEN ab END AS abiertos
 FROM c
 """
+
+_VEHICLE_CTE = """
+tr AS (SELECT vehiculo_id, sum(odometro_final_km - odometro_inicial_km) AS km FROM trips
+       WHERE estatus = 'FINALIZADO' AND odometro_final_km > odometro_inicial_km GROUP BY 1),
+fl AS (SELECT vehiculo_id, sum(litros) AS l, sum(litros * precio_por_litro) AS c FROM fuel_loads GROUP BY 1),
+mt AS (SELECT vehiculo_id, sum(costo) AS c FROM maintenance_orders WHERE estatus = 'REALIZADO' GROUP BY 1),
+vm AS (SELECT v._id, v.codigo_vehiculo, v.rendimiento_nominal_km_l, fl.c AS costo_combustible,
+              mt.c AS costo_mantenimiento, coalesce(fl.c, 0) + coalesce(mt.c, 0) AS costo_total_operacion,
+              CASE WHEN fl.l = 0 THEN NULL ELSE tr.km / fl.l END AS rendimiento_real_km_l
+       FROM vehicles v LEFT JOIN tr ON tr.vehiculo_id = v._id LEFT JOIN fl ON fl.vehiculo_id = v._id
+       LEFT JOIN mt ON mt.vehiculo_id = v._id),
+vp AS (SELECT vehiculo_id, count(*) AS n, avg(retraso_min) AS m,
+              100.0 * avg(CASE WHEN retraso_min > 15 THEN 1.0 ELSE 0.0 END) AS pct FROM ok GROUP BY 1),
+vt AS (SELECT vm.*, coalesce(vp.n, 0) AS entregas, vp.m AS retraso_medio, vp.pct AS pct_retrasadas,
+              CASE WHEN coalesce(vp.n, 0) = 0 THEN NULL ELSE vm.costo_total_operacion / vp.n END AS costo_por_entrega
+       FROM vm LEFT JOIN vp ON vp.vehiculo_id = vm._id)"""
+
+VEHICLE_PERFORMANCE_RANKING_SQL = f"""
+WITH {CLEAN_CTE}, {_VEHICLE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY costo_total_operacion DESC NULLS LAST, codigo_vehiculo NULLS LAST, _id)
+            AS INTEGER) AS rango,
+       _id, codigo_vehiculo, entregas, retraso_medio, pct_retrasadas, costo_total_operacion, costo_por_entrega,
+       rendimiento_real_km_l
+FROM vt ORDER BY rango LIMIT 10
+"""
+
+VEHICLE_COST_TOP_SQL = f"""
+WITH {CLEAN_CTE}, {_VEHICLE_CTE},
+d AS (SELECT *, CASE WHEN rendimiento_nominal_km_l = 0 THEN NULL
+                     ELSE 100.0 * (rendimiento_real_km_l - rendimiento_nominal_km_l) / rendimiento_nominal_km_l END
+                  AS desviacion_pct FROM vm),
+w AS (SELECT _id FROM d WHERE desviacion_pct IS NOT NULL ORDER BY desviacion_pct, codigo_vehiculo, _id LIMIT 1),
+t AS (SELECT *, row_number() OVER (ORDER BY costo_total_operacion DESC NULLS LAST, codigo_vehiculo NULLS LAST, _id)
+                  AS rango FROM d)
+SELECT CAST(rango AS INTEGER) AS rango, _id, codigo_vehiculo, coalesce(costo_combustible, 0.0) AS costo_combustible,
+       coalesce(costo_mantenimiento, 0.0) AS costo_mantenimiento, costo_total_operacion, desviacion_pct,
+       _id IN (SELECT _id FROM w) AS peor_rendimiento
+FROM t WHERE rango <= 10
+"""
+
+INEFFICIENT_UNITS_SQL = f"""
+WITH {CLEAN_CTE}, {_VEHICLE_CTE},
+mm AS (SELECT avg(costo_total_operacion) AS cm, avg(entregas) AS em FROM vt),
+s AS (SELECT vt.* FROM vt, mm WHERE costo_total_operacion > cm AND entregas < em)
+SELECT _id, codigo_vehiculo, costo_total_operacion, entregas, costo_por_entrega,
+       coalesce(retraso_medio > 15, false) AS problema_retraso,
+       coalesce(rendimiento_real_km_l < rendimiento_nominal_km_l, false) AS problema_rendimiento,
+       (row_number() OVER (ORDER BY costo_por_entrega DESC NULLS LAST, codigo_vehiculo NULLS LAST, _id) = 1)
+         AND costo_por_entrega IS NOT NULL AS peor
+FROM s
+"""
+
+OPERATOR_PERFORMANCE_RANKING_SQL = f"""
+WITH {CLEAN_CTE},
+p AS (SELECT operador_id, count(*) AS n, sum(CASE WHEN retraso_min <= 15 THEN 1 ELSE 0 END) AS a,
+             avg(retraso_min) AS m FROM ok GROUP BY 1),
+c AS (SELECT d._id, d.codigo_operador, p.n AS entregas_medibles, 100.0 * p.a / p.n AS pct, p.m AS retraso_medio_min
+      FROM drivers d JOIN p ON p.operador_id = d._id WHERE p.n >= 50),
+mp AS (SELECT avg(pct) AS media FROM c)
+SELECT CAST(row_number() OVER (ORDER BY entregas_medibles DESC, codigo_operador NULLS LAST, _id) AS INTEGER) AS rango,
+       _id, codigo_operador, entregas_medibles, pct AS porcentaje_entregas_a_tiempo, retraso_medio_min,
+       media AS media_plantilla, pct - media AS diferencia
+FROM c, mp ORDER BY rango LIMIT 10
+"""
+
+TREND_VERDICT_SQL = f"""
+WITH {CLEAN_CTE},
+p AS (SELECT CAST(date_trunc('week', {utc_date_sql('fecha')}) AS DATE) AS periodo, count(*) AS entregas,
+             avg(retraso_min) AS retraso_medio FROM ok GROUP BY 1),
+n AS (SELECT *, row_number() OVER (ORDER BY periodo) AS i, count(*) OVER () AS m FROM p),
+t AS (SELECT *, greatest(m // 3, 1) AS t FROM n),
+a AS (SELECT max(m) AS periodos, avg(retraso_medio) FILTER (WHERE i <= t) AS ri,
+             avg(retraso_medio) FILTER (WHERE i > m - t) AS rf, avg(entregas) FILTER (WHERE i <= t) AS e0,
+             avg(entregas) FILTER (WHERE i > m - t) AS e1,
+             arg_min(periodo, (-retraso_medio, periodo)) AS peor FROM t)
+SELECT CAST(periodos AS INTEGER) AS periodos, ri AS retraso_inicio, rf AS retraso_fin, rf - ri AS cambio,
+       CASE WHEN periodos < 3 THEN 'INSUFICIENTE' WHEN abs(rf - ri) <= 0.5 THEN 'ESTABLE'
+            WHEN rf - ri < -0.5 THEN 'MEJORA' ELSE 'EMPEORA' END AS veredicto,
+       100.0 * (e1 / e0 - 1) AS volumen_cambio_pct, peor AS peor_periodo
+FROM a
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (SELECT min(retraso_min) AS mn, max(retraso_min) AS mx, (max(retraso_min) - min(retraso_min)) / 60 AS w,
+             avg(retraso_min) AS media, quantile_cont(retraso_min, 0.5) AS mediana, skewness(retraso_min) AS asim,
+             100.0 * avg(CASE WHEN retraso_min > 15 THEN 1.0 ELSE 0.0 END) AS pct FROM ok),
+b AS (SELECT CASE WHEN w = 0 THEN 0 ELSE least(CAST(floor((retraso_min - mn) / w) AS INTEGER), 59) END AS bin
+      FROM ok, s),
+g AS (SELECT range AS bin FROM range(60))
+SELECT CAST(g.bin AS INTEGER) AS bin, mn + g.bin * w AS desde, mn + g.bin * w + w AS hasta,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n, media, mediana, asim AS asimetria, pct AS pct_sobre_umbral
+FROM g, s
+"""
+
+ROUTE_BOX_STATS_SQL = f"""
+WITH {CLEAN_CTE},
+q AS (SELECT ruta_id, count(retraso_min) AS n, quantile_cont(retraso_min, 0.25) AS q1,
+             quantile_cont(retraso_min, 0.5) AS mediana, quantile_cont(retraso_min, 0.75) AS q3
+      FROM ok WHERE ruta_id IS NOT NULL GROUP BY 1),
+r AS (SELECT q.*, ro.codigo_ruta, row_number() OVER (ORDER BY mediana DESC NULLS LAST, ro.codigo_ruta NULLS LAST,
+                                                     q.ruta_id) AS rango
+      FROM q LEFT JOIN routes ro ON ro._id = q.ruta_id),
+t AS (SELECT * FROM r WHERE rango <= 10),
+w AS (SELECT t.ruta_id,
+             min(ok.retraso_min) FILTER (WHERE ok.retraso_min >= t.q1 - 1.5 * (t.q3 - t.q1)
+                                          AND ok.retraso_min <= t.q3 + 1.5 * (t.q3 - t.q1)) AS bi,
+             max(ok.retraso_min) FILTER (WHERE ok.retraso_min >= t.q1 - 1.5 * (t.q3 - t.q1)
+                                          AND ok.retraso_min <= t.q3 + 1.5 * (t.q3 - t.q1)) AS bs,
+             count(*) FILTER (WHERE NOT (ok.retraso_min >= t.q1 - 1.5 * (t.q3 - t.q1)
+                                         AND ok.retraso_min <= t.q3 + 1.5 * (t.q3 - t.q1))) AS at
+      FROM t JOIN ok ON ok.ruta_id = t.ruta_id GROUP BY 1),
+g AS (SELECT quantile_cont(retraso_min, 0.5) AS mg FROM ok)
+SELECT CAST(t.rango AS INTEGER) AS rango, t.ruta_id, t.codigo_ruta, t.n, t.q1, t.mediana, t.q3,
+       w.bi AS bigote_inferior, w.bs AS bigote_superior, coalesce(w.at, 0) AS atipicos, g.mg AS mediana_global,
+       t.mediana - g.mg AS diferencia
+FROM t LEFT JOIN w ON w.ruta_id = t.ruta_id, g
+"""
+
+DAYPART_DELAY_DISTRIBUTION_SQL = f"""
+WITH {CLEAN_CTE}, {_CELLS},
+g AS (SELECT 'FRANJA' AS dimension, franja_horaria AS valor, count(*) AS n, avg(retraso_min) AS media,
+             quantile_cont(retraso_min, 0.5) AS mediana FROM cells GROUP BY 2
+      UNION ALL
+      SELECT 'DIA', CAST(dia_semana AS VARCHAR), count(*), avg(retraso_min), quantile_cont(retraso_min, 0.5)
+      FROM cells GROUP BY 2)
+SELECT dimension, valor, n, media, mediana,
+       row_number() OVER (PARTITION BY dimension ORDER BY media DESC, valor) = 1 AS peor,
+       row_number() OVER (PARTITION BY dimension ORDER BY media, valor) = 1 AS mejor
+FROM g
+"""
+
+MAINTENANCE_COST_TOP_SQL = """
+WITH d AS (SELECT _id, vehiculo_id, costo,
+                  CASE WHEN fecha_realizada IS NULL THEN NULL
+                       ELSE greatest(floor((epoch_us(fecha_realizada) - epoch_us(fecha_programada)) / 86400000000.0), 0)
+                  END AS dias FROM maintenance_orders WHERE estatus = 'REALIZADO'),
+a AS (SELECT vehiculo_id, count(*) AS servicios, sum(costo) AS costo, CAST(sum(dias) AS BIGINT) AS dias_fuera
+      FROM d GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY costo DESC NULLS LAST, vehiculo_id NULLS LAST) AS rango FROM a)
+SELECT CAST(rango AS INTEGER) AS rango, r.vehiculo_id, v.codigo_vehiculo, v.placa, servicios, costo, dias_fuera
+FROM r JOIN vehicles v ON v._id = r.vehiculo_id WHERE rango <= 10
+"""
+
+ZONE_ROUTE_SUMMARY_SQL = f"""
+WITH {CLEAN_CTE},
+ipt AS (SELECT viaje_id, count(*) AS c FROM incidents WHERE viaje_id IS NOT NULL GROUP BY 1),
+p AS (SELECT ok.ruta_id, count(*) AS n, avg(retraso_min) AS m, avg(coalesce(ipt.c, 0)) AS ipv
+      FROM ok LEFT JOIN ipt ON ipt.viaje_id = ok.viaje_id GROUP BY 1)
+SELECT r.zona, count(*) AS rutas, avg(p.m) AS retraso_medio, avg(p.ipv) AS incidentes_por_viaje,
+       CAST(sum(coalesce(p.n, 0)) AS BIGINT) AS entregas
+FROM routes r LEFT JOIN p ON p.ruta_id = r._id GROUP BY r.zona
+"""
+
+DAYS_SINCE_SERVICE_SQL = """
+WITH k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY viaje_id, cliente_id, orden_parada
+                                                        ORDER BY folio_entrega, _id) AS rn FROM deliveries) WHERE rn = 1),
+a AS (SELECT k._id, k.vehiculo_id, k.fecha, k.folio_entrega, max(m.fecha_realizada) AS ult
+      FROM k LEFT JOIN maintenance_orders m ON m.vehiculo_id = k.vehiculo_id AND m.estatus = 'REALIZADO'
+        AND m.fecha_realizada <= k.fecha GROUP BY 1, 2, 3, 4),
+d AS (SELECT *, CAST(floor((epoch_us(fecha) - epoch_us(ult)) / 86400000000.0) AS INTEGER) AS dias FROM a
+      WHERE ult IS NOT NULL),
+l AS (SELECT vehiculo_id, arg_max(dias, (fecha, folio_entrega)) AS dias FROM d GROUP BY 1),
+j AS (SELECT l.*, v.codigo_vehiculo FROM l JOIN vehicles v ON v._id = l.vehiculo_id)
+SELECT CAST(row_number() OVER (ORDER BY dias DESC, codigo_vehiculo NULLS LAST, vehiculo_id) AS INTEGER) AS rango,
+       vehiculo_id, codigo_vehiculo, dias, dias >= 30 AS vencido
+FROM j ORDER BY rango LIMIT 12
+"""
