@@ -149,3 +149,49 @@ s AS (SELECT *, CAST(floor((epoch_us(vigencia) - epoch_us(TIMESTAMPTZ '2026-03-0
                   WHEN vigencia <= TIMESTAMPTZ '2026-04-01 00:00:00+00' THEN 'POR_VENCER' END AS situacion FROM d)
 SELECT * FROM s WHERE situacion IS NOT NULL
 """
+
+OPEN_INCIDENT_LIST_SQL = f"""
+WITH pairs AS ({ETA_RECALCULATION_SQL}),
+a AS (SELECT incidente_id, count(*) AS n FROM pairs GROUP BY 1)
+SELECT i._id, i.folio_incidente, i.tipo, i.severidad, i.viaje_id, i.fecha_hora_inicio, coalesce(a.n, 0) AS afectadas
+FROM incidents i LEFT JOIN a ON a.incidente_id = i._id WHERE i.fecha_hora_fin IS NULL
+"""
+
+OPERATIVE_ALERT_DIGEST_SQL = f"""
+WITH m AS ({MAINTENANCE_DUE_ALERTS_SQL}),
+l AS ({LICENCE_EXPIRY_ALERTS_SQL}),
+o AS ({OPEN_INCIDENT_LIST_SQL})
+SELECT 'MANTENIMIENTO' AS tipo, _id AS entidad, situacion,
+       CASE situacion WHEN 'VENCIDO' THEN 1 WHEN 'ATRASADO' THEN 2 ELSE 3 END AS urgencia, fecha_programada AS fecha
+FROM m
+UNION ALL
+SELECT 'LICENCIA', _id, situacion, CASE situacion WHEN 'VENCIDA' THEN 1 ELSE 3 END, vigencia FROM l
+UNION ALL
+SELECT 'INCIDENTE', _id, 'ABIERTO', CASE WHEN coalesce(upper(trim(severidad)) = 'ALTA', false) THEN 1 ELSE 2 END,
+       fecha_hora_inicio FROM o
+"""
+
+MAINTENANCE_AUTO_EXPIRY_SQL = """
+WITH o AS (SELECT vehiculo_id, CASE WHEN estatus = 'PROGRAMADO' AND fecha_programada < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+                                    THEN 'VENCIDO' ELSE estatus END AS estatus FROM maintenance_orders),
+c AS (SELECT vehiculo_id, count(*) AS n FROM o WHERE estatus = 'VENCIDO' GROUP BY 1)
+SELECT v._id, coalesce(c.n, 0) AS ordenes_vencidas, v.estado_operativo AS estado_anterior,
+       CASE WHEN v.estado_operativo = 'BAJA' THEN 'BAJA' WHEN coalesce(c.n, 0) > 0 THEN 'EN_MANTENIMIENTO'
+            WHEN v.estado_operativo = 'EN_MANTENIMIENTO' THEN 'DISPONIBLE' ELSE v.estado_operativo END AS estado_nuevo
+FROM vehicles v LEFT JOIN c ON c.vehiculo_id = v._id
+"""
+
+PLANNED_DELIVERIES_SQL = """
+WITH t AS (SELECT t._id AS viaje_id, t.vehiculo_id, t.operador_id, t.hora_salida_programada, r.paradas
+           FROM trips t JOIN routes r ON r._id = t.ruta_id WHERE t.estatus = 'PROGRAMADO'),
+s AS (SELECT viaje_id, vehiculo_id, operador_id, hora_salida_programada, i AS posicion, paradas[i] AS p,
+             list_sum(list_transform(paradas[1:i], lambda x: coalesce(x.tiempo_estimado_min, 0.0))) AS cum
+      FROM (SELECT *, unnest(range(1, len(paradas) + 1)) AS i FROM t WHERE paradas IS NOT NULL))
+SELECT s.viaje_id, CAST(s.posicion AS INTEGER) AS posicion, s.p.orden AS orden, s.p.cliente_id AS cliente_id,
+       make_timestamp(CAST(epoch_us(s.hora_salida_programada) + round(s.cum * 60000000) AS BIGINT))
+         AS hora_estimada_llegada,
+       s.p.tiempo_estimado_min AS tiempo_estimado_min, c.nombre AS nombre_cliente, v.placa,
+       d.nombre_completo AS nombre_operador, 'PROGRAMADA' AS estatus
+FROM s LEFT JOIN consignees c ON c._id = s.p.cliente_id LEFT JOIN vehicles v ON v._id = s.vehiculo_id
+LEFT JOIN drivers d ON d._id = s.operador_id
+"""

@@ -325,3 +325,42 @@ UNION ALL
 SELECT 'RUTA_INACTIVA_CON_VIAJE', r._id FROM routes r WHERE NOT coalesce(r.activo, true)
   AND r._id IN (SELECT ruta_id FROM open_trips)
 """
+
+FLEET_RECONCILIATION_SQL = """
+WITH t AS (SELECT vehiculo_id, max(odometro_final_km) AS odo,
+                  sum(CASE WHEN odometro_inicial_km IS NOT NULL AND odometro_final_km IS NOT NULL
+                           THEN odometro_final_km - odometro_inicial_km END) AS km, count(*) AS viajes
+           FROM trips WHERE estatus = 'FINALIZADO' GROUP BY 1),
+m AS (SELECT vehiculo_id, max(fecha_realizada) FILTER (WHERE estatus = 'REALIZADO') AS ult,
+             count(*) FILTER (WHERE estatus = 'VENCIDO') AS venc FROM maintenance_orders GROUP BY 1)
+SELECT v._id, coalesce(t.odo, v.odometro_actual_km) AS odometro_actual_km, m.ult AS fecha_ultimo_mantenimiento,
+       m.ult + INTERVAL 30 DAY AS fecha_proximo_mantenimiento,
+       CASE WHEN coalesce(m.venc, 0) > 0 THEN 'EN_MANTENIMIENTO' ELSE 'DISPONIBLE' END AS estado_operativo,
+       t.km AS km_recorridos, coalesce(t.viajes, 0) AS viajes
+FROM vehicles v LEFT JOIN t ON t.vehiculo_id = v._id LEFT JOIN m ON m.vehiculo_id = v._id
+"""
+
+ROUTE_STOP_VIOLATIONS_SQL = """
+WITH r AS (SELECT _id, coalesce(paradas, []) AS p, len(coalesce(paradas, [])) AS n FROM routes),
+s AS (SELECT r._id, x.cliente_id AS cid, x.direccion_alias AS alias FROM (SELECT _id, unnest(p) AS x FROM r) r),
+c AS (SELECT _id AS cid, activo, list_transform(coalesce(direcciones, []), lambda d: d.alias) AS aliases
+      FROM consignees),
+j AS (SELECT s._id, s.cid, s.alias, c.cid IS NULL OR NOT coalesce(c.activo, true) AS unknown,
+             NOT coalesce(list_contains(coalesce(c.aliases, []), s.alias), false) AS noalias,
+             count(*) OVER (PARTITION BY s._id, s.cid) > 1 AS rep
+      FROM s LEFT JOIN c ON c.cid = s.cid),
+agg AS (SELECT _id, count(*) FILTER (WHERE rep) AS rep, count(*) FILTER (WHERE unknown) AS unk,
+               count(*) FILTER (WHERE noalias) AS noalias FROM j GROUP BY 1),
+f AS (SELECT r._id, r.n,
+             list_sort(list_transform(r.p, lambda x: x.orden)) = range(1, r.n + 1) AS orders_ok,
+             r.n < 3 OR r.n > 8 OR len(list_filter(r.p, lambda x: coalesce(x.distancia_desde_anterior_km > 500, false))) > 0
+               OR len(list_filter(r.p, lambda x: coalesce(x.tiempo_estimado_min > 600, false))) > 0 AS bad_range,
+             coalesce(agg.rep, 0) AS rep, coalesce(agg.unk, 0) AS unk, coalesce(agg.noalias, 0) AS noalias
+      FROM r LEFT JOIN agg USING (_id))
+SELECT _id, 'SIN_PARADAS' AS regla, CAST(n AS INTEGER) AS n_paradas FROM f WHERE n = 0
+UNION ALL SELECT _id, 'NUMERACION', CAST(n AS INTEGER) FROM f WHERE n > 0 AND NOT coalesce(orders_ok, false)
+UNION ALL SELECT _id, 'CLIENTE_REPETIDO', CAST(rep AS INTEGER) FROM f WHERE rep > 0
+UNION ALL SELECT _id, 'CLIENTE_INEXISTENTE', CAST(unk AS INTEGER) FROM f WHERE unk > 0
+UNION ALL SELECT _id, 'ALIAS_INEXISTENTE', CAST(noalias AS INTEGER) FROM f WHERE noalias > 0
+UNION ALL SELECT _id, 'RANGO', CAST(n AS INTEGER) FROM f WHERE bad_range
+"""
