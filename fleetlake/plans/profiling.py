@@ -193,3 +193,102 @@ UNION ALL SELECT 'retraso_min', count(retraso_min), avg(retraso_min), stddev_sam
        quantile_cont(retraso_min, 0.25), quantile_cont(retraso_min, 0.5), quantile_cont(retraso_min, 0.75),
        max(retraso_min) FROM k
 """
+
+
+def _profile_sql() -> str:
+    from fleetlake.sources.schemas import DELIVERIES
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    parts = []
+    for f in DELIVERIES.fields:
+        nested = isinstance(f.dataType, (StructType, ArrayType, MapType))
+        clase = "SEMI_ESTRUCTURADA" if nested else ("NO_ESTRUCTURADA" if f.name == "observaciones" else "ESTRUCTURADA")
+        parts.append(f"SELECT '{f.name}' AS columna, '{clase}' AS clase, count(\"{f.name}\") AS no_nulos, "
+                     f"count(*) - count(\"{f.name}\") AS nulos, "
+                     f"100.0 * (count(*) - count(\"{f.name}\")) / count(*) AS pct_nulos, "
+                     f"count(DISTINCT \"{f.name}\") AS distintos FROM deliveries")
+    inner = " UNION ALL ".join(parts)
+    return f"""
+WITH p AS ({inner})
+SELECT columna, clase, no_nulos, nulos, pct_nulos, distintos,
+       CASE WHEN no_nulos > 0 THEN distintos / no_nulos END AS cardinalidad,
+       CASE WHEN no_nulos = 0 THEN 'VACIA' WHEN distintos = 1 THEN 'CONSTANTE'
+            WHEN distintos / no_nulos > 0.95 THEN 'IDENTIFICADOR' END AS hallazgo
+FROM p
+"""
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+
+def _frequencies_sql() -> str:
+    from fleetlake.sources.schemas import DELIVERIES
+    from pyspark.sql.types import StringType
+
+    cols = [f.name for f in DELIVERIES.fields if isinstance(f.dataType, StringType)]
+    long = " UNION ALL ".join(f"SELECT '{c}' AS columna, \"{c}\" AS valor FROM deliveries WHERE \"{c}\" IS NOT NULL"
+                              for c in cols)
+    return f"""
+WITH l AS ({long}),
+g AS (SELECT columna, valor, count(*) AS n FROM l GROUP BY 1, 2),
+k AS (SELECT columna FROM g GROUP BY 1 HAVING count(*) BETWEEN 1 AND 12)
+SELECT g.columna, g.valor, g.n, 100.0 * g.n / (SELECT count(*) FROM deliveries) AS pct
+FROM g JOIN k USING (columna)
+"""
+
+
+CATEGORY_FREQUENCIES_SQL = _frequencies_sql()
+
+_FEATURES_CTE = f"""
+{CLEAN_CTE},
+r AS (SELECT _id, zona, coalesce(len(paradas), 0) AS n,
+             coalesce(list_sum([coalesce(p.distancia_desde_anterior_km, 0) for p in paradas]), 0) AS dist,
+             coalesce(list_sum([coalesce(p.tiempo_estimado_min, 0) for p in paradas]), 0) AS mins FROM routes),
+ipt AS (SELECT viaje_id, count(*) AS c FROM incidents WHERE viaje_id IS NOT NULL GROUP BY viaje_id),
+f AS (SELECT k.retraso_min, k.orden_parada, k.tiempo_estimado_min, k.distancia_km,
+             isodow({utc_date_sql('k.fecha')}) - 1 AS dia_semana,
+             CASE WHEN isodow({utc_date_sql('k.fecha')}) >= 6 THEN 1 ELSE 0 END AS es_fin_semana,
+             month({utc_date_sql('k.fecha')}) AS mes, r.n AS numero_paradas_ruta, r.dist AS distancia_total_ruta_km,
+             CASE WHEN r.mins = 0 THEN NULL ELSE r.dist / (r.mins / 60.0) END AS velocidad_efectiva_kmh,
+             CASE WHEN v.anio IS NULL THEN NULL ELSE greatest(year({utc_date_sql('k.fecha')}) - v.anio, 0) END
+               AS antiguedad_vehiculo_anios,
+             v.rendimiento_nominal_km_l,
+             CASE WHEN d.fecha_ingreso IS NULL THEN NULL
+                  ELSE greatest(floor((epoch_us(k.fecha) - epoch_us(d.fecha_ingreso)) / 86400000000.0), 0) / 30.44 END
+               AS experiencia_operador_meses,
+             (epoch_us(t.hora_salida_real) - epoch_us(t.hora_salida_programada)) / 60000000.0 AS retraso_salida_min,
+             coalesce(len(k.incidentes_ids), 0) AS n_incidentes_acumulados, coalesce(ipt.c, 0) AS incidentes_viaje
+      FROM ok k LEFT JOIN r ON r._id = k.ruta_id LEFT JOIN vehicles v ON v._id = k.vehiculo_id
+      LEFT JOIN drivers d ON d._id = k.operador_id LEFT JOIN trips t ON t._id = k.viaje_id
+      LEFT JOIN ipt ON ipt.viaje_id = k.viaje_id)"""
+
+TARGET_CORRELATIONS_SQL = f"""
+WITH {_FEATURES_CTE},
+c AS ({" UNION ALL ".join(
+    f"SELECT '{v}' AS variable, CASE WHEN isnan(corr(CAST({v} AS DOUBLE), retraso_min)) THEN NULL "
+    f"ELSE corr(CAST({v} AS DOUBLE), retraso_min) END AS r, "
+    f"count(*) FILTER (WHERE {v} IS NOT NULL AND retraso_min IS NOT NULL) AS n FROM f"
+    for v in NUMERIC_FEATURES)})
+SELECT variable, r, n, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, variable) AS INTEGER) AS rango FROM c
+"""
+
+
+def _redundant_sql() -> str:
+    from fleetlake.plans.marts import DIM_ROUTE_SQL
+
+    names = sorted(ROUTE_VARIABLES)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    corr = " UNION ALL ".join(f"SELECT '{a}' AS variable_a, '{b}' AS variable_b, corr(CAST({a} AS DOUBLE), "
+                              f"CAST({b} AS DOUBLE)) AS r FROM c" for a, b in pairs)
+    cols = ", ".join(names)
+    return f"""
+WITH d AS ({DIM_ROUTE_SQL}),
+v AS (SELECT *, CASE WHEN tiempo_estimado_total_min <> 0
+                     THEN distancia_total_km / (tiempo_estimado_total_min / 60.0) END AS velocidad_efectiva_kmh FROM d),
+c AS (SELECT {cols} FROM v WHERE {" AND ".join(f"{n} IS NOT NULL" for n in names)}),
+p AS ({corr})
+SELECT * FROM p WHERE NOT isnan(r) AND abs(r) >= 0.80
+"""
+
+
+REDUNDANT_FEATURE_PAIRS_SQL = _redundant_sql()

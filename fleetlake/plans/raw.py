@@ -41,3 +41,7 @@ def raw_flat_export(spark: SparkSession, base_dir: str, output_dir: str | None =
     out = output_dir or run_folder(spark, "raw_flat_export")
     write_csv(flat, f"{out}/entregas_csv")
     return flat.select(*FLAT_COLUMNS)
+
+RAW_EXTRACT_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS n_rows, {len(SCHEMAS[name].fields)} AS n_columns FROM {name}"
+    for name in TABLE_NAMES)
