@@ -193,7 +193,8 @@ def correlations_with(df: DataFrame, target: str, variables: list[str]) -> DataF
     stack = ", ".join(f"'{v}', _r{i}, _n{i}" for i, v in enumerate(variables))
     long = one.selectExpr(f"stack({len(variables)}, {stack}) AS (variable, r, n)")
     long = long.withColumn("r", F.when(~F.isnan("r"), F.col("r")))
-    w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("variable"))
+    # |r| is compared at 12 decimals so values equal up to float noise tie and fall back to the name
+    w = Window.orderBy(F.round(F.abs("r"), 12).desc_nulls_last(), F.col("variable"))
     return long.withColumn("rango", F.row_number().over(w).cast("int"))
 
 

@@ -269,7 +269,8 @@ c AS ({" UNION ALL ".join(
     f"ELSE corr(CAST({v} AS DOUBLE), retraso_min) END AS r, "
     f"count(*) FILTER (WHERE {v} IS NOT NULL AND retraso_min IS NOT NULL) AS n FROM f"
     for v in NUMERIC_FEATURES)})
-SELECT variable, r, n, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, variable) AS INTEGER) AS rango FROM c
+SELECT variable, r, n, CAST(row_number() OVER (ORDER BY round(abs(r), 12) DESC NULLS LAST, variable) AS INTEGER)
+  AS rango FROM c
 """
 
 
