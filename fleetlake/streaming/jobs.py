@@ -10,12 +10,8 @@ of adding to it.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake import config
 from fleetlake.operators import operations
@@ -162,39 +158,15 @@ def current_eta_pairs(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weekly late rate
 
-CONTRIBUTION_SCHEMA = ("semana date, signo int, ok int, retrasada int, retraso double")
-KEPT_STATE_SCHEMA = "folio string, semana date, ok int, retrasada int, retraso double"
-
-
-def _contributions(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the smallest-folio row of a business key; emit signed week contributions on change."""
-    current = state.get if state.exists else None
-    best = None
-    for pdf in rows:
-        for rec in pdf.itertuples(index=False):
-            if best is None or rec.folio_entrega < best.folio_entrega:
-                best = rec
-    if best is None:
-        return
-    if current is not None and current[0] <= best.folio_entrega:
-        return
-    out = []
-    if current is not None:
-        out.append((current[1], -1, current[2], current[3], current[4]))
-    new = (best.folio_entrega, best.semana, int(best.ok), int(best.retrasada),
-           float(best.retraso) if best.retraso is not None and not pd.isna(best.retraso) else 0.0)
-    state.update(new)
-    out.append((new[1], 1, new[2], new[3], new[4]))
-    yield pd.DataFrame(out, columns=["semana", "signo", "ok", "retrasada", "retraso"])
-
-
 def weekly_late_rate(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
     """Weekly OK volume, late count and mean delay from deliveries read as a stream.
 
-    The business-key rule is kept by a stateful operator per key; when a
-    copy with a smaller folio arrives later, the old row's contribution is
-    retracted and the new one added. Contributions go to an exactly-once
-    file sink; the weekly table is their signed sum.
+    The business-key rule runs as a native streaming aggregation: per key
+    the minimum of (folio, week, flags, delay) is the kept row, so a copy
+    with a smaller folio that arrives later replaces the earlier winner.
+    In update mode each micro-batch writes the keys whose winner changed to
+    a folder named after the batch (a replay rewrites the same folder); the
+    weekly table aggregates the newest winner of every key.
     """
     from fleetlake.functions.columns import minutes_1dp, upper_trim
 
@@ -202,27 +174,29 @@ def weekly_late_rate(spark: SparkSession, base_dir: str, out: str, max_files: in
     delay = minutes_1dp("hora_estimada_llegada", "hora_real_llegada")
     ok = ((~F.coalesce(upper_trim("estatus") == "CANCELADA", F.lit(False)))
           & F.col("hora_real_llegada").isNotNull())
-    prepared = d.select(
-        "viaje_id", "cliente_id", "orden_parada", "folio_entrega",
-        F.to_date(F.date_trunc("week", F.col("fecha"))).alias("semana"),
-        ok.cast("int").alias("ok"),
-        (ok & (delay > config.LATE_THRESHOLD_MIN)).cast("int").alias("retrasada"),
-        F.when(ok, delay).alias("retraso"))
-    contrib = prepared.groupBy("viaje_id", "cliente_id", "orden_parada").applyInPandasWithState(
-        _contributions, CONTRIBUTION_SCHEMA, KEPT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (contrib.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
-                .trigger(availableNow=True).start(f"{out}/aportes"))
+    keys = list(config.DELIVERY_BUSINESS_KEY)
+    row = F.struct(F.col("folio_entrega"), F.col("_id"),
+                   F.to_date(F.date_trunc("week", F.col("fecha"))).alias("semana"),
+                   ok.cast("int").alias("ok"),
+                   (ok & (delay > config.LATE_THRESHOLD_MIN)).cast("int").alias("retrasada"),
+                   F.when(ok, delay).alias("retraso"))
+    winners = d.groupBy(*keys).agg(F.min(row).alias("w"))
+
+    def write_winners(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*keys, "w.*").write.mode("overwrite").parquet(f"{out}/ganadores/batch_id={batch_id}")
+
+    q = (winners.writeStream.outputMode("update").foreachBatch(write_winners)
+                .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
     return weekly_table(spark, out)
 
 
 def weekly_table(spark: SparkSession, out: str) -> DataFrame:
-    c = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{out}/aportes")
-    s = F.col("signo") * F.col("ok")
-    g = c.groupBy("semana").agg(
-        F.sum(s).cast("long").alias("entregas"),
-        F.sum(F.col("signo") * F.col("retrasada")).cast("long").alias("retrasadas"),
-        F.sum(F.col("signo") * F.col("ok") * F.col("retraso")).alias("_suma"))
-    g = g.where(F.col("entregas") > 0)
-    return g.select("semana", "entregas", "retrasadas", (F.col("_suma") / F.col("entregas")).alias("retraso_medio_min"),
-                    (100.0 * F.col("retrasadas") / F.col("entregas")).alias("pct_retrasadas"))
+    keys = list(config.DELIVERY_BUSINESS_KEY)
+    g = spark.read.parquet(f"{out}/ganadores")
+    current = g.groupBy(*keys).agg(F.max_by(F.struct("semana", "ok", "retrasada", "retraso"), "batch_id").alias("w"))
+    ok = current.select("w.*").where(F.col("ok") == 1)
+    agg = ok.groupBy("semana").agg(F.count(F.lit(1)).alias("entregas"),
+                                   F.sum("retrasada").cast("long").alias("retrasadas"),
+                                   F.avg("retraso").alias("retraso_medio_min"))
+    return agg.withColumn("pct_retrasadas", 100.0 * F.col("retrasadas") / F.col("entregas"))
