@@ -24,40 +24,52 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue domains
 
-def domain_violations(df: DataFrame, column: str, allowed: tuple[str, ...], label: str,
-                      examples: int = 5) -> DataFrame:
-    """Rows whose trimmed non-null value is outside ``allowed`` and up to ``examples`` sorted offenders.
-
-    The examples come from a distinct + map-side top-k, so a column with
-    many distinct bad values never gathers them in one task.
+def domain_violations(df: DataFrame, checks: list[tuple[str, tuple[str, ...], str]], examples: int = 5) -> DataFrame:
+    """Per checked column of one table: rows whose trimmed non-null value is outside its catalogue,
+    and up to ``examples`` distinct offending values in ascending byte order.
+
+    One pass counts every column of the table; offenders are unpivoted to
+    (column, value), made distinct, and the first values per column come
+    from a rank filter that Spark applies before the shuffle, so a column
+    with many distinct bad values never gathers them in one task.
     """
-    v = F.trim(F.col(column))
-    bad = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.col("v").isin(list(allowed)))
-    n = bad.agg(F.count(F.lit(1)).alias("n_fuera"))
-    ex = (bad.distinct().orderBy("v").limit(examples)
-             .agg(F.sort_array(F.collect_list("v")).alias("ejemplos")))
-    return n.crossJoin(ex).select(F.lit(label).alias("columna"), "n_fuera",
-                                  F.coalesce(F.col("ejemplos"), F.array().cast("array<string>")).alias("ejemplos"))
+    conds = {label: (F.trim(F.col(c)), F.col(c).isNotNull() & ~F.trim(F.col(c)).isin(list(allowed)))
+             for c, allowed, label in checks}
+    counts = df.agg(*[F.count_if(cond).alias(f"_n{i}") for i, (_, cond) in enumerate(conds.values())])
+    stack_n = ", ".join(f"'{label}', _n{i}" for i, label in enumerate(conds))
+    counts = counts.selectExpr(f"stack({len(conds)}, {stack_n}) AS (columna, n_fuera)")
+    offenders = df.select(F.explode(F.array(*[
+        F.when(cond, F.struct(F.lit(label).alias("columna"), value.alias("v")))
+        for label, (value, cond) in conds.items()])).alias("o")).where(F.col("o").isNotNull()).select("o.*")
+    first = (offenders.distinct()
+             .withColumn("_r", F.row_number().over(Window.partitionBy("columna").orderBy("v")))
+             .where(F.col("_r") <= examples)
+             .groupBy("columna").agg(F.sort_array(F.collect_list("v")).alias("ejemplos")))
+    return counts.join(first, "columna", "left").select(
+        "columna", F.col("n_fuera").cast("long"),
+        F.coalesce(F.col("ejemplos"), F.array().cast("array<string>")).alias("ejemplos"))
+
+
+DOMAIN_CHECKS = {
+    "deliveries": [("estatus", config.DELIVERY_STATUSES, "deliveries.estatus"),
+                   ("causa_retraso", config.DELAY_CAUSES, "deliveries.causa_retraso")],
+    "trips": [("estatus", config.TRIP_STATUSES, "trips.estatus")],
+    "incidents": [("tipo", config.INCIDENT_TYPES, "incidents.tipo"),
+                  ("severidad", config.INCIDENT_SEVERITIES, "incidents.severidad"),
+                  ("fuente", config.INCIDENT_SOURCES, "incidents.fuente")],
+    "maintenance_orders": [("tipo", config.MAINTENANCE_TYPES, "maintenance_orders.tipo"),
+                           ("estatus", config.MAINTENANCE_STATUSES, "maintenance_orders.estatus")],
+    "vehicles": [("tipo_vehiculo", config.VEHICLE_TYPES, "vehicles.tipo_vehiculo"),
+                 ("estado_operativo", config.VEHICLE_STATES, "vehicles.estado_operativo"),
+                 ("tipo_combustible", config.FUEL_TYPES, "vehicles.tipo_combustible")],
+    "drivers": [("estado", config.DRIVER_STATES, "drivers.estado")],
+    "routes": [("zona", config.ZONES, "routes.zona")],
+    "consignees": [("tipo_cliente", config.CONSIGNEE_TYPES, "consignees.tipo_cliente")],
+}
 
 
 def catalog_domain_check(t) -> DataFrame:
-    checks = [
-        (t.deliveries, "estatus", config.DELIVERY_STATUSES, "deliveries.estatus"),
-        (t.deliveries, "causa_retraso", config.DELAY_CAUSES, "deliveries.causa_retraso"),
-        (t.trips, "estatus", config.TRIP_STATUSES, "trips.estatus"),
-        (t.incidents, "tipo", config.INCIDENT_TYPES, "incidents.tipo"),
-        (t.incidents, "severidad", config.INCIDENT_SEVERITIES, "incidents.severidad"),
-        (t.incidents, "fuente", config.INCIDENT_SOURCES, "incidents.fuente"),
-        (t.maintenance_orders, "tipo", config.MAINTENANCE_TYPES, "maintenance_orders.tipo"),
-        (t.maintenance_orders, "estatus", config.MAINTENANCE_STATUSES, "maintenance_orders.estatus"),
-        (t.vehicles, "tipo_vehiculo", config.VEHICLE_TYPES, "vehicles.tipo_vehiculo"),
-        (t.vehicles, "estado_operativo", config.VEHICLE_STATES, "vehicles.estado_operativo"),
-        (t.vehicles, "tipo_combustible", config.FUEL_TYPES, "vehicles.tipo_combustible"),
-        (t.drivers, "estado", config.DRIVER_STATES, "drivers.estado"),
-        (t.routes, "zona", config.ZONES, "routes.zona"),
-        (t.consignees, "tipo_cliente", config.CONSIGNEE_TYPES, "consignees.tipo_cliente"),
-    ]
-    return union_all([domain_violations(df, c, allowed, label) for df, c, allowed, label in checks])
+    return union_all([domain_violations(t[table], checks) for table, checks in DOMAIN_CHECKS.items()])
 
 
 # ---------------------------------------------------------------- referential integrity
