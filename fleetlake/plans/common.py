@@ -14,7 +14,7 @@ def open_tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
-# DuckDB text shared by the reference queries (tables are registered as
+# DuckDB text shared by the SQL versions of the jobs (tables are registered as
 # views under their own names). The delay is computed on the exact
 # microsecond difference and rounded half away from zero to 0.1 minute.
 DELAY_SQL = ("CASE WHEN hora_real_llegada IS NULL OR hora_estimada_llegada IS NULL THEN NULL ELSE "
