@@ -334,7 +334,7 @@ WITH t AS (SELECT vehiculo_id, max(odometro_final_km) AS odo,
 m AS (SELECT vehiculo_id, max(fecha_realizada) FILTER (WHERE estatus = 'REALIZADO') AS ult,
              count(*) FILTER (WHERE estatus = 'VENCIDO') AS venc FROM maintenance_orders GROUP BY 1)
 SELECT v._id, coalesce(t.odo, v.odometro_actual_km) AS odometro_actual_km, m.ult AS fecha_ultimo_mantenimiento,
-       m.ult + INTERVAL 30 DAY AS fecha_proximo_mantenimiento,
+       m.ult + INTERVAL 720 HOUR AS fecha_proximo_mantenimiento,
        CASE WHEN coalesce(m.venc, 0) > 0 THEN 'EN_MANTENIMIENTO' ELSE 'DISPONIBLE' END AS estado_operativo,
        t.km AS km_recorridos, coalesce(t.viajes, 0) AS viajes
 FROM vehicles v LEFT JOIN t ON t.vehiculo_id = v._id LEFT JOIN m ON m.vehiculo_id = v._id
