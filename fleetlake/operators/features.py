@@ -61,18 +61,52 @@ def trip_derivations(trips: DataFrame) -> DataFrame:
         minutes_between("hora_salida_real", "hora_regreso_real").alias("duracion_real_min"))
 
 
+def neighbours(df: DataFrame, key: str, ts: str, tiebreak: str, value: str) -> DataFrame:
+    """Previous and next ``value`` of each row within its key, in (ts, tiebreak) order.
+
+    Adds ``_prev``/``_next`` (the neighbours' values) and ``_has_prev``/
+    ``_has_next``. Rather than one window per key (a key holding a third of
+    the rows would be one task), rows are windowed per (key, UTC day); the
+    first and last row of every (key, day) go to a small edge table whose
+    own lag/lead across days supplies the neighbours at day boundaries.
+    """
+    b = df.withColumn("_bucket", F.to_date(F.col(ts)))
+    order = [F.col(ts), F.col(tiebreak)]
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    local = (b.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_lag", F.lag(value).over(w)).withColumn("_lead", F.lead(value).over(w)))
+    edges = b.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.min_by(F.col(value), F.struct(*order)).alias("_first"),
+        F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    ew = Window.partitionBy(key).orderBy("_bucket")
+    edges = (edges.withColumn("_prev_last", F.lag("_last").over(ew))
+                  .withColumn("_prev_exists", F.lag("_cnt").over(ew).isNotNull())
+                  .withColumn("_next_first", F.lead("_first").over(ew))
+                  .withColumn("_next_exists", F.lead("_cnt").over(ew).isNotNull()))
+    j = local.join(edges, [key, "_bucket"], "left")
+    first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_cnt")
+    return (j.withColumn("_prev", F.when(first, F.col("_prev_last")).otherwise(F.col("_lag")))
+             .withColumn("_has_prev", F.when(first, F.col("_prev_exists")).otherwise(F.lit(True)))
+             .withColumn("_next", F.when(last, F.col("_next_first")).otherwise(F.col("_lead")))
+             .withColumn("_has_next", F.when(last, F.col("_next_exists")).otherwise(F.lit(True)))
+             .drop("_bucket", "_rn", "_lag", "_lead", "_cnt", "_first", "_last", "_prev_last", "_prev_exists",
+                   "_next_first", "_next_exists"))
+
+
 def fuel_load_derivations(fuel: DataFrame) -> DataFrame:
     """Per load: total cost, km since the vehicle's previous load (by fecha, _id) and km/l.
 
-    ``lag`` over a window partitioned by vehicle: one shuffle and a sort by
-    (vehicle, fecha, _id); the frame is streaming, so a vehicle with very
-    many loads is a long task but never held in memory.
+    The previous load comes from :func:`neighbours`, which windows per
+    (vehicle, day) so a vehicle with a large share of the loads is spread
+    over its days.
     """
-    w = Window.partitionBy("vehiculo_id").orderBy("fecha", "_id")
-    km = F.col("odometro_km") - F.lag("odometro_km").over(w)
-    return (fuel.withColumn("costo_total", F.col("litros") * F.col("precio_por_litro"))
-                .withColumn("km_desde_carga_anterior", km)
-                .withColumn("rendimiento_km_l", safe_ratio("km_desde_carga_anterior", "litros")))
+    with_prev = neighbours(fuel, "vehiculo_id", "fecha", "_id", "odometro_km")
+    km = F.when(F.col("_has_prev"), F.col("odometro_km") - F.col("_prev"))
+    return (with_prev.withColumn("costo_total", F.col("litros") * F.col("precio_por_litro"))
+                     .withColumn("km_desde_carga_anterior", km)
+                     .withColumn("rendimiento_km_l", safe_ratio("km_desde_carga_anterior", "litros"))
+                     .drop("_prev", "_next", "_has_prev", "_has_next"))
 
 
 def incident_minutes(incidents: DataFrame) -> DataFrame:

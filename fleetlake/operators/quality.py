@@ -279,14 +279,19 @@ def status_transition_violations(deliveries: DataFrame) -> DataFrame:
 
 
 def odometer_sequence_violations(fuel: DataFrame) -> DataFrame:
-    w = Window.partitionBy("vehiculo_id").orderBy("fecha", "_id")
-    df = (fuel.where(F.col("vehiculo_id").isNotNull())
-              .select("_id", "vehiculo_id", "odometro_km",
-                      F.lag("odometro_km").over(w).alias("_prev"), F.lead("odometro_km").over(w).alias("_next"),
-                      F.lag("_id").over(w).alias("_prev_id"), F.lead("_id").over(w).alias("_next_id")))
-    prev = df.where(F.col("_prev_id").isNotNull() & (F.col("odometro_km") <= F.col("_prev"))).select(
+    """Loads whose odometer is not above the previous load's or not below the next one's.
+
+    Neighbours come from :func:`features.neighbours` (windows per vehicle
+    and day, stitched across days), so a vehicle with a large share of the
+    loads is not one task.
+    """
+    from fleetlake.operators.features import neighbours
+
+    df = neighbours(fuel.where(F.col("vehiculo_id").isNotNull()).select("_id", "vehiculo_id", "fecha", "odometro_km"),
+                    "vehiculo_id", "fecha", "_id", "odometro_km")
+    prev = df.where(F.col("_has_prev") & (F.col("odometro_km") <= F.col("_prev"))).select(
         "_id", "vehiculo_id", F.lit("ANTERIOR").alias("regla"), "odometro_km", F.col("_prev").alias("odometro_vecino"))
-    nxt = df.where(F.col("_next_id").isNotNull() & (F.col("odometro_km") >= F.col("_next"))).select(
+    nxt = df.where(F.col("_has_next") & (F.col("odometro_km") >= F.col("_next"))).select(
         "_id", "vehiculo_id", F.lit("SIGUIENTE").alias("regla"), "odometro_km", F.col("_next").alias("odometro_vecino"))
     return prev.unionByName(nxt)
 

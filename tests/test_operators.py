@@ -134,3 +134,24 @@ def test_route_totals_with_empty_and_null_stops(spark):
     got = {r["_id"]: (r["numero_paradas"], r["distancia_total_km"], r["velocidad_efectiva_kmh"])
            for r in features.route_totals(df).collect()}
     assert got == {"r1": (2, 15.0, 30.0), "r2": (0, 0.0, None), "r3": (0, 0.0, None)}
+
+
+def test_neighbours_match_plain_lag_lead(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 3 else f"v{i % 7}"
+        t = ts(2026, 1, 1) + dt.timedelta(hours=rnd.randrange(0, 24 * 20))
+        rows.append((f"id{i:03d}", key, t, float(rnd.randrange(0, 50)) if i % 11 else None))
+    df = spark.createDataFrame(rows, "_id string, k string, t timestamp, v double")
+    got = {r["_id"]: (r["_prev"], r["_has_prev"], r["_next"], r["_has_next"])
+           for r in features.neighbours(df, "k", "t", "_id", "v").collect()}
+    want = {}
+    for key in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0]))
+        for j, r in enumerate(seq):
+            want[r[0]] = (seq[j - 1][3] if j else None, j > 0,
+                          seq[j + 1][3] if j + 1 < len(seq) else None, j + 1 < len(seq))
+    assert got == want
