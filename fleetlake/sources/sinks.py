@@ -23,31 +23,32 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses ``fleetlake.output.dir`` or ``spark.checkpoint.dir``. When neither
     is set and Spark runs in local mode (tests, laptops), a fresh folder is
-    made and registered as the checkpoint directory; on a cluster an unset
-    directory is an error, because a machine-local folder would be lost
-    with its executor.
+    made. On a cluster an unset directory is an error, because a
+    machine-local folder would be lost with its executor. The context's
+    checkpoint directory is pointed below the shared folder when unset, so
+    ``DataFrame.checkpoint()`` always writes to shared storage.
     """
     conf = spark.conf
+    folder = None
     for key in ("fleetlake.output.dir", "spark.checkpoint.dir"):
         value = conf.get(key, None)
         if value:
-            return value.rstrip("/")
+            folder = value.rstrip("/")
+            break
     try:
         sc = spark.sparkContext
-        existing = sc.getCheckpointDir()
-        if existing:
-            return existing.rstrip("/")
-        master = sc.master
     except Exception:
-        master = conf.get("spark.master", "")
-    if not str(master).startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    folder = tempfile.mkdtemp(prefix="fleetlake-")
-    conf.set("fleetlake.output.dir", folder)
-    try:
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-    except Exception:
-        pass
+        sc = None
+    if folder is None and sc is not None and sc.getCheckpointDir():
+        folder = sc.getCheckpointDir().rstrip("/")
+    if folder is None:
+        master = sc.master if sc is not None else conf.get("spark.master", "")
+        if not str(master).startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        folder = tempfile.mkdtemp(prefix="fleetlake-")
+        conf.set("fleetlake.output.dir", folder)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder + "/checkpoints")
     return folder
 
 
