@@ -37,7 +37,12 @@ def eta_pairs(kept: DataFrame, incidents: DataFrame) -> DataFrame:
     incidents apply in (start, id) order: a running sum of exact
     microseconds over a window partitioned by delivery.
     """
-    inc = incident_eta_micros(incidents)
+    return eta_pairs_from(kept, incident_eta_micros(incidents))
+
+
+def eta_pairs_from(kept: DataFrame, inc: DataFrame) -> DataFrame:
+    """:func:`eta_pairs` over incidents already reduced to (incidente_id, viaje_id, fecha_hora_inicio, _us)."""
+    inc = inc.withColumn("minutos", F.col("_us") / F.lit(60_000_000.0))
     d = kept.select(F.col("_id").alias("entrega_id"), "viaje_id", "hora_estimada_llegada", "hora_real_llegada",
                     upper_trim("estatus").alias("_st"))
     pending = (~F.coalesce(F.col("_st") == "CANCELADA", F.lit(False))

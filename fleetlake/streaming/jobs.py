@@ -113,36 +113,71 @@ def incident_counters(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ETA recalculation
 
+TRIP_INCIDENTS_SCHEMA = "viaje_id string, incidente_id string, fecha_hora_inicio timestamp, micros long"
+TRIP_STATE_SCHEMA = ("ids array<string>, starts array<timestamp>, micros array<bigint>, "
+                     "modified array<timestamp>")
+
+
+def _merge_trip_incidents(key, batches, state):
+    """Keep the incidents of one trip (newest version per id); emit the full list when it changed."""
+    import pandas as pd
+
+    known = {}
+    if state.exists:
+        ids, starts, micros, modified = state.get
+        known = {i: (s, u, m) for i, s, u, m in zip(ids, starts, micros, modified)}
+    changed = False
+    for pdf in batches:
+        for rec in pdf.itertuples(index=False):
+            old = known.get(rec.incidente_id)
+            new = (rec.fecha_hora_inicio, int(rec.micros), rec.fecha_modificacion)
+            if old is None or (new[2] is not None and (old[2] is None or new[2] > old[2]) and new != old):
+                known[rec.incidente_id] = new
+                changed = True
+    if not changed:
+        return
+    ids = sorted(known)
+    state.update((ids, [known[i][0] for i in ids], [known[i][1] for i in ids], [known[i][2] for i in ids]))
+    yield pd.DataFrame({"viaje_id": [key[0]] * len(ids), "incidente_id": ids,
+                        "fecha_hora_inicio": [known[i][0] for i in ids], "micros": [known[i][1] for i in ids]})
+
+
 def recalculate_etas(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
     """ETA pairs from incidents read as a stream against the static delivery table.
 
-    Every micro-batch stores its incidents (by batch id), then recomputes the
-    pairs of the trips it touched from all incidents seen so far, so an
-    incident arriving after a later-starting one of the same trip still
-    takes its place. Pairs are written per batch; the current pairs of a
-    trip are those of the newest batch that touched it (adding an incident
-    never removes another incident's pairs). Replayed incidents are
-    de-duplicated by ``_id``.
+    Incidents are keyed by trip in a stateful operator that keeps each
+    trip's incidents (a handful per trip; newest version per id, so a
+    replayed incident changes nothing) and emits a trip's full list only
+    when it changed. Each micro-batch recomputes the pairs of those trips,
+    so an incident arriving after a later-starting one still takes its
+    place, and writes them to a folder named after the batch; the current
+    pairs of a trip are those of the newest batch that touched it (adding an
+    incident never removes another incident's pairs).
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     from fleetlake.operators import cleaning
 
     kept = cleaning.dedupe_deliveries(read_table(spark, base_dir, "deliveries"))
-    stream = read_stream(spark, base_dir, "incidents", max_files)
+    inc = read_stream(spark, base_dir, "incidents", max_files)
+    measured = F.unix_micros("fecha_hora_fin") - F.unix_micros("fecha_hora_inicio")
+    estimated = F.round(F.col("tiempo_perdido_estimado_min") * 60_000_000).cast("long")
+    prepared = inc.where(F.col("viaje_id").isNotNull()).select(
+        "viaje_id", F.col("_id").alias("incidente_id"), "fecha_hora_inicio", "fecha_modificacion",
+        F.when(F.col("fecha_hora_fin").isNotNull(), measured).otherwise(estimated).alias("micros")).where(
+        F.col("micros").isNotNull())
+    lists = prepared.groupBy("viaje_id").applyInPandasWithState(
+        _merge_trip_incidents, TRIP_INCIDENTS_SCHEMA, TRIP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/incidentes/batch_id={batch_id}")
-        seen = spark.read.parquet(f"{out}/incidentes").drop("batch_id")
-        seen = seen.withColumn("_r", F.row_number().over(
-            Window.partitionBy("_id").orderBy(F.col("fecha_modificacion").desc_nulls_last()))).where(
-            F.col("_r") == 1).drop("_r")
-        touched = batch.select("viaje_id").where(F.col("viaje_id").isNotNull()).distinct()
-        incidents = seen.join(touched, "viaje_id", "left_semi")
-        pairs = operations.eta_pairs(kept.join(touched, "viaje_id", "left_semi"), incidents)
+        touched = batch.select("viaje_id").distinct()
+        pairs = operations.eta_pairs_from(kept.join(touched, "viaje_id", "left_semi"),
+                                          batch.withColumnRenamed("micros", "_us"))
         pairs.write.mode("overwrite").parquet(f"{out}/pares/batch_id={batch_id}")
         operations.eta_events(pairs).write.mode("overwrite").parquet(f"{out}/eventos/batch_id={batch_id}")
 
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoint")
-               .trigger(availableNow=True).start())
+    q = (lists.writeStream.outputMode("update").foreachBatch(process)
+              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
     return current_eta_pairs(spark, out)
 
