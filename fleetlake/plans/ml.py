@@ -34,7 +34,7 @@ def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: st
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, imps, cvs = supervised.train_classifiers(spark, frame, shared)
+    rows, cards, imps, cvs = supervised.train_classifiers(spark, frame, shared, source=base_dir)
     frame.unpersist()
     supervised.upsert_cards(spark, shared, cards)
     out = output_dir or run_folder(spark, "delay_classifier_training")
@@ -52,7 +52,7 @@ def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, bands, cvs = supervised.train_regressors(spark, frame, shared)
+    rows, cards, bands, cvs = supervised.train_regressors(spark, frame, shared, source=base_dir)
     out = output_dir or run_folder(spark, "delay_regressor_training")
     for i, b in enumerate(bands):
         write_parquet(b, f"{out}/errores_por_banda/{i}")
@@ -67,13 +67,19 @@ def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str
 
 def _registered_models(spark: SparkSession, base_dir: str):
     shared = shared_dir(spark)
-    registry = supervised.latest_registry(spark, shared)
+    def cards():
+        reg = supervised.latest_registry(spark, shared)
+        if reg is None or "fuente" not in reg.columns:
+            return None
+        return reg.where(F.col("fuente") == base_dir)
+
     needed = {f"{kind}_{s}" for kind in ("clasificador", "regresor") for s in supervised.SCENARIOS}
+    registry = cards()
     have = set() if registry is None else {r[0] for r in registry.select("nombre").collect()}
     if not needed <= have:
         delay_classifier_training(spark, base_dir)
         delay_regressor_training(spark, base_dir)
-        registry = supervised.latest_registry(spark, shared)
+        registry = cards()
     return scoring.load_models(registry)
 
 
