@@ -63,3 +63,23 @@ def test_missing_feature_names(spark):
     df = spark.createDataFrame([(1.0, None, "a"), (None, None, None), (2.0, 3.0, "b")], "x double, y double, z string")
     got = [r[0] for r in df.select(supervised.missing_features(["x", "y", "z"])).collect()]
     assert got == [["y"], ["x", "y", "z"], []]
+
+
+def test_registry_upsert_is_keyed_by_name_and_source(spark, tmp_path):
+    import datetime as dt
+
+    shared = str(tmp_path)
+
+    def card(name, source, value):
+        return {"nombre": name, "fuente": source, "tarea": "CLASIFICACION", "escenario": "EN_RUTA",
+                "modelo": "BOSQUE_ALEATORIO", "metrica": "f1", "valor": value, "umbral": 0.5, "n_train": 10,
+                "features": ["a"], "ruta": "/models/x", "entrenado": dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)}
+
+    assert supervised.latest_registry(spark, shared) is None
+    supervised.upsert_cards(spark, shared, [card("clasificador_EN_RUTA", "/data/a", 0.5),
+                                            card("regresor_EN_RUTA", "/data/a", 9.0)])
+    supervised.upsert_cards(spark, shared, [card("clasificador_EN_RUTA", "/data/a", 0.7),
+                                            card("clasificador_EN_RUTA", "/data/b", 0.6)])
+    got = sorted((r["nombre"], r["fuente"], r["valor"]) for r in supervised.latest_registry(spark, shared).collect())
+    assert got == [("clasificador_EN_RUTA", "/data/a", 0.7), ("clasificador_EN_RUTA", "/data/b", 0.6),
+                   ("regresor_EN_RUTA", "/data/a", 9.0)]
