@@ -83,3 +83,23 @@ def test_registry_upsert_is_keyed_by_name_and_source(spark, tmp_path):
     got = sorted((r["nombre"], r["fuente"], r["valor"]) for r in supervised.latest_registry(spark, shared).collect())
     assert got == [("clasificador_EN_RUTA", "/data/a", 0.7), ("clasificador_EN_RUTA", "/data/b", 0.6),
                    ("regresor_EN_RUTA", "/data/a", 9.0)]
+
+
+def test_approx_quantiles_within_rank_error(spark, mid_dir):
+    from fleetlake.operators import cleaning
+    from fleetlake.plans import profiling
+    from fleetlake.sources.tables import read_table
+
+    got = profiling.approx_delay_quantiles(spark, mid_dir).collect()
+    values = sorted(r[0] for r in cleaning.ok_deliveries(read_table(spark, mid_dir, "deliveries"))
+                    .select("retraso_min").collect())
+    n = len(values)
+    assert {r["p"] for r in got} == {0.05, 0.25, 0.5, 0.75, 0.95}
+    for r in got:
+        assert r["n"] == n
+        lo = sum(1 for v in values if v < r["valor"])
+        hi = sum(1 for v in values if v <= r["valor"])
+        assert hi > 0 and r["valor"] in values
+        # some rank in [lo, hi) of the returned value lies within 0.01 n of p n
+        target = r["p"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
