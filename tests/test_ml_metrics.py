@@ -103,3 +103,15 @@ def test_approx_quantiles_within_rank_error(spark, mid_dir):
         # some rank in [lo, hi) of the returned value lies within 0.01 n of p n
         target = r["p"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_approx_column_profile_within_five_percent(spark, mid_dir):
+    from fleetlake.plans import profiling
+
+    exact = {r["columna"]: r for r in profiling.column_profile(spark, mid_dir).collect()}
+    approx = {r["columna"]: r for r in profiling.column_profile_approx(spark, mid_dir).collect()}
+    assert set(exact) == set(approx)
+    for name, a in approx.items():
+        e = exact[name]
+        assert (a["no_nulos"], a["nulos"], a["pct_nulos"]) == (e["no_nulos"], e["nulos"], e["pct_nulos"])
+        assert abs(a["distintos"] - e["distintos"]) <= 0.05 * e["distintos"]
