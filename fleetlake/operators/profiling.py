@@ -44,19 +44,30 @@ def _finding(distinct: Column, non_null: Column) -> Column:
     return (F.when(non_null == 0, "VACIA").when(distinct == 1, "CONSTANTE").when(card > 0.95, "IDENTIFICADOR"))
 
 
+SMALL_CARDINALITY = 10_000
+
+
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """One row per top-level column: non-null, nulls, distinct values, cardinality and finding.
 
-    ``approximate`` replaces exact distinct counts with HyperLogLog++
-    (``approx_count_distinct``, relative standard deviation ``rsd``; 0.02
-    keeps 95 % of estimates within 4 %), which needs no distinct shuffle.
+    ``approximate`` replaces exact distinct counts of high-cardinality
+    columns with HyperLogLog++ (``approx_count_distinct``, relative standard
+    deviation ``rsd``; 0.02 keeps 95 % of estimates within 4 %), which needs
+    no distinct shuffle. HyperLogLog is coarse on small sets, so columns
+    estimated at up to ``SMALL_CARDINALITY`` values are then counted exactly;
+    their distinct sets are small and aggregate map-side.
     """
     cols = df.columns
+    exact_cols = set(cols)
+    if approximate:
+        est = df.agg(*[F.approx_count_distinct(_comparable(df, c), rsd).alias(f"_e{i}")
+                       for i, c in enumerate(cols)]).first()
+        exact_cols = {c for i, c in enumerate(cols) if est[f"_e{i}"] <= SMALL_CARDINALITY}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         v = _comparable(df, c)
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append((F.approx_count_distinct(v, rsd) if approximate else F.countDistinct(v)).alias(f"_d{i}"))
+        aggs.append((F.countDistinct(v) if c in exact_cols else F.approx_count_distinct(v, rsd)).alias(f"_d{i}"))
     one = df.agg(*aggs)
     stack = ", ".join(f"'{c}', '{column_class(df, c)}', _nn{i}, _d{i}" for i, c in enumerate(cols))
     long = one.selectExpr("_rows", f"stack({len(cols)}, {stack}) AS (columna, clase, no_nulos, distintos)")
