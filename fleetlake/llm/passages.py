@@ -22,8 +22,8 @@ from fleetlake.llm.common import store, text_bytes
 GRAM = 16
 # Strings per cell at each step of the refinement; every step divides the one before.
 FIRST_CELL, CELLS = 192, (96, 12, 1)
-# Start positions of a long text that are worked on at once.
-CHUNK = 1 << 20
+# Start positions of a long text that are worked on at once; short texts are packed together up to PACK bytes.
+CHUNK, PACK = 1 << 20, 1 << 16
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -59,14 +59,18 @@ def _bucket_of(buckets: dict[int, np.ndarray], starts: np.ndarray, length: np.nd
     return out
 
 
-def _cells(text: np.ndarray, opened: np.ndarray, cell: int, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _cells(text: np.ndarray, borders: np.ndarray, opened: np.ndarray, cell: int,
+           length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(core, hull, first, last) of the cells that the strings starting at ``opened`` fall into.
 
+    ``text`` may hold several texts end to end, which begin and end at
+    ``borders``; no string in ``opened`` crosses one.
+
     Every string belongs to its anchor, the leftmost of its grams with the
     smallest bucket, so equal strings have equal anchors wherever they stand.
     Strings of one anchor are put into cells by their distance from it. The
     core is the bucket of the bytes that all strings of a cell share, the hull
-    that of all bytes they touch (0 where the text ends before).
+    that of all bytes they touch (0 where the text begins or ends before).
     """
     reach = length - GRAM
     last_start = len(text) - length
@@ -91,10 +95,10 @@ def _cells(text: np.ndarray, opened: np.ndarray, cell: int, length: int) -> Iter
         first, last, anchor, near = starts[begins], starts[ends], anchors[begins], near[begins]
         far = np.minimum(near + cell - 1, reach)
         core = _bucket_of(buckets, anchor - near, length - (far - near))
-        whole = (anchor >= far) & (anchor - near + length <= right - left)
+        own_text = np.searchsorted(borders, first + left, "right")
+        whole = (anchor - far + left >= borders[own_text - 1]) & (anchor - near + length + left <= borders[own_text])
         hull = np.zeros(len(core), np.uint64)
         hull[whole] = _bucket_of(buckets, (anchor - far)[whole], (length + far - near)[whole])
-        # A cell without a hull of its own never equals another one.
         own = (first + left >= base) & (first + left < base + CHUNK)
         yield tuple(part[own] for part in (core.view(np.int64), hull.view(np.int64), first + left, last + left))
 
@@ -111,17 +115,31 @@ def _positions(ranges: list[dict] | None, count: int) -> np.ndarray:
 def _emit_cells(cell: int, length: int, all_texts: bool) -> Callable:
     names = ["doc", "core", "hull", "first", "last"]
 
+    def pack(docs: list[int], texts: list[np.ndarray], opened: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        borders = np.cumsum([0, *map(len, texts)])
+        starts = np.concatenate([at + border for at, border in zip(opened, borders)])
+        for core, hull, first, last in _cells(np.concatenate(texts), borders, starts, cell, length):
+            place = np.searchsorted(borders, first, "right") - 1
+            columns = [np.array(docs)[place], core, hull, first - borders[place], last - borders[place]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, texts, opened, size = [], [], [], 0
         for batch in batches:
             ranges = None if all_texts else batch.column("ranges")
             for row, (doc, value) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("text"))):
-                text = np.frombuffer(value.as_buffer(), np.uint8)
+                text = np.frombuffer(value.as_py(), np.uint8)
                 if len(text) < length:
                     continue
-                opened = _positions(None if all_texts else ranges[row].as_py(), len(text) - length + 1)
-                for core, hull, first, last in _cells(text, opened, cell, length):
-                    columns = [np.full(len(core), doc, np.int64), core, hull, first, last]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+                docs.append(doc)
+                texts.append(text)
+                opened.append(_positions(None if all_texts else ranges[row].as_py(), len(text) - length + 1))
+                size += len(text)
+                if size >= PACK:
+                    yield from pack(docs, texts, opened)
+                    docs, texts, opened, size = [], [], [], 0
+        if docs:
+            yield from pack(docs, texts, opened)
 
     return emit
 
