@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
 from collections.abc import Callable
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import cut_lineage, row_key, word_count
+from fleetlake.llm.common import WORD, cut_lineage, row_key, word_count
 
 BLOCK_WORDS = 32
 MAX_REPEATS = 3
@@ -17,6 +20,8 @@ MAX_REPEATS = 3
 SHARD_DOCUMENTS = 4096
 MAX_SHARDS = 4096
 
+_WORDS = re.compile(WORD)
+
 
 def cycled_weights(sources: list[str | None]) -> dict[str | None, float]:
     """Weights 1, 2, 3, repeating, over the sources in code point order with null last."""
@@ -145,7 +150,13 @@ def take_words(documents: DataFrame, text_column: str = "text", taken_column: st
         *(F.col(f"`{name}`") for name in documents.columns),
         F.posexplode(F.array_repeat(F.lit(0), count)).alias("_copy", "_unused"))
     left = F.col(taken_column) - F.col("_copy") * size
-    opening = F.regexp_extract(F.col(text_column), F.concat(
-        F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), left.cast("string"), F.lit("}")), 0)
-    text = F.when(left >= size, F.col(text_column)).otherwise(opening)
+
+    @F.arrow_udf("string")
+    def opening(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else text[:next(islice(_WORDS.finditer(text), count - 1, None)).end()]
+                         for text, count in zip(texts.to_pylist(), counts.to_pylist())], pa.string())
+
+    # Only texts that are cut go to Python.
+    cut = F.when(left < size, F.col(text_column))
+    text = F.coalesce(opening(cut, left), F.col(text_column))
     return copies.select(*(text.alias(name) if name == text_column else F.col(f"`{name}`") for name in names))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import store, text_bytes
+from fleetlake.llm.common import cut_lineage, store, text_bytes
 
 GRAM = 16
 # Strings per cell at each step of the refinement; every step divides the one before.
@@ -198,8 +198,10 @@ def find_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_
         cells = cells.withColumn("hull", hull)
         hulls = cells.groupBy("core", "hull").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("witness"))
-        cores = hulls.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("kinds"))
-        judged = hulls.join(cores.where("total > 1"), "core")
+        # Written first, so that Spark can split a core with very many hulls when it joins them.
+        cores = cut_lineage(hulls.groupBy("core").agg(
+            F.sum("copies").alias("total"), F.count("*").alias("kinds")).where("total > 1"))
+        judged = hulls.join(cores, "core")
         found = store(cells.join(judged, ["core", "hull"]).select(
             "doc", "first", "last", (F.col("copies") > 1).alias("repeats"),
             ((F.col("kinds") > 1) & (F.col("witness") == F.struct("doc", "first"))).alias("open"))

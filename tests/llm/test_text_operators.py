@@ -209,7 +209,7 @@ def test_offsets_and_split_characters(spark, rank_file):
     text = "Añb 🙂 日本"
     frame = spark.createDataFrame([(text,)], "text string").withColumn("ids", byte_bpe.encode("text", rank_file))
     row = frame.select(byte_bpe.token_offsets("text", "ids", rank_file).alias("spans"),
-                       byte_bpe.decode_text(F.slice("ids", 1, 4), rank_file).alias("part"), "ids").first()
+                       byte_bpe.decode_text(F.slice("ids", 1, 5), rank_file).alias("part"), "ids").first()
     assert row.spans[0].start == 0 and row.spans[-1].end == len(text) and len(row.spans) == len(row.ids)
     assert all(a.end >= b.start for a, b in zip(row.spans, row.spans[1:]))
     assert "�" in row.part
