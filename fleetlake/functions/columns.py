@@ -101,13 +101,11 @@ def safe_ratio(num, den) -> Column:
 
 
 def traffic_light(value, goal: float, higher_is_better: bool, margin: float = config.KPI_MARGIN) -> Column:
-    """VERDE meets the goal, AMARILLO within ``margin`` of it, else ROJO."""
-    v = col(value)
-    if higher_is_better:
-        return (F.when(v >= goal, "VERDE").when(v >= goal * (1 - margin), "AMARILLO")
-                .otherwise("ROJO"))
-    return (F.when(v <= goal, "VERDE").when(v <= goal * (1 + margin), "AMARILLO")
-            .otherwise("ROJO"))
+    """VERDE, AMARILLO or ROJO: ``value`` misses ``goal`` not at all, by up to a share ``margin`` of it, or by more."""
+    missed = (F.lit(goal) - col(value)) * (1 if higher_is_better else -1)
+    limits_missed = (missed > 0).cast("int") + (missed > margin * goal).cast("int")
+    return F.coalesce(F.element_at(F.array(*map(F.lit, ("VERDE", "AMARILLO", "ROJO"))), limits_missed + 1),
+                      F.lit("ROJO"))
 
 
 def risk_band(prob) -> Column:

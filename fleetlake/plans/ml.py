@@ -25,7 +25,8 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                                          "conjunto")
 
 
-def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                              validate: bool = True) -> DataFrame:
     """Compare four late-delivery classifiers per scenario; persist and register the best by F1.
 
     Side outputs in this run's folder: feature importances of the winners
@@ -34,7 +35,7 @@ def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: st
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, imps, cvs = supervised.train_classifiers(spark, frame, shared, source=base_dir)
+    rows, cards, imps, cvs = supervised.train_classifiers(spark, frame, shared, source=base_dir, validate=validate)
     frame.unpersist()
     supervised.upsert_cards(spark, shared, cards)
     out = output_dir or run_folder(spark, "delay_classifier_training")
@@ -47,12 +48,13 @@ def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: st
     return spark.read.parquet(f"{out}/comparacion")
 
 
-def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                             validate: bool = True) -> DataFrame:
     """Compare delay regressors per scenario against the mean baseline; persist and register the best RMSE."""
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, bands, cvs = supervised.train_regressors(spark, frame, shared, source=base_dir)
+    rows, cards, bands, cvs = supervised.train_regressors(spark, frame, shared, source=base_dir, validate=validate)
     out = output_dir or run_folder(spark, "delay_regressor_training")
     for i, b in enumerate(bands):
         write_parquet(b, f"{out}/errores_por_banda/{i}")
@@ -69,16 +71,15 @@ def _registered_models(spark: SparkSession, base_dir: str):
     shared = shared_dir(spark)
     def cards():
         reg = supervised.latest_registry(spark, shared)
-        if reg is None or "fuente" not in reg.columns:
-            return None
-        return reg.where(F.col("fuente") == base_dir)
+        return None if reg is None else reg.where(F.col("fuente") == base_dir)
 
     needed = {f"{kind}_{s}" for kind in ("clasificador", "regresor") for s in supervised.SCENARIOS}
     registry = cards()
     have = set() if registry is None else {r[0] for r in registry.select("nombre").collect()}
     if not needed <= have:
-        delay_classifier_training(spark, base_dir)
-        delay_regressor_training(spark, base_dir)
+        # Cross-validation only measures the winner; it does not change which model is stored.
+        delay_classifier_training(spark, base_dir, validate=False)
+        delay_regressor_training(spark, base_dir, validate=False)
         registry = cards()
     return scoring.load_models(registry)
 
@@ -86,7 +87,7 @@ def _registered_models(spark: SparkSession, base_dir: str):
 def _scored(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     t = open_tables(spark, base_dir)
     models = _registered_models(spark, base_dir)
-    frame = scoring.with_missing(supervised.with_model_features(scoring.pending_with_scenario(t), t))
+    frame = scoring.with_missing(supervised.with_model_features(scoring.pending_with_scenario(t), t)).persist()
     out = output_dir or run_folder(spark, "batch_delay_scoring")
     rejects = frame.where(F.size("faltantes") > 0).select("_id", "folio_entrega", "escenario", "faltantes")
     rejects.write.mode("append").parquet(f"{out}/rechazadas")
@@ -95,6 +96,7 @@ def _scored(spark: SparkSession, base_dir: str, output_dir: str | None = None) -
            .withColumn("modelo_regresion", F.concat(F.lit("regresor_"), F.col("escenario")))
            .withColumn("umbral", F.lit(0.5)).withColumn("fecha_prediccion", F.current_timestamp())
            .write.mode("append").parquet(f"{out}/predicciones"))
+    frame.unpersist()
     return spark.read.parquet(f"{out}/predicciones")
 
 

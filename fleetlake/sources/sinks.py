@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+# Text form of timestamps in JSON and CSV; six digits keep the microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session, for lineage cuts and job outputs.
 
@@ -58,6 +62,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Write a table as Parquet; ``path`` must be a folder this run owns."""
     writer = df.write.mode("overwrite")
@@ -81,7 +91,7 @@ def flatten_nested_to_json(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (StructType, ArrayType, MapType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+            cols.append(F.to_json(F.col(field.name), {"timestampFormat": TIMESTAMP_FORMAT}).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
@@ -89,13 +99,5 @@ def flatten_nested_to_json(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with header; multi-line text is quoted so rows survive round trips."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode("overwrite").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT).option("escape", '"')
        .option("multiLine", True).csv(path))
-
-
-def upsert_by_key(existing: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Keyed upsert: rows of ``updates`` replace rows of ``existing`` with the same key."""
-    if existing is None:
-        return updates
-    kept = existing.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)

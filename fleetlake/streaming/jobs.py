@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 from fleetlake import config
 from fleetlake.operators import operations
 from fleetlake.sources.schemas import SCHEMAS
+from fleetlake.sources.sinks import path_exists
 from fleetlake.sources.tables import read_table, table_path
 
-# Lateness the tracking stream tolerates: events arrive up to 48 hours after
-# they happen; one more hour of slack keeps the boundary case.
-EVENT_LATENESS = "49 hours"
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     try:
         jvm = spark.sparkContext._jvm
@@ -63,52 +59,56 @@ def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id")
 
 # ---------------------------------------------------------------- tracking log ingest
 
-def dedupe_events(events: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Drop redelivered copies (same ``_id`` and event time) within the lateness watermark."""
-    return events.withWatermark("fecha_hora", lateness).dropDuplicates(["_id", "fecha_hora"])
+def written_events(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The log written so far, or only by batches before ``before``; columns ``batch_id`` and ``fecha_evento`` added."""
+    path = f"{out}/log"
+    schema = f"{SCHEMAS['trip_events'].toDDL()}, batch_id bigint, fecha_evento date"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(path)
+    return log if before is None else log.where(F.col("batch_id") < before)
 
 
-def ingest_trip_events(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Deduplicated tracking log written partitioned by event date; returns the written log."""
-    stream = dedupe_events(read_stream(spark, base_dir, "trip_events", max_files))
-    stream = stream.withColumn("fecha_evento", F.to_date("fecha_hora"))
-    q = (stream.writeStream.format("parquet").partitionBy("fecha_evento")
-               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True)
-               .start(f"{out}/log"))
-    _run(q)
-    return spark.read.parquet(f"{out}/log").select(*SCHEMAS["trip_events"].fieldNames())
+def _append_new_events(spark: SparkSession, base_dir: str, out: str, max_files: int | None) -> None:
+    """Stream the tracking log into ``out``/log, each event once, whatever order the files and events come in.
 
+    A batch looks for its ids only among the written events of the dates it
+    touches; copies of an event share its time. It writes a folder named after
+    itself, so a replayed batch rewrites the same rows.
+    """
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        events = batch.dropDuplicates(["_id"]).withColumn("fecha_evento", F.to_date("fecha_hora")).persist()
+        # One value per calendar day, so that only those partitions of the log are read.
+        days = [row[0] for row in events.select("fecha_evento").distinct().collect()]
+        known = written_events(session, out, batch_id).where(F.col("fecha_evento").isin([d for d in days if d])
+                                                             | F.col("fecha_evento").isNull())
+        fresh = events.join(known.select("_id"), "_id", "left_anti").select(*events.columns)
+        fresh.write.mode("overwrite").partitionBy("fecha_evento").parquet(f"{out}/log/batch_id={batch_id}")
+        events.unpersist()
 
-# ---------------------------------------------------------------- incident counters
+    _run(read_stream(spark, base_dir, "trip_events", max_files).writeStream.foreachBatch(write_new)
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
 
-def count_incidents(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Per-trip incident counters from the deduplicated stream.
 
-    Each micro-batch writes its per-trip deltas (new distinct incidents and
-    their latest time) to a folder named after the batch; the counter of a
-    trip is the sum of its deltas, so replays and restarts never double count.
-    """
-    stream = dedupe_events(read_stream(spark, base_dir, "trip_events", max_files)).where(
-        F.col("tipo_evento") == "INCIDENTE")
+def ingest_trip_events(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
+    """The tracking log without redelivered copies, written by batch and event date; late events are kept."""
+    _append_new_events(spark, base_dir, out, max_files)
+    return written_events(spark, out).select(*SCHEMAS["trip_events"].fieldNames())
 
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("viaje_id").agg(F.count(F.lit(1)).alias("nuevos"),
-                                               F.max("fecha_hora").alias("ultimo"))
-        deltas.write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")
 
-    q = (stream.writeStream.foreachBatch(write_deltas).option("checkpointLocation", f"{out}/_checkpoint")
-               .trigger(availableNow=True).start())
-    _run(q)
+# ---------------------------------------------------------------- incident counters
+
+def count_incidents(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Per-trip incident counters from the stream; redelivered, replayed and late events count once."""
+    _append_new_events(spark, base_dir, out, max_files)
     return incident_counters(spark, out)
 
 
 def incident_counters(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        deltas = spark.read.parquet(f"{out}/deltas")
-    except Exception:
-        return spark.createDataFrame([], "viaje_id string, total_incidentes bigint, ultimo_incidente timestamp")
-    return deltas.groupBy("viaje_id").agg(F.sum("nuevos").cast("long").alias("total_incidentes"),
-                                          F.max("ultimo").alias("ultimo_incidente"))
+    incidents = written_events(spark, out).where(F.col("tipo_evento") == "INCIDENTE")
+    return incidents.groupBy("viaje_id").agg(F.count(F.lit(1)).alias("total_incidentes"),
+                                             F.max("fecha_hora").alias("ultimo_incidente"))
 
 
 # ---------------------------------------------------------------- ETA recalculation
@@ -173,8 +173,13 @@ def recalculate_etas(spark: SparkSession, base_dir: str, out: str, max_files: in
         touched = batch.select("viaje_id").distinct()
         pairs = operations.eta_pairs_from(kept.join(touched, "viaje_id", "left_semi"),
                                           batch.withColumnRenamed("micros", "_us"))
+        pairs = pairs.persist()
+        known = current_eta_pairs(batch.sparkSession, out, batch_id)
+        same = ["entrega_id", "incidente_id", "eta_nuevo"]
+        changed = pairs.join(known.select(*same), same, "left_anti").select(*pairs.columns)
+        # Only new or moved estimates are events; the other pairs of the trip were announced before.
         pairs.write.mode("overwrite").parquet(f"{out}/pares/batch_id={batch_id}")
-        operations.eta_events(pairs).write.mode("overwrite").parquet(f"{out}/eventos/batch_id={batch_id}")
+        operations.eta_events(changed).write.mode("overwrite").parquet(f"{out}/eventos/batch_id={batch_id}")
 
     q = (lists.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -182,13 +187,18 @@ def recalculate_etas(spark: SparkSession, base_dir: str, out: str, max_files: in
     return current_eta_pairs(spark, out)
 
 
-def current_eta_pairs(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        pairs = spark.read.parquet(f"{out}/pares")
-    except Exception:
-        return spark.createDataFrame([], "entrega_id string, incidente_id string, viaje_id string, "
-                                         "eta_anterior timestamp, eta_nuevo timestamp, minutos double")
-    return latest_per_key(pairs, ["viaje_id"]).drop("batch_id")
+PAIR_SCHEMA = ("entrega_id string, incidente_id string, viaje_id string, eta_anterior timestamp, "
+               "eta_nuevo timestamp, minutos double")
+
+
+def current_eta_pairs(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The pairs of the newest batch that touched each trip, of all batches or those before ``before``."""
+    path = f"{out}/pares"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    pairs = spark.read.schema(f"{PAIR_SCHEMA}, batch_id bigint").parquet(path)
+    return latest_per_key(pairs if before is None else pairs.where(F.col("batch_id") < before),
+                          ["viaje_id"]).drop("batch_id")
 
 
 # ---------------------------------------------------------------- weekly late rate

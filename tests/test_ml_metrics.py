@@ -5,7 +5,7 @@ import math
 
 from pyspark.ml.linalg import Vectors
 
-from fleetlake.ml import supervised
+from fleetlake.ml import clustering, supervised
 
 
 def _auc_brute(labels, scores):
@@ -115,3 +115,28 @@ def test_approx_column_profile_within_five_percent(spark, mid_dir):
         e = exact[name]
         assert (a["no_nulos"], a["nulos"], a["pct_nulos"]) == (e["no_nulos"], e["nulos"], e["pct_nulos"])
         assert abs(a["distintos"] - e["distintos"]) <= 0.05 * e["distintos"]
+
+
+def test_elbow_is_farthest_from_the_line_between_the_ends():
+    assert clustering.elbow_k([(2, 100.0), (3, 40.0), (4, 30.0), (5, 20.0), (6, 10.0)]) == 3
+    assert clustering.elbow_k([(2, 100.0), (3, 90.0), (4, 20.0), (5, 10.0)]) == 4
+    assert clustering.elbow_k([(2, 30.0), (3, 20.0), (4, 10.0)]) == 2
+
+
+def test_silhouettes_match_a_case_computed_by_hand(spark, monkeypatch):
+    rows = [("a", 0.0, 0.0, 0), ("b", 0.0, 1.0, 0), ("c", 3.0, 0.0, 1), ("d", 3.0, 1.0, 1), ("e", 9.0, 9.0, 2)]
+    frame = spark.createDataFrame(rows, "_id string, componente_1 double, componente_2 double, grupo int")
+    far = (3.0 + 10.0 ** 0.5) / 2
+    for size in (2, 2000):
+        monkeypatch.setattr(clustering, "BLOCK_POINTS", size)
+        got = {r["_id"]: r["silueta"] for r in clustering.silhouettes(frame).collect()}
+        assert got["e"] == 0.0 and len(got) == 5
+        assert all(abs(got[k] - (far - 1) / far) < 1e-12 for k in "abcd")
+
+
+def test_traffic_light_follows_goal_and_margin(spark):
+    from fleetlake.functions.columns import traffic_light
+
+    row = spark.createDataFrame([(86.0, 80.0, 70.0, 10.0, 10.9, 12.0)], "a double, b double, c double, d double, e double, f double")
+    lights = [traffic_light(c, 85.0, True) for c in "abc"] + [traffic_light(c, 10.0, False) for c in "def"]
+    assert list(row.select(*lights).first()) == ["VERDE", "AMARILLO", "ROJO"] * 2

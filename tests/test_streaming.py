@@ -71,3 +71,28 @@ def test_weekly_stream_handles_late_smaller_folio(spark, small_dir, tmp_path):
         F.col("periodo").alias("semana"), "entregas", "retrasadas", F.col("retraso_medio").alias("retraso_medio_min"),
         "pct_retrasadas")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_ingest_keeps_every_event_when_the_newest_files_come_first(spark, small_dir, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "log")
+    events = read_table(spark, small_dir, "trip_events")
+    middle = F.lit("2025-12-01").cast("timestamp")
+    newer, older = events.where(F.col("fecha_hora") >= middle), events.where(F.col("fecha_hora") < middle)
+    _stage(spark, small_dir, base, "trip_events", [newer, newer.limit(20)])
+    jobs.ingest_trip_events(spark, base, out, max_files=1)
+    _stage(spark, small_dir, base, "trip_events", [older, newer])
+    got = jobs.ingest_trip_events(spark, base, out, max_files=1)
+    assert rows_of_spark(got) == rows_of_spark(events.dropDuplicates(["_id"]).select(*got.columns))
+    assert got.count() == events.select("_id").distinct().count()
+
+
+def test_eta_events_are_not_repeated_when_a_second_incident_comes_later(spark, small_dir, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "eta")
+    incidents = read_table(spark, small_dir, "incidents")
+    _stage(spark, small_dir, base, "deliveries", [read_table(spark, small_dir, "deliveries")])
+    order = F.row_number().over(Window.partitionBy("viaje_id").orderBy("fecha_hora_inicio", "_id"))
+    numbered = incidents.withColumn("_r", order)
+    for part in (numbered.where("_r = 1"), numbered.where("_r > 1")):
+        _stage(spark, small_dir, base, "incidents", [part.drop("_r")])
+        jobs.recalculate_etas(spark, base, out)
+    assert spark.read.parquet(f"{out}/eventos").count() == jobs.current_eta_pairs(spark, out).count()
