@@ -119,7 +119,7 @@ def test_approx_column_profile_within_five_percent(spark, mid_dir):
 
 def test_elbow_is_farthest_from_the_line_between_the_ends():
     assert clustering.elbow_k([(2, 100.0), (3, 40.0), (4, 30.0), (5, 20.0), (6, 10.0)]) == 3
-    assert clustering.elbow_k([(2, 100.0), (3, 90.0), (4, 20.0), (5, 10.0)]) == 4
+    assert clustering.elbow_k([(2, 100.0), (3, 90.0), (4, 15.0), (5, 10.0)]) == 4
     assert clustering.elbow_k([(2, 30.0), (3, 20.0), (4, 10.0)]) == 2
 
 
