@@ -41,7 +41,9 @@ def delivery_profile(ok: DataFrame, *keys) -> DataFrame:
 
 def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rango") -> DataFrame:
     """First ``n`` rows in ``order`` with a 1-based rank (map-side top-k, then a window over n rows)."""
-    limited = df.orderBy(*order).limit(max(int(n), 1))
+    if int(n) < 1:
+        raise ValueError("the number of rows must be at least 1")
+    limited = df.orderBy(*order).limit(int(n))
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
