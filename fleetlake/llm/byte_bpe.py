@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from fleetlake.llm.common import text_bytes
 # The split pattern of the rank files: no merge crosses the border of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces of text whose ids a Python worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -87,9 +89,9 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         pieces = _cut(text)
         known = self.known
         new = list({piece for piece in pieces if piece not in known})
@@ -97,13 +99,20 @@ class Encoder:
             known.clear()
             new = list(set(pieces))
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = encoding.ids
-        ids: list[int] = []
+            known[piece] = array("i", encoding.ids)
+        ids = array("i")
         for piece in pieces:
             ids += known[piece]
         return ids
 
 
+def id_lists(arrays: pa.ListArray) -> Iterator[list[int]]:
+    """The rows of a column of id arrays as Python lists, converted in bulk; a null row gives an empty list."""
+    ends, values = arrays.offsets.to_numpy(), arrays.values.to_numpy(zero_copy_only=False)
+    for start, end, valid in zip(ends[:-1], ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False)):
+        yield values[start:end].tolist() if valid else []
+
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -125,7 +134,7 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode_batch(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        rows = [np.array(encoder.encode(text.as_py()), np.int32) for text in texts]
+        rows = [np.frombuffer(encoder.encode(text.as_py()), np.int32) for text in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
@@ -143,7 +152,7 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batch(arrays: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in arrays], pa.binary())
+        return pa.array([b"".join(map(tokens.__getitem__, ids)) for ids in id_lists(arrays)], pa.binary())
 
     return decode_batch(ids)
 
@@ -168,10 +177,10 @@ def token_offsets(text: Column | str, ids: Column | str, tokenizer_file: str) ->
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def spans(texts: pa.Array, arrays: pa.Array) -> pa.Array:
         rows = []
-        for value, ids in zip(texts, arrays):
+        for value, ids in zip(texts, id_lists(arrays)):
             starts_character = (np.frombuffer(value.as_py(), np.uint8) & 0xC0) != 0x80
             character = np.cumsum(starts_character) - 1
-            ends = np.cumsum(lengths[np.array(ids.as_py() or [], np.int64)])
+            ends = np.cumsum(lengths[np.array(ids, np.int64)])
             begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
             rows.append([{"start": int(character[a]), "end": int(character[b - 1]) + 1}
                          for a, b in zip(begins, ends)])

@@ -84,10 +84,6 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed.select(F.col("key_id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
-def _ids_digest(ids) -> str:
-    return hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
-
-
 def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes decoded from them.
 
@@ -101,7 +97,8 @@ def encoded_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 
     @F.arrow_udf("string")
     def digest(arrays: pa.Array) -> pa.Array:
-        return pa.array([_ids_digest(ids.as_py()) for ids in arrays], pa.string())
+        written = (" ".join(map(str, ids)) for ids in byte_bpe.id_lists(arrays))
+        return pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids in written], pa.string())
 
     encoded = byte_bpe.encode_documents(documents, ranks)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
