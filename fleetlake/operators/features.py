@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import (
@@ -118,12 +118,17 @@ def incident_minutes(incidents: DataFrame) -> DataFrame:
                                                            F.col("tiempo_perdido_estimado_min"))))
 
 
+def days_out_of_service() -> Column:
+    """Whole days from the planned to the actual date of a service, never negative."""
+    return F.greatest(floor_days_between("fecha_programada", "fecha_realizada"), F.lit(0))
+
+
 def maintenance_durations(orders: DataFrame) -> DataFrame:
     """Completed orders: whole days out of service (floor, >= 0) and next due date (+30 d)."""
     done = orders.where((F.col("estatus") == "REALIZADO") & F.col("fecha_realizada").isNotNull())
     return done.select(
         "_id", "vehiculo_id",
-        F.greatest(floor_days_between("fecha_programada", "fecha_realizada"), F.lit(0)).alias("duracion_dias"),
+        days_out_of_service().alias("duracion_dias"),
         F.timestamp_add("DAY", F.lit(30), F.col("fecha_realizada")).alias("proxima_fecha"))
 
 

@@ -64,7 +64,7 @@ def dim_consignee(consignees: DataFrame, clean: DataFrame, routes: DataFrame) ->
     ok = clean.where(F.col("calidad_dato") == cleaning.OK)
     prof = ok_profile(ok, "cliente_id").select("cliente_id", "entregas", "retraso_medio_min",
                                                "pct_entregas_retrasadas")
-    base = consignees.select("_id", "codigo_cliente", "nombre", "tipo_cliente",
+    base = consignees.select("_id", "codigo_cliente", "nombre", "tipo_cliente", "origen_dato",
                              principal_address(F.col("direcciones"))["municipio"].alias("municipio"))
     return (base.join(modal, base["_id"] == modal["cliente_id"], "left").drop("cliente_id")
                 .join(prof, base["_id"] == prof["cliente_id"], "left").drop("cliente_id"))
@@ -84,7 +84,8 @@ def vehicle_metrics(vehicles: DataFrame, trips: DataFrame, fuel: DataFrame, orde
         F.count(F.lit(1)).alias("n_cargas"))
     mt = (orders.where(F.col("estatus") == "REALIZADO").groupBy("vehiculo_id")
                 .agg(F.count(F.lit(1)).alias("n_mantenimientos"), F.sum("costo").alias("costo_mantenimiento")))
-    v = vehicles.select("_id", "codigo_vehiculo", "anio", "rendimiento_nominal_km_l", "estado_operativo")
+    v = vehicles.select("_id", "codigo_vehiculo", "placa", "tipo_vehiculo", "anio", "rendimiento_nominal_km_l",
+                        "estado_operativo", "origen_dato")
     df = v
     for part in (tr, fl, mt):
         df = df.join(part, df["_id"] == part["vehiculo_id"], "left").drop("vehiculo_id")
@@ -107,7 +108,7 @@ def dim_driver(drivers: DataFrame, ok: DataFrame) -> DataFrame:
     """Per drivers row: measurable deliveries, on-time, mean delay, trips and ratios (unrounded)."""
     prof = ok_profile(ok, "operador_id").select(
         "operador_id", F.col("entregas").alias("entregas_medibles"), "a_tiempo", "retraso_medio_min", "viajes")
-    df = drivers.select("_id", "codigo_operador", "nombre_completo", "estado").join(
+    df = drivers.select("_id", "codigo_operador", "nombre_completo", "estado", "origen_dato").join(
         prof, F.col("_id") == prof["operador_id"], "left").drop("operador_id")
     return (df.withColumn("porcentaje_entregas_a_tiempo", safe_ratio(100.0 * F.col("a_tiempo"), "entregas_medibles"))
               .withColumn("entregas_por_viaje", safe_ratio("entregas_medibles", "viajes")))
@@ -129,7 +130,7 @@ def dim_route(routes: DataFrame, ok: DataFrame, trips: DataFrame, incidents: Dat
         F.avg(F.coalesce(F.col("incidentes_viaje"), F.lit(0))).alias("incidentes_por_viaje"),
         F.avg("_dep").alias("retraso_salida_medio_min"))
     r = features.route_totals(routes).select("_id", "codigo_ruta", "zona", "numero_paradas", "distancia_total_km",
-                                             "tiempo_estimado_total_min", "velocidad_efectiva_kmh")
+                                             "tiempo_estimado_total_min", "velocidad_efectiva_kmh", "origen_dato")
     return r.join(prof, r["_id"] == prof["ruta_id"], "left").drop("ruta_id")
 
 
