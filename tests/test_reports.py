@@ -92,3 +92,10 @@ def test_history_ignores_the_same_day_and_later_ones(spark):
 def test_a_short_dimension_fails_the_load(spark):
     with pytest.raises(AssertionError, match="dim_ruta"):
         marts.check_counts({"dim_ruta": 3, "dim_cliente": 2}, {"dim_ruta": spark.range(2), "dim_cliente": spark.range(2)})
+
+
+def test_one_simulated_row_makes_the_origin_simulated(spark):
+    real, mixed = (spark.createDataFrame([(v,) for v in values], "origen_dato string")
+                   for values in (["REAL", None], ["REAL", "SIMULADO"]))
+    assert marts.common_origin(real, real).first()[0] == "REAL"
+    assert marts.common_origin(real, mixed, real.limit(0)).first()[0] == "SIMULADO"
