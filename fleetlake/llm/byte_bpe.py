@@ -71,7 +71,8 @@ def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
 def _cut(text: str) -> list[str]:
     """Pieces that can be encoded alone: no match spans the start of a single blank before a word.
 
-    Runs of white space stay with the piece before them, since a match may span them.
+    Runs of white space stay with the piece before them, since a match may span them. A full stop or comma
+    at the end of a word is a match of its own and cut off, so that the word is known with and without it.
     """
     pieces = text.split(" ")
     out = [pieces[0]]
@@ -79,7 +80,10 @@ def _cut(text: str) -> list[str]:
         if not piece or piece[0].isspace():
             out[-1] += " " + piece
         else:
-            out.append(" " + piece)
+            if piece[-1] in ".," and piece[-2:-1].isalnum():
+                out += (" " + piece[:-1], piece[-1])
+            else:
+                out.append(" " + piece)
     return out
 
 
