@@ -8,12 +8,12 @@ one printable character; the same table, reversed, turns tokens into bytes.
 from __future__ import annotations
 
 import base64
-import os
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
@@ -24,6 +24,9 @@ from fleetlake.llm.common import text_bytes
 
 # The split pattern of the rank files: no merge crosses the border of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MATCHES = regex.compile(SPLIT_PATTERN)
+# A blank that a match may hold together with the white space after it.
+WIDE_BLANK = regex.compile(r" (?:\s|$)")
 # Distinct pieces of text whose ids a Python worker remembers.
 CACHED_PIECES = 600_000
 
@@ -68,53 +71,57 @@ def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
     return tokenizer
 
 
-def _cut(text: str) -> list[str]:
-    """Pieces that can be encoded alone: no match spans the start of a single blank before a word.
+class _KnownPieces(dict):
+    """Ids by piece of text, as int32 bytes; a piece is encoded when it is first asked for.
 
-    Runs of white space stay with the piece before them, since a match may span them. A full stop or comma
-    at the end of a word is a match of its own and cut off, so that the word is known with and without it.
+    Texts repeat most of their pieces. A piece's matches are known by themselves too, so that a word
+    before a full stop and the same word before a blank are encoded once.
     """
-    pieces = text.split(" ")
-    out = [pieces[0]]
-    for piece in pieces[1:]:
-        if not piece or piece[0].isspace():
-            out[-1] += " " + piece
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = tokenizer.model
+        self.characters = dict(enumerate(byte_characters()))
+
+    def _encode(self, written: str) -> bytes:
+        return array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        if piece.isascii() and piece.removeprefix(" ").isalpha():
+            ids = self._encode(piece.replace(" ", self.characters[32]))
         else:
-            if piece[-1] in ".," and piece[-2:-1].isalnum():
-                out += (" " + piece[:-1], piece[-1])
-            else:
-                out.append(" " + piece)
-    return out
+            matches = MATCHES.findall(piece)
+            ids = (b"".join([self[match] for match in matches]) if len(matches) > 1
+                   else self._encode(piece.encode().decode("latin-1").translate(self.characters)))
+        self[piece] = ids
+        return ids
 
 
 class Encoder:
-    """Encodes batches of texts; texts repeat most of their pieces, so ids are remembered by piece."""
+    """Encodes whole texts, piece by piece."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, array] = {}
-
-    def encode(self, text: str) -> array:
-        pieces = _cut(text)
-        known = self.known
-        new = list({piece for piece in pieces if piece not in known})
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array("i", encoding.ids)
-        ids = array("i")
-        for piece in pieces:
-            ids += known[piece]
-        return ids
+        self.known = _KnownPieces(Tokenizer.from_str(definition))
+
+    def encode(self, text: str) -> np.ndarray:
+        if WIDE_BLANK.search(text):
+            pieces = MATCHES.findall(text)
+        else:
+            # A blank before anything but white space begins a match, so texts can be cut there.
+            first, *rest = text.split(" ")
+            pieces = [first, *[" " + piece for piece in rest]]
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
 
 
-def id_lists(arrays: pa.ListArray) -> Iterator[list[int]]:
-    """The rows of a column of id arrays as Python lists, converted in bulk; a null row gives an empty list."""
-    ends, values = arrays.offsets.to_numpy(), arrays.values.to_numpy(zero_copy_only=False)
-    for start, end, valid in zip(ends[:-1], ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False)):
-        yield values[start:end].tolist() if valid else []
+def joined_entries(entries: pa.Array, arrays: pa.ListArray) -> Iterator[memoryview]:
+    """For every row of ids, the entries (large_binary) that they stand for, joined; a null row gives nothing."""
+    taken = entries.take(arrays.values)
+    _, starts, data = taken.buffers()
+    borders = np.frombuffer(starts, np.int64)[arrays.offsets.to_numpy()] if len(taken) else np.zeros(len(arrays) + 1, int)
+    data = memoryview(data or b"")
+    for start, end, valid in zip(borders[:-1], borders[1:], arrays.is_valid().to_numpy(zero_copy_only=False)):
+        yield data[start:end] if valid else data[:0]
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -138,7 +145,7 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode_batch(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        rows = [np.frombuffer(encoder.encode(text.as_py()), np.int32) for text in texts]
+        rows = [encoder.encode(text.as_py()) for text in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
@@ -152,11 +159,11 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     array before they are read as text. Cast the result to string, or use
     ``decode_text`` where the array may begin or end inside a character.
     """
-    tokens = read_ranks(tokenizer_file)
+    tokens = pa.array(read_ranks(tokenizer_file), pa.large_binary())
 
     @F.arrow_udf("binary")
     def decode_batch(arrays: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, ids)) for ids in id_lists(arrays)], pa.binary())
+        return pa.array(map(bytes, joined_entries(tokens, arrays)), pa.binary())
 
     return decode_batch(ids)
 
@@ -181,10 +188,10 @@ def token_offsets(text: Column | str, ids: Column | str, tokenizer_file: str) ->
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def spans(texts: pa.Array, arrays: pa.Array) -> pa.Array:
         rows = []
-        for value, ids in zip(texts, id_lists(arrays)):
+        for value, ids in zip(texts, arrays):
             starts_character = (np.frombuffer(value.as_py(), np.uint8) & 0xC0) != 0x80
             character = np.cumsum(starts_character) - 1
-            ends = np.cumsum(lengths[np.array(ids, np.int64)])
+            ends = np.cumsum(lengths[np.array(ids.as_py() or [], np.int64)])
             begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
             rows.append([{"start": int(character[a]), "end": int(character[b - 1]) + 1}
                          for a, b in zip(begins, ends)])

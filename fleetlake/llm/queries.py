@@ -95,10 +95,12 @@ def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def encoded_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
+    numbers = pa.array([b"%d " % rank for rank in range(len(byte_bpe.read_ranks(ranks)))], pa.large_binary())
+
     @F.arrow_udf("string")
     def digest(arrays: pa.Array) -> pa.Array:
-        written = (" ".join(map(str, ids)) for ids in byte_bpe.id_lists(arrays))
-        return pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids in written], pa.string())
+        return pa.array([hashlib.sha256(written[:-1]).hexdigest()
+                         for written in byte_bpe.joined_entries(numbers, arrays)], pa.string())
 
     encoded = byte_bpe.encode_documents(documents, ranks)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),

@@ -202,7 +202,7 @@ def test_pieces_never_change_the_ids(rank_file, encoding):
     encoder = byte_bpe.Encoder(byte_bpe.build_tokenizer(byte_bpe.read_ranks(rank_file)).to_str())
     for _ in range(4000):
         text = "".join(draw.choices([" ", " ", "\n", "\t", " ", "\x1c", "ab", "é", "'s", "1", ".", "日"], k=12))
-        assert encoder.encode(text) == encoding.encode_ordinary(text)
+        assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
 
 
 def test_offsets_and_split_characters(spark, rank_file):
