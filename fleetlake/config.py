@@ -34,6 +34,8 @@ OPEN_TRIP_STATUSES = ("PROGRAMADO", "EN_CURSO")
 INCIDENT_TYPES = ("TRAFICO", "ACCIDENTE", "PROTESTA", "CLIMA", "FALLA_VEHICULO", "CLIENTE_AUSENTE", "OTRO")
 INCIDENT_SEVERITIES = ("BAJA", "MEDIA", "ALTA")
 INCIDENT_SOURCES = ("MANUAL", "API_EXTERNA", "SIMULADO")
+PROVENANCES = ("REAL", "SIMULADO")
+TRIP_EVENT_TYPES = ("SALIDA", "LLEGADA_PARADA", "INCIDENTE", "DESVIO", "RECALCULO_ETA", "REGRESO")
 MAINTENANCE_TYPES = ("PREVENTIVO", "CORRECTIVO")
 MAINTENANCE_STATUSES = ("PROGRAMADO", "REALIZADO", "VENCIDO")
 OPEN_MAINTENANCE_STATUSES = ("PROGRAMADO", "VENCIDO")

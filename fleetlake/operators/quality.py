@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import config
 from fleetlake.functions.columns import is_active, upper_trim
+from fleetlake.sources.schemas import REQUIRED_COLUMNS
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -187,6 +188,45 @@ def business_key_uniqueness(t) -> DataFrame:
         for table, col in BUSINESS_KEYS])
 
 
+# ---------------------------------------------------------------- declared rules
+
+# Columns whose stored text must be one of these values, besides origen_dato in every table.
+STORED_CATALOGUES = {
+    "vehicles": {"estado_operativo": config.VEHICLE_STATES},
+    "drivers": {"estado": config.DRIVER_STATES},
+    "trips": {"estatus": config.TRIP_STATUSES},
+    "deliveries": {"estatus": config.DELIVERY_STATUSES},
+    "incidents": {"tipo": config.INCIDENT_TYPES, "fuente": config.INCIDENT_SOURCES},
+    "maintenance_orders": {"estatus": config.MAINTENANCE_STATUSES},
+    "trip_events": {"tipo_evento": config.TRIP_EVENT_TYPES},
+}
+FILLED_LISTS = {"consignees": "direcciones", "routes": "paradas"}
+
+
+def schema_rule_violations(t) -> DataFrame:
+    """One row per table row and broken rule: REQUERIDO, CATALOGO (exact text) or MINIMO (empty list).
+
+    Each table is read once and its rows are checked in place. Only the
+    breaches of trip events are shuffled, since redelivered events count once.
+    """
+    def breach(column: str, rule: str, broken: Column) -> Column:
+        value = F.col(column) if rule == "CATALOGO" else F.lit(None).cast("string")
+        return F.when(broken, F.struct(F.lit(column).alias("campo"), F.lit(rule).alias("regla"), value.alias("valor")))
+
+    def of_table(table: str) -> DataFrame:
+        checks = [breach(column, "REQUERIDO", F.col(column).isNull()) for column in REQUIRED_COLUMNS[table]]
+        catalogues = {"origen_dato": config.PROVENANCES, **STORED_CATALOGUES.get(table, {})}
+        checks += [breach(column, "CATALOGO", ~F.col(column).isin(*allowed)) for column, allowed in catalogues.items()]
+        if table in FILLED_LISTS:
+            checks.append(breach(FILLED_LISTS[table], "MINIMO", F.size(FILLED_LISTS[table]) == 0))
+        found = t[table].select(F.lit(table).alias("tabla"), "_id",
+                                F.explode(F.array_compact(F.array(*checks))).alias("falla")).select(
+            "tabla", "_id", "falla.*")
+        return found.dropDuplicates(["_id", "campo", "regla"]) if table == "trip_events" else found
+
+    return union_all([of_table(table) for table in REQUIRED_COLUMNS])
+
+
 # ---------------------------------------------------------------- routes, consignees
 
 def route_stop_violations(routes: DataFrame, consignees: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake import config
 from fleetlake.operators import cleaning, quality
 from fleetlake.plans.common import DELAY_SQL, open_tables
-from fleetlake.sources.schemas import SCHEMAS
+from fleetlake.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 from fleetlake.sources.sinks import run_folder, write_parquet
 
 
@@ -49,6 +49,11 @@ def business_key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.business_key_uniqueness(open_tables(spark, base_dir))
 
 
+def schema_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breaches of the declared rules of all tables: required columns, catalogues and lists that must not be empty."""
+    return quality.schema_rule_violations(open_tables(spark, base_dir))
+
+
 def route_stop_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routes whose stop list breaks a stop rule."""
     t = open_tables(spark, base_dir)
@@ -364,3 +369,19 @@ UNION ALL SELECT _id, 'CLIENTE_INEXISTENTE', CAST(unk AS INTEGER) FROM f WHERE u
 UNION ALL SELECT _id, 'ALIAS_INEXISTENTE', CAST(noalias AS INTEGER) FROM f WHERE noalias > 0
 UNION ALL SELECT _id, 'RANGO', CAST(n AS INTEGER) FROM f WHERE bad_range
 """
+
+
+def _rule_sql(table: str, column: str, rule: str, broken: str) -> str:
+    # Copies of a trip event count once.
+    return (f"SELECT {'DISTINCT' if table == 'trip_events' else ''} '{table}' AS tabla, _id, '{column}' AS campo, "
+            f"'{rule}' AS regla, {column if rule == 'CATALOGO' else 'NULL::VARCHAR'} AS valor FROM {table} WHERE {broken}")
+
+
+SCHEMA_RULE_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    [_rule_sql(table, column, "REQUERIDO", f"{column} IS NULL")
+     for table, columns in REQUIRED_COLUMNS.items() for column in columns]
+    + [_rule_sql(table, "origen_dato", "CATALOGO", f"origen_dato NOT IN {config.PROVENANCES}")
+       for table in REQUIRED_COLUMNS]
+    + [_rule_sql(table, column, "CATALOGO", f"{column} NOT IN {allowed}")
+       for table, catalogues in quality.STORED_CATALOGUES.items() for column, allowed in catalogues.items()]
+    + [_rule_sql(table, column, "MINIMO", f"len({column}) = 0") for table, column in quality.FILLED_LISTS.items()])

@@ -106,3 +106,25 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+# Columns that every row of a table must fill.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "consignees": ("_id", "codigo_cliente", "nombre", "direcciones", "origen_dato", "fecha_creacion"),
+    "vehicles": ("_id", "codigo_vehiculo", "placa", "marca", "modelo", "tipo_vehiculo", "estado_operativo", "anio",
+                 "origen_dato", "fecha_creacion"),
+    "drivers": ("_id", "codigo_operador", "nombre_completo", "estado", "origen_dato", "fecha_creacion"),
+    "routes": ("_id", "codigo_ruta", "nombre", "hora_salida_programada", "origen", "paradas", "origen_dato",
+               "fecha_creacion"),
+    "trips": ("_id", "folio_viaje", "ruta_id", "vehiculo_id", "operador_id", "estatus", "fecha",
+              "hora_salida_programada", "total_entregas_programadas", "origen_dato", "fecha_creacion"),
+    "deliveries": ("_id", "folio_entrega", "viaje_id", "ruta_id", "cliente_id", "nombre_cliente", "vehiculo_id",
+                   "placa", "operador_id", "nombre_operador", "estatus", "orden_parada", "fecha",
+                   "hora_estimada_llegada", "tiempo_estimado_min", "distancia_km", "origen_dato", "fecha_creacion"),
+    "incidents": ("_id", "folio_incidente", "tipo", "severidad", "fuente", "fecha_hora_inicio", "origen_dato",
+                  "fecha_creacion"),
+    "fuel_loads": ("_id", "folio_carga", "vehiculo_id", "fecha", "litros", "precio_por_litro", "odometro_km",
+                   "origen_dato", "fecha_creacion"),
+    "maintenance_orders": ("_id", "folio_mantenimiento", "vehiculo_id", "tipo", "estatus", "fecha_programada",
+                           "origen_dato", "fecha_creacion"),
+    "trip_events": ("_id", "viaje_id", "tipo_evento", "fecha_hora", "origen_dato", "fecha_creacion"),
+}
