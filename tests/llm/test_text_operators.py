@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -222,3 +223,13 @@ def test_digest_of_ids(spark, monkeypatch, encoding):
     ids = encoding.encode_ordinary("to be")
     assert row.n_tokens == len(ids) and row.decoded_sha256 == hashlib.sha256(b"to be").hexdigest()
     assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_entries_of_null_empty_and_sliced_id_rows():
+    entries = pa.array([b"a", b"", b"\xc3\xa9"], pa.large_binary())
+    ids = pa.array([[0, 2], None, [], [2, 1, 0]], pa.list_(pa.int32()))
+    want = [b"a\xc3\xa9", b"", b"", b"\xc3\xa9a"]
+    assert [bytes(row) for row in byte_bpe.joined_entries(entries, ids)] == want
+    assert [bytes(row) for row in byte_bpe.joined_entries(entries, ids.slice(2))] == want[2:]
+    assert list(byte_bpe.joined_entries(entries, ids.slice(0, 0))) == []
+    assert [bytes(row) for row in byte_bpe.joined_entries(entries, ids.slice(1, 2))] == [b"", b""]
