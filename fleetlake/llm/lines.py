@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fleetlake.llm.common import store
 
 # An aligned block is removed from this many characters on, about ten words.
 BLOCK_CHARACTERS = 60
+_ODD = 0x9E3779B97F4A7C15
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -60,19 +62,51 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least: int = BLOCK_CHARACTERS) -> list[int]:
-    """Positions in ``later`` inside aligned blocks of at least ``least`` characters; ``sizes`` are its line lengths."""
-    removed: list[int] = []
+def shortest_runs(lines: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, start, end) of the shortest runs of ``least`` characters that begin or end at each line.
+
+    Equal runs have equal keys in all documents. Two documents share a block of
+    at least this size exactly where they share such runs, as every line of the
+    block lies in one of its shortest runs.
+    """
+    count, least = len(lines), max(least, 1)
+    reach = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.searchsorted(reach, reach[:-1] + least)
+    starts = np.searchsorted(reach, reach[1:] - least, "right") - 1
+    onward, back = np.flatnonzero(ends <= count), np.flatnonzero(starts >= 0)
+    first, end = np.concatenate([onward, starts[back]]), np.concatenate([ends[onward], back + 1])
+    # The hash of a run is a polynomial in an odd number modulo 2^64, whose powers can be divided out again.
+    power = np.cumprod(np.full(count, _ODD, np.uint64))
+    inverse = np.cumprod(np.full(count, pow(_ODD, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.int64).view(np.uint64) * power)])
+    return ((sums[end] - sums[first]) * inverse[first]).view(np.int64), first, end
+
+
+def common_blocks(earlier: list[int], later: list[int], earlier_sizes: list[int], sizes: list[int],
+                  least: int = BLOCK_CHARACTERS) -> list[int]:
+    """Positions in ``later`` inside blocks of at least ``least`` characters that ``earlier`` has too.
+
+    ``sizes`` are the lengths of the lines. The documents are aligned in order
+    first; where lines of the earlier one are left over, because they are
+    repeated or moved, their blocks are looked up anywhere in it.
+    """
+    removed: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
     for i, j in [*patience_matches(earlier, later), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[at] for at in block) >= least:
-                removed += block
+                removed.update(block)
             block = []
         block.append(j)
         last = (i, j)
-    return removed
+    known = set(earlier)
+    if any(line in known and at not in removed for at, line in enumerate(later)):
+        keys, starts, ends = shortest_runs(np.array(later), np.array(sizes), least)
+        found = np.isin(keys, shortest_runs(np.array(earlier), np.array(earlier_sizes), least)[0])
+        for start, end in set(zip(starts[found].tolist(), ends[found].tolist())):
+            removed.update(range(start, end))
+    return sorted(removed)
 
 
 def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -85,7 +119,8 @@ def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     it, yet a line in many documents gives only one pair for each. A pair that
     shares many lines is found through the rarest of them. The two documents
     are aligned by patience diff; common blocks of at least
-    ``least_characters`` are removed from the later one. The first holder of a
+    ``least_characters`` are removed from the later one, also where they are
+    repeated or stand in another order. The first holder of a
     line never loses it. Repeated rows are one document; lines without a word
     never lead to a pair. Null and empty texts have no lines.
     """
@@ -104,13 +139,14 @@ def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
              .groupBy("doc", "first").agg(F.min(F.struct("holders", "line")).alias("rarest")))
 
     @F.arrow_udf("array<int>")
-    def align(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
+    def align(earlier: pa.Array, later: pa.Array, earlier_sizes: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.array([common_blocks(*(part.as_py() for part in row), least_characters)
-                         for row in zip(earlier, later, sizes)], pa.list_(pa.int32()))
+                         for row in zip(earlier, later, earlier_sizes, sizes)], pa.list_(pa.int32()))
 
-    earlier = listed.dropDuplicates(["doc"]).select(F.col("doc").alias("first"), F.col("lines").alias("earlier"))
+    earlier = listed.dropDuplicates(["doc"]).select(F.col("doc").alias("first"), F.col("lines").alias("earlier"),
+                                                    F.col("sizes").alias("earlier_sizes"))
     aligned = (pairs.select("doc", "first").join(earlier, "first").join(listed.dropDuplicates(["doc"]), "doc")
-               .select("doc", align("earlier", "lines", "sizes").alias("removed")).where(F.size("removed") > 0))
+               .select("doc", align("earlier", "lines", "earlier_sizes", "sizes").alias("removed")).where(F.size("removed") > 0))
     return aligned.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
 
 

@@ -50,6 +50,24 @@ def test_patience_alignment_keeps_order_and_finds_moved_blocks():
     assert lines.patience_matches([], [1]) == []
 
 
+def test_repeated_and_moved_blocks_are_found():
+    def common(earlier, later, size):
+        return lines.common_blocks(earlier, later, [size] * len(earlier), [size] * len(later))
+
+    assert common([5, 6, 7, 8], [7, 8, 1, 5, 6, 7], 30) == [0, 1, 3, 4, 5]
+    assert common([1, 2, 3], [2, 4, 5, 2], 91) == [0, 3]
+    assert common([1, 2, 3, 2, 4], [8, 2, 9], 91) == [1]
+    assert common([5, 6, 7], [6, 5, 7, 6], 30) == []
+    draw = random.Random(5)
+    for _ in range(300):
+        size = {11: 0, 12: 10, 13: 25, 14: 40, 15: 70}
+        earlier, later = ([draw.randint(11, 15) for _ in range(draw.randint(0, 12))] for _ in range(2))
+        blocks = {tuple(earlier[i:k]) for i in range(len(earlier)) for k in range(i + 1, len(earlier) + 1)}
+        want = {at for i in range(len(later)) for k in range(i + 1, len(later) + 1) for at in range(i, k)
+                if tuple(later[i:k]) in blocks and sum(size[x] for x in later[i:k]) >= 60}
+        assert lines.common_blocks(earlier, later, [size[x] for x in earlier], [size[x] for x in later]) == sorted(want)
+
+
 def test_copied_lines_go_from_the_later_document(spark):
     draw = random.Random(6)
     own = [sentence(draw, 14) for _ in range(12)]
