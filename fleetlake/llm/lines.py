@@ -114,15 +114,16 @@ def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     """(doc, removed) for every document with lines to remove: ``removed`` are line numbers from 0.
 
     ``doc`` is a struct of id and text hash, ordered by id with null last. For
-    each line that several documents hold, a document is compared with the
-    first holder, so every shared line leads to an earlier document that has
-    it, yet a line in many documents gives only one pair for each. A pair that
-    shares many lines is found through the rarest of them. The two documents
-    are aligned by patience diff; common blocks of at least
-    ``least_characters`` are removed from the later one, also where they are
-    repeated or stand in another order. The first holder of a
-    line never loses it. Repeated rows are one document; lines without a word
-    never lead to a pair. Null and empty texts have no lines.
+    each shortest run of lines that has ``least_characters`` and stands in
+    several documents, a document is compared with the first holder. So every
+    block that is long enough leads to an earlier document that has it, however
+    common its single lines are, yet a block in many documents gives only one
+    pair for each. The two documents are aligned by patience diff; common
+    blocks of at least ``least_characters`` are removed from the later one,
+    also where they are repeated or stand in another order. The first holder of
+    a block never loses it. Repeated rows are one document; runs that begin or
+    end with a line without a word never lead to a pair. Null and empty texts
+    have no lines.
     """
     doc = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"),
                    F.xxhash64(text_column).alias("text_hash"))
@@ -132,11 +133,18 @@ def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
         doc.alias("doc"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.length(F.trim(x))).alias("sizes")), "document-lines")
 
-    worded = F.filter(F.arrays_zip("lines", "sizes"), lambda x: x["sizes"] > 0)
-    held = listed.select("doc", F.explode(F.array_distinct(F.transform(worded, lambda x: x["lines"]))).alias("line"))
-    shared = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc").alias("first")).where("holders > 1")
-    pairs = (held.join(shared, "line").where("doc <> first")
-             .groupBy("doc", "first").agg(F.min(F.struct("holders", "line")).alias("rarest")))
+    @F.arrow_udf("array<bigint>")
+    def runs(lines: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = []
+        for row in zip(lines, sizes):
+            line, size = (part.values.to_numpy(zero_copy_only=False) for part in row)
+            keys, start, end = shortest_runs(line, size, least_characters)
+            found.append(np.unique(keys[(size[start] > 0) & (size[end - 1] > 0)]))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    held = listed.select("doc", F.explode(runs("lines", "sizes")).alias("run"))
+    shared = held.groupBy("run").agg(F.count("*").alias("holders"), F.min("doc").alias("first")).where("holders > 1")
+    pairs = held.join(shared, "run").where("doc <> first").select("doc", "first").distinct()
 
     @F.arrow_udf("array<int>")
     def align(earlier: pa.Array, later: pa.Array, earlier_sizes: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -145,7 +153,7 @@ def find_copied_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     earlier = listed.dropDuplicates(["doc"]).select(F.col("doc").alias("first"), F.col("lines").alias("earlier"),
                                                     F.col("sizes").alias("earlier_sizes"))
-    aligned = (pairs.select("doc", "first").join(earlier, "first").join(listed.dropDuplicates(["doc"]), "doc")
+    aligned = (pairs.join(earlier, "first").join(listed.dropDuplicates(["doc"]), "doc")
                .select("doc", align("earlier", "lines", "earlier_sizes", "sizes").alias("removed")).where(F.size("removed") > 0))
     return aligned.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
 

@@ -84,6 +84,16 @@ def test_copied_lines_go_from_the_later_document(spark):
     assert lines.remove_copied_lines(frame.limit(0)).count() == 0
 
 
+def test_copied_blocks_of_common_short_lines_go(spark):
+    draw = random.Random(8)
+    own = [sentence(draw, 14) for _ in range(6)]
+    first, second = "the first of two short and common lines", "the second of two short and common lines"
+    texts = [[own[0], first], [second, own[1]], [own[2], first, second], [first, second, own[3]], [own[4], first, own[5]]]
+    frame = spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = [row.text for row in lines.remove_copied_lines(frame).orderBy("doc_id").collect()]
+    assert got == ["\n".join(text) for text in [*texts[:3], own[3:4], texts[4]]]
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(3)
     data = [(i, [float(x) for x in draw.normal(size=12)]) for i in range(200)]
