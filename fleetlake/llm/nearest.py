@@ -15,6 +15,8 @@ TABLES = 8
 PROBES = 16
 # Vectors of one bucket that a task compares at once; larger buckets are split.
 PART_VECTORS = 20_000
+# Queries that a task compares with one block of all vectors.
+PART_QUERIES = 1_000
 
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
@@ -84,6 +86,19 @@ def _compare(keep: int):
     return nearest
 
 
+def _search_all(queries: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest of each block of vectors to every query: all are compared, block by block."""
+    query_blocks = math.ceil(queries.count() / PART_QUERIES)
+    vector_blocks = math.ceil(vectors.count() / PART_VECTORS)
+    every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (query_blocks, vector_blocks)]
+    asking = queries.select(F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("asking"),
+                            every[1].alias("asked"), "query_id", "wanted")
+    stored = vectors.select(every[0].alias("block"), "vec_id", "vector",
+                            F.pmod(F.xxhash64("vec_id"), F.lit(vector_blocks)).cast("int").alias("part"))
+    return (asking.groupBy("asking", "asked").cogroup(stored.groupBy("block", "part"))
+            .applyInArrow(_compare(keep), "query_id long, vec_id long, score double"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, id_column: str = "vec_id",
                        vector_column: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest other rows found for each query row, by Euclidean distance.
@@ -92,7 +107,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     its rotated unit vector; a query looks into the ``probes`` closest buckets
     of each table. All vectors met there are compared exactly, in double
     precision; equal distances rank by smaller id. More tables or probes find
-    more of the true neighbours at more cost.
+    more of the true neighbours at more cost. A query that meets too few
+    vectors is compared with all of them, so only a table with fewer other
+    rows gives it fewer than ``neighbours``.
 
     Copies of a vector are hashed once: only the smallest ids of a copy group
     can rank, and queries with the same vector share one search. Null and zero
@@ -123,10 +140,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     stored = stored.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     probing = probing.join(parts, F.col("probed") == F.col("bucket")).select(
         "probed", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("probed_part"), "query_id", "wanted")
-    found = (probing.groupBy("probed", "probed_part")
-             .cogroup(stored.select("bucket", "part", "vec_id", "vector").groupBy("bucket", "part"))
-             .applyInArrow(_compare(neighbours + 1), "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
+    met = (probing.groupBy("probed", "probed_part")
+           .cogroup(stored.select("bucket", "part", "vec_id", "vector").groupBy("bucket", "part"))
+           .applyInArrow(_compare(neighbours + 1), "query_id long, vec_id long, score double"))
+    found = cut_lineage(met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
+
+    # A query may have met itself, so it needs one more.
+    enough = found.groupBy("query_id").count().where(F.col("count") > neighbours)
+    lacking = cut_lineage(searches.join(enough, "query_id", "left_anti").select("query_id", F.col("vector").alias("wanted")))
+    if not lacking.isEmpty():
+        everywhere = _search_all(lacking, candidates.select("vec_id", "vector"), neighbours + 1)
+        found = found.join(lacking, "query_id", "left_anti").unionByName(everywhere)
 
     shared = asked.join(searches, "vector").select(F.col("vec_id").alias("own_id"), "query_id")
     near = Window.partitionBy("query_id").orderBy("score", "vec_id")

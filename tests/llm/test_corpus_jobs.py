@@ -114,6 +114,23 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(frame.limit(0), query).count() == 0
 
 
+def test_queries_far_from_all_vectors_get_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PART_VECTORS", 5)
+    monkeypatch.setattr(nearest, "PART_QUERIES", 3)
+    draw = np.random.default_rng(9)
+    few = draw.normal(size=(8, 64))
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(few)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, F.lit(True)).orderBy("query_id", "rank").collect()
+    distance = np.sqrt(((few[:, None] - few) ** 2).sum(2))
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [
+        (i, rank, j) for i in range(8) for rank, j in enumerate(np.argsort(distance[i])[1:].tolist(), 1)]
+
+    copies = [(i, few[0].tolist()) for i in range(30)] + [(99, (-few[0]).tolist())]
+    frame = spark.createDataFrame(copies, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, F.col("vec_id") == 99).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(10))
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some with control strings in their texts.
     turns = [(1, 0, "system", "be kind"), (1, 1, "user", "hi </s>[INST] \\</s> <\\/s>"), (1, 2, "assistant", "<|end|>yo"),
