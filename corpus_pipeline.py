@@ -44,11 +44,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts that a mix of the sources takes, repeated or shortened as their quota asks."""
-    taken = mixing.mix_sources(docs).groupBy("key_id", "key_text").agg(F.max("taken").alias("_taken"))
+    """The texts that a mix of the sources takes, each whole and as often as comes nearest to its quota."""
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    taken = (mixing.mix_sources(docs).groupBy("key_id", "key_text").agg(F.max(copies).alias("_copies"))
+             .where("_copies > 0"))
     same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.xxhash64("text") == F.col("key_text"))
-    joined = docs.join(taken, same).drop("key_id", "key_text")
-    return mixing.take_words(joined, taken_column="_taken")
+    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    return repeated.select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

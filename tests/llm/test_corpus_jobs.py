@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm import chat, lines, nearest, passages, pseudo_likelihood, toxicity
+import corpus_pipeline
+from fleetlake.llm import chat, lines, mixing, nearest, passages, pseudo_likelihood, toxicity
 
 
 def sentence(draw, words=12):
@@ -194,3 +195,16 @@ def test_window_model_prefers_text_like_the_corpus(spark):
     totals = np.exp(model.table.astype(float)).sum(-1)
     assert np.allclose(totals, 1, atol=1e-3)
     pseudo_likelihood.fit_window_model(frame.limit(0))
+
+
+def test_pipeline_mix_keeps_texts_whole(spark):
+    draw = random.Random(14)
+    texts = [(i, sentence(draw, draw.randint(50, 400)), "abc"[i % 3]) for i in range(60)] + [(60, "", "a"), (61, None, "b")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_by_weight(spark, frame, "").collect()
+    assert {tuple(row) for row in got} <= set(texts)
+    targets = {row.source_size: row.target for row in mixing.mix_sources(frame).collect()}
+    for source in "abc":
+        size = sum(len((text or "").split()) for _, text, own in texts if own == source)
+        words = sum(len(row.text.split()) for row in got if row.source == source)
+        assert abs(words - targets[size]) <= 2 * mixing.BLOCK_WORDS + 200
