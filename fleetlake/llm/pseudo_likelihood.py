@@ -1,16 +1,18 @@
-"""Scoring documents by masked pseudo-likelihood under a small bidirectional window network.
-
-Every word is predicted from the words on both of its sides, as if it were
-masked. The network sees words through classes: each of the most frequent
-words is a class of its own, the others share classes by frequency. Because a
-window then has a bounded number of forms, counting the windows of the whole
-corpus gives the network exactly the same training signal as reading it text
-by text, and a trained network is a table that scores any amount of text.
+"""Scoring documents by masked pseudo-likelihood under a bidirectional network over words.
+
+Every word is predicted from several words on both of its sides, as if it were
+masked. Words that the corpus holds often enough to learn from are counted
+exactly and chosen one by one, first their class and then the word; this
+vocabulary grows with the corpus. Any other word is spelled letter by letter.
+All choices depend on the words around, and the probabilities of all possible
+words add up to one, so that unknown and garbled words also get a probability
+of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -19,129 +21,298 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import text_bytes
+from fleetlake.llm.common import store, text_bytes
 
-# Words are counted in this many hash slots.
-SLOTS = 1 << 19
-CLASSES, OWN_CLASSES = 96, 64
-# Class 0 stands for the border of a text.
-BORDER = 0
+# Neighbours on each side, and numbers in the vector of a word, class or letter.
+SIDE, WIDTH = 3, 16
+# A word is chosen as a whole from this many occurrences on.
+OWN_PLACE = 20
+# Neighbours see a rare word through one of this many vectors, chosen by its beginning.
+BEGINNINGS = 4096
+# After each letter comes one of the commonest or, by a second choice, one of the others; a blank ends a word.
+COMMON, BLANK = 63, 32
+FOLLOWING = COMMON + 1 + 256 - COMMON
+# Texts of about so many bytes are read together; words of one portion, and choices made at once.
+TEXT_BYTES, STEP_WORDS, STEP_CHOICES = 1 << 17, 1 << 15, 1 << 11
+# A task with fewer words reads them again until it has seen so many.
+LEAST_WORDS = 1 << 16
+# Distinct words a task counts before it hands them on.
+COUNTED_WORDS = 1 << 19
+TINY = np.finfo(np.float32).tiny
+# How a neighbour's vector is turned by its place, so that the network can tell places apart.
+TURNS = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (2 * SIDE, WIDTH))
+PLACES = [place for place in range(-SIDE, SIDE + 1) if place]
 
 
-def _slots(text: bytes) -> np.ndarray:
-    words = text.lower().split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words)) & np.uint32(SLOTS - 1)
+def _grouped(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= TEXT_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
-def _windows(classes: np.ndarray) -> np.ndarray:
-    """The (left, right, middle) class window of every word as one number."""
-    padded = np.concatenate([[BORDER], classes, [BORDER]]).astype(np.int64)
-    return (padded[:-2] * CLASSES + padded[2:]) * CLASSES + padded[1:-1]
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n) for every distinct word of a one-column table of UTF-8 bytes."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
 
-def _summed(texts: DataFrame, size: int, numbered) -> np.ndarray:
-    """Corpus-wide counts of what ``numbered`` finds in each text, as an array of ``size``.
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
+                                              ["word", "n"])
 
-    Every task counts its own texts; Spark adds the counts up, and only their
-    bounded table comes to the driver.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                found = numbered(text.as_py())
-                if len(found) > size // 8:
-                    total += np.bincount(found, minlength=size)
-                else:
-                    np.add.at(total, found, 1)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots], pa.int64())], ["at", "n"])
-
-    rows = texts.mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[rows["at"].to_numpy()] = rows["n"].to_numpy()
-    return out
-
-
-def train_network(windows: np.ndarray, hidden: int = 32, steps: int = 200, rate: float = 0.02,
-                  seed: int = 1) -> np.ndarray:
-    """Log-probabilities [left, right, middle] of a network fitted to counted windows.
-
-    An embedding for each side is added and passed through tanh to a softmax
-    over the middle classes; Adam minimises the mean loss over all windows.
+                found.update(text.as_py().lower().split())
+                if len(found) > COUNTED_WORDS:
+                    yield rows()
+                    found.clear()
+        yield rows()
+
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Frequent words in order of frequency, dealt into classes that are larger the rarer their words are.
+
+    ``places`` numbers the words; the place ``rare`` stands for all others. Class
+    k holds the places from ``starts[k]`` to ``starts[k + 1]``. ``class_odds`` and
+    ``word_odds`` are log shares by the counts alone, of a class and within it.
+    ``letters`` ranks the 256 bytes by how many of the words' letters they make up.
     """
-    kinds = windows.shape[0]
-    draw = np.random.default_rng(seed)
-    seen = windows.reshape(-1, kinds).astype(np.float64)
-    share = (seen / max(seen.sum(), 1)).astype(np.float32)
-    weight = share.sum(1, keepdims=True)
-    left, right = np.divmod(np.arange(kinds * kinds), kinds)
-    prior = np.log((seen.sum(0) + 1) / (seen.sum() + kinds))
-    parts = [draw.normal(0, 0.1, (kinds, hidden)), draw.normal(0, 0.1, (kinds, hidden)),
-             draw.normal(0, 0.1, (hidden, kinds)), prior]
-    parts = [part.astype(np.float32) for part in parts]
-    means, spreads = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, steps + 2):
-        state = np.tanh(parts[0][left] + parts[1][right])
-        scores = state @ parts[2] + parts[3]
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-        if step > steps:
-            return scores.reshape(windows.shape)
-        error = np.exp(scores) * weight - share
-        back = (error @ parts[2].T) * (1 - state * state)
-        square = back.reshape(kinds, kinds, hidden)
-        slopes = [square.sum(1), square.sum(0), state.T @ error, error.sum(0)]
-        for part, slope, mean, spread in zip(parts, slopes, means, spreads):
-            mean += 0.1 * (slope - mean)
-            spread += 0.001 * (slope * slope - spread)
-            part -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-9)
+
+    places: dict[bytes, int]
+    rare: int
+    classes: np.ndarray
+    starts: np.ndarray
+    class_odds: np.ndarray
+    word_odds: np.ndarray
+    letters: np.ndarray
+
+
+def build_vocabulary(words: list[bytes], counts: list[int], rare: int) -> Vocabulary:
+    """Vocabulary of the words, given most frequent first, and of ``rare`` further occurrences."""
+    counts = np.array([*counts, max(rare, 1)], np.float64)
+    order = np.argsort(-counts, kind="stable")
+    counts = counts[order]
+    # Cutting by square roots of counts makes the average choice within a class smallest for a number of classes.
+    size = np.sqrt(counts)
+    share = (np.cumsum(size) - size) / size.sum()
+    classes = np.unique((share * np.ceil(np.sqrt(len(counts) / 3))).astype(np.int64), return_inverse=True)[1]
+    mass = np.bincount(classes, counts)
+    places = np.argsort(order)
+    letters = np.bincount(np.frombuffer(b" ".join(words) + b" ", np.uint8), minlength=256)
+    return Vocabulary(dict(zip(words, places.tolist())), int(places[-1]), classes,
+                      np.concatenate([[0], np.cumsum(np.bincount(classes))]),
+                      np.log(mass / mass.sum()), np.log(counts / mass[classes]),
+                      np.argsort(np.argsort(-letters, kind="stable")))
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with the positions where it stands, at most STEP_CHOICES at a time."""
+    order = np.argsort(groups, kind="stable")
+    found = groups[order]
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(found)]):
+        for at in range(start, end, STEP_CHOICES):
+            yield int(found[start]), order[at:min(at + STEP_CHOICES, end)]
+
+
+def _chances(state: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised chance of every row of ``vectors`` for every state, and their sums."""
+    score = state @ vectors.T
+    # No state exceeds 1, so that only long vectors could overflow.
+    if np.abs(vectors).sum(1).max() > 60:
+        score -= score.max(1, keepdims=True)
+    np.exp(score, out=score)
+    return score, score @ np.ones(len(vectors), np.float32)
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    """``classes`` and ``within`` (log share of its class) per slot, ``table`` the network's log-probabilities."""
+    """``table`` holds the vectors of words as neighbours, beginnings, text border, classes, words and letters, in this order."""
 
-    classes: np.ndarray
-    within: np.ndarray
+    vocabulary: Vocabulary
     table: np.ndarray
 
+    def portions(self, texts: list[bytes]) -> Iterator[tuple]:
+        """Words of the texts in portions: rows around them, their places among these, and their choices.
+
+        A choice is (words, first row, last row + 1, chosen row - first row) for words that choose among the same rows.
+        """
+        known, words, ends = self.vocabulary, [], []
+        for text in texts:
+            words += text.lower().split()
+            ends.append(len(words))
+        found = np.fromiter((known.places.get(word, known.rare) for word in words), np.int64, len(words))
+        seen, size = found.copy(), len(known.classes)
+        unknown = np.flatnonzero(found == known.rare)
+        seen[unknown] = [size + crc32(words[k][:4]) % BEGINNINGS for k in unknown]
+        places = np.arange(len(words)) + SIDE * (1 + np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)))
+        around = np.full(len(words) + SIDE * (len(ends) + 1), size + BEGINNINGS)
+        around[places] = seen
+        for start in range(0, len(words), STEP_WORDS):
+            word, place = found[start:start + STEP_WORDS], places[start:start + STEP_WORDS]
+            low = place[0] - SIDE
+            yield around[low:place[-1] + SIDE + 1], place - low, self._choices(
+                word, [words[start + k] for k in np.flatnonzero(word == known.rare)])
+
+    def _choices(self, word: np.ndarray, spelled: list[bytes]) -> Iterator[tuple]:
+        known = self.vocabulary
+        classes = known.classes[word]
+        first = len(known.classes) + BEGINNINGS + 1
+        for _, at in _by_group(np.zeros_like(word)):
+            yield at, first, first + len(known.class_odds), classes[at]
+        first += len(known.class_odds)
+        for group, at in _by_group(classes):
+            start, end = known.starts[group:group + 2]
+            if end - start > 1:
+                yield at, first + start, first + end, word[at] - start
+        if spelled:
+            first += len(known.classes)
+            letters = np.frombuffer(b" " + b" ".join(spelled) + b" ", np.uint8).astype(np.int64)
+            last = letters[1:] == BLANK
+            before, rank = letters[:-1], known.letters[letters[1:]]
+            owner = np.flatnonzero(word == known.rare)[np.cumsum(last) - last]
+            for letter, at in _by_group(before):
+                start = first + letter * FOLLOWING
+                yield owner[at], start, start + COMMON + 1, np.minimum(rank[at], COMMON)
+            others = np.flatnonzero(rank >= COMMON)
+            for letter, at in _by_group(before[others]):
+                start, at = first + letter * FOLLOWING, others[at]
+                yield owner[at], start + COMMON + 1, start + FOLLOWING, rank[at] - COMMON
+
+    def hidden(self, around: np.ndarray, place: np.ndarray) -> np.ndarray:
+        near = self.table[around]
+        state = np.tanh(sum(near[place + k] * turn for k, turn in zip(PLACES, TURNS)))
+        state[:, -1] = 1  # carries the part of each choice that does not depend on the neighbours
+        return state
+
+    def word_scores(self, texts: list[bytes]) -> np.ndarray:
+        """Log-probability of every word of the texts, given its neighbours in the same text."""
+        out = [np.zeros(0)]
+        for around, place, choices in self.portions(texts):
+            state, owners, logs = self.hidden(around, place), [], []
+            for at, first, end, chosen in choices:
+                here, vectors = state[at], self.table[first:end]
+                chance, whole = _chances(here, vectors)
+                right = chance[np.arange(len(at)), chosen]
+                owners.append(at)
+                logs.append(np.log(np.maximum(right, TINY)) - np.log(whole))
+            out.append(np.bincount(np.concatenate(owners), np.concatenate(logs), len(place)))
+        return np.concatenate(out)
+
     def score(self, text: bytes) -> tuple[int, float]:
         """Number of words and their summed conditional log-probability."""
-        slots = _slots(text)
-        found = self.table.ravel()[_windows(self.classes[slots])]
-        return len(slots), float(found.sum(dtype=np.float64) + self.within[slots].sum(dtype=np.float64))
+        found = self.word_scores([text])
+        return len(found), float(found.sum())
+
+
+def _learn(model: WindowModel, texts: list[bytes], squares: np.ndarray, uses: np.ndarray, rate: float) -> int:
+    """Improve the table in place by AdaGrad steps over the texts; returns the number of words."""
+    table, words = model.table, 0
+
+    def step(rows: slice | np.ndarray, slope: np.ndarray, used: int | np.ndarray) -> None:
+        squares[rows] += slope * slope
+        table[rows] -= rate * slope / np.sqrt(squares[rows])
+        uses[rows] += used
+
+    for around, place, choices in model.portions(texts):
+        state = model.hidden(around, place)
+        back = np.zeros_like(state)
+        for at, first, end, chosen in choices:
+            here, vectors = state[at], table[first:end]
+            error, whole = _chances(here, vectors)
+            error[np.arange(len(at)), chosen] -= whole
+            # The errors are still to be divided by their sums, which is cheaper after and before the products.
+            slope = error @ vectors / whole[:, None]
+            # Words stand in order here; one that is spelled can make the same choice several times.
+            new = np.flatnonzero(np.diff(at, prepend=-1))
+            back[at[new]] += slope if len(new) == len(at) else np.add.reduceat(slope, new)
+            step(slice(first, end), ((here / whole[:, None]).T @ error).T, len(at))
+        back *= 1 - state * state
+        near = np.zeros((len(around), WIDTH), np.float32)
+        for k, turn in zip(PLACES, TURNS):
+            near[place + k] += back * turn
+        rows, at, found = np.unique(around, return_inverse=True, return_counts=True)
+        step(rows, np.stack([np.bincount(at, column) for column in near.T], 1).astype(np.float32), found)
+        words += len(place)
+    return words
+
+
+def untrained(vocabulary: Vocabulary) -> WindowModel:
+    """A model that knows the counts, but nothing about neighbours yet."""
+    seen = len(vocabulary.classes) + BEGINNINGS + 1
+    odds = np.concatenate([vocabulary.class_odds, vocabulary.word_odds])
+    table = np.zeros((seen + len(odds) + 256 * FOLLOWING, WIDTH), np.float32)
+    table[:seen] = np.random.default_rng(1).normal(0, 0.2, (seen, WIDTH))
+    table[seen:seen + len(odds), -1] = odds
+    return WindowModel(vocabulary, table)
+
+
+def train_network(texts: DataFrame, model: WindowModel, rate: float = 0.1) -> WindowModel:
+    """Train on every word of a one-column table of UTF-8 bytes.
+
+    Each task starts from ``model`` and learns from its own texts; each vector
+    becomes the mean of the tasks that used it, weighted by their uses.
+    """
+    columns = [f"v{k}" for k in range(WIDTH)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = WindowModel(model.vocabulary, model.table.copy())
+        squares, uses = np.ones_like(own.table), np.zeros(len(own.table), np.int64)
+        words, again = 0, []
+        for batch in batches:
+            for group in _grouped(text.as_py() for text in batch.column(0)):
+                if words < LEAST_WORDS:
+                    again.append(group)
+                words += _learn(own, group, squares, uses, rate)
+        while 0 < words < LEAST_WORDS:
+            words += sum(_learn(own, group, squares, uses, rate) for group in again)
+        rows = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(uses[rows], pa.int64()),
+                                          *map(pa.array, own.table[rows].T.copy())], ["at", "uses", *columns])
+
+    learned = texts.mapInArrow(learn, "at int, uses long, " + ", ".join(f"{name} float" for name in columns))
+    means = [(F.sum(F.col(name) * F.col("uses")) / F.sum("uses")).cast("float").alias(name) for name in columns]
+    rows = learned.groupBy("at").agg(*means).toArrow()
+    table = model.table.copy()
+    table[rows["at"].to_numpy()] = np.stack([rows[name].to_numpy() for name in columns], 1)
+    return WindowModel(model.vocabulary, table)
 
 
 def fit_window_model(documents: DataFrame, text_column: str = "text") -> WindowModel:
-    """Count the words and windows of all documents and train the network on them.
+    """Count the words of all documents, list the frequent ones and train the network on every word.
 
-    Nothing is sampled: both tables cover every whole text. Null and empty
-    texts add nothing; an empty corpus gives even probabilities.
+    Nothing is sampled. Null and empty texts add nothing; an empty corpus gives
+    even probabilities.
     """
     texts = documents.select(text_bytes(text_column).alias("text"))
-    counts = _summed(texts, SLOTS, _slots)
-    order = np.argsort(-counts, kind="stable")
-    classes = np.zeros(SLOTS, np.uint8)
-    classes[order[:OWN_CLASSES]] = np.arange(1, OWN_CLASSES + 1)
-    # The rest fills the other classes in order of frequency, each with about the same number of words in the corpus.
-    rest = counts[order[OWN_CLASSES:]] + 1
-    others = CLASSES - OWN_CLASSES - 1
-    classes[order[OWN_CLASSES:]] = OWN_CLASSES + 1 + np.minimum(np.cumsum(rest) * others // (rest.sum() + 1), others - 1)
-    mass = np.bincount(classes, counts + 1, minlength=CLASSES)
-    within = np.log((counts + 1) / mass[classes]).astype(np.float32)
-
-    windows = _summed(texts, CLASSES ** 3, lambda text: _windows(classes[_slots(text)]))
-    return WindowModel(classes, within, train_network(windows.reshape(CLASSES, CLASSES, CLASSES)))
+    counts = store(count_words(texts), "word_counts")
+    rare = counts.where(F.col("n") < OWN_PLACE).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    own = counts.where(F.col("n") >= OWN_PLACE).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return train_network(texts, untrained(build_vocabulary(own["word"].to_pylist(), own["n"].to_pylist(), rare)))
 
 
 def pseudo_likelihood(text: Column | str, model: WindowModel) -> Column:
     """struct(n_words, log_likelihood) of a whole text; 0 and 0 for null and empty texts."""
-    kind = pa.struct([("n_words", pa.int64()), ("log_likelihood", pa.float64())])
 
     @F.arrow_udf("struct<n_words: long, log_likelihood: double>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("n_words", "log_likelihood"), model.score(text.as_py()))) for text in texts], kind)
+        sizes, sums = [], []
+        for group in _grouped(text.as_py() for text in texts):
+            size = np.array([len(text.split()) for text in group])
+            total = np.concatenate([[0], np.cumsum(model.word_scores(group))])
+            ends = np.cumsum(size)
+            sizes.append(size)
+            sums.append(total[ends] - total[ends - size])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])),
+                                           pa.array(np.concatenate([np.zeros(0), *sums]))], ["n_words", "log_likelihood"])
 
     return score(text_bytes(text))

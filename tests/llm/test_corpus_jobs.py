@@ -192,11 +192,32 @@ def test_window_model_prefers_text_like_the_corpus(spark):
     assert model.score(texts[0].encode())[1] > model.score(" ".join(shuffled).encode())[1] + 20
     got = frame.select(pseudo_likelihood.pseudo_likelihood("text", model).alias("s")).select("s.*").collect()
     assert got[0].n_words == 40 and got[0].log_likelihood < 0 and tuple(got[-1]) == (0, 0.0)
-    totals = np.exp(model.table.astype(float)).sum(-1)
-    assert np.allclose(totals, 1, atol=1e-3)
+    for left, right in zip(order, order[2:] + order[:2]):
+        chances = [np.exp(model.word_scores([f"{left} {word} {right}".encode()])[1]) for word in order]
+        assert np.allclose(sum(chances), 1, atol=1e-3)
     pseudo_likelihood.fit_window_model(frame.limit(0))
 
 
+def test_window_model_tells_words_of_like_frequency_apart(spark):
+    draw = random.Random(15)
+    pairs = [sentence(draw, 2).split() for _ in range(200)]
+    said = [" ".join(pair) for i, pair in enumerate(pairs) for _ in range(30 + i)]
+    draw.shuffle(said)
+    texts = [(i, " ".join(said[i:i + 50])) for i in range(0, len(said), 50)]
+    model = pseudo_likelihood.fit_window_model(spark.createDataFrame(texts, "doc_id int, text string"))
+
+    def chance(*words):
+        return model.score(" ".join(words).encode())[1]
+
+    # Each word is exchanged with the next in frequency.
+    gains = [chance(*one) + chance(*two) - chance(one[0], two[1]) - chance(two[0], one[1])
+             for one, two in zip(pairs[:160:2], pairs[1:160:2])]
+    assert sum(gain > 0.5 for gain in gains) > 0.8 * len(gains)
+    # Words that the corpus lacks are less likely than its words, and not all alike.
+    known, garbled, other = (chance(*pairs[0], word, *pairs[1]) for word in (pairs[2][0], "xqzzkw", "wkzzqx"))
+    assert known > max(garbled, other) and garbled != other
+
+
 def test_pipeline_mix_keeps_texts_whole(spark):
     draw = random.Random(14)
     texts = [(i, sentence(draw, draw.randint(50, 400)), "abc"[i % 3]) for i in range(60)] + [(60, "", "a"), (61, None, "b")]
