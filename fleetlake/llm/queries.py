@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import (byte_bpe, chat, lines, mixing, nearest, passages, pseudo_likelihood, quality_rules, simhash,
-                           toxicity)
+from fleetlake.llm import (byte_bpe, chat, lines, manifest, mixing, nearest, passages, pseudo_likelihood, quality_rules,
+                           ranked_search, sharding, simhash, toxicity)
 from fleetlake.llm.common import read_table, text_bytes
 
 
@@ -150,3 +150,33 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = documents.select("doc_id", score.alias("score"))
     return scored.select("doc_id", "score.n_words", "score.log_likelihood",
                          (F.col("score.log_likelihood") / F.nullif(F.col("score.n_words"), F.lit(0))).alias("per_word"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by shared terms."""
+    return ranked_search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def manifest_checks(documents: DataFrame, received: Column) -> DataFrame:
+    """The manifest of all documents, and whether the text received for each leads to the same root.
+
+    ``received`` is the text as it arrived; the other fields are taken from the documents.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    rows = documents.select("doc_id", "source", manifest.digest_of(*fields, "text").alias("digest"),
+                            manifest.digest_of(*fields, received).alias("received"))
+    proved = manifest.build_manifest(rows, F.col("digest"), F.col("source"), F.col("doc_id"))
+    siblings = F.array_join(F.transform("proof", lambda around: F.concat(around["left"], around["right"])), "")
+    return (proved.withColumn("folded_root", manifest.fold_proof("received", "proof"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's shard and slot: 16 shuffled shards of near equal bytes, counting one for the end of each text."""
+    rows = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text_bytes("text")) + 1).cast("long").alias("size"), F.crc32(text_bytes("text")).alias("text_crc32"))
+    shuffled = F.xxhash64(F.lit(7), "doc_id", "text_crc32")
+    placed = sharding.place_in_shards(rows, F.col("size"), shuffled)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
