@@ -27,8 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MATCHES = regex.compile(SPLIT_PATTERN)
 # A blank that a match may hold together with the white space after it.
 WIDE_BLANK = regex.compile(r" (?:\s|$)")
-# Distinct pieces of text whose ids a Python worker remembers.
-CACHED_PIECES = 600_000
+# Bytes that the pieces known to a Python worker may take, and what each takes beside its text and ids.
+CACHE_BYTES = 64 << 20
+PIECE_BYTES = 200
 
 
 def byte_characters() -> list[str]:
@@ -81,20 +82,24 @@ class _KnownPieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         self.model = tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
+        self.held = 0
 
     def _encode(self, written: str) -> bytes:
         return array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
         if piece.isascii() and piece.removeprefix(" ").isalpha():
             ids = self._encode(piece.replace(" ", self.characters[32]))
         else:
             matches = MATCHES.findall(piece)
             ids = (b"".join([self[match] for match in matches]) if len(matches) > 1
                    else self._encode(piece.encode().decode("latin-1").translate(self.characters)))
-        self[piece] = ids
+        self.held += PIECE_BYTES + len(piece) + len(ids)
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        else:
+            self[piece] = ids
         return ids
 
 

@@ -29,6 +29,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Let Python workers get texts in batches of about this size, unless the session sets its own bound.
+
+    Without one a batch has 10,000 rows, however long their texts are.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def text_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text column; a null text counts as an empty one."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -127,7 +127,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
         drawn < min(1.0, positives / max(known, 1.0))).select("marked_id", F.lit(True).alias("toxic"))
     sample = (documents.select(F.col(id_column).alias("drawn_id"), text_bytes(text_column).alias("text"))
               .join(F.broadcast(examples), F.col("drawn_id") == F.col("marked_id"), "left")
-              .withColumn("unlabelled", drawn < min(1.0, unlabelled / max(documents.count(), 1)))
+              .withColumn("unlabelled", F.col("drawn_id").isNotNull()
+                          & (drawn < min(1.0, unlabelled / max(documents.count(), 1))))
               .where("(toxic or unlabelled) and length(text) > 0")
               .select("text", F.coalesce("toxic", F.lit(False)).alias("toxic"), "unlabelled"))
 
