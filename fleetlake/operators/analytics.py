@@ -83,8 +83,9 @@ def cause_pareto(ok: DataFrame) -> DataFrame:
 
 
 def with_cells(ok: DataFrame) -> DataFrame:
-    return (ok.withColumn("franja_horaria", day_part(F.hour("hora_estimada_llegada")))
-              .withColumn("dia_semana", weekday0("fecha")))
+    if "franja_horaria" not in ok.columns:
+        ok = ok.withColumn("franja_horaria", day_part(F.hour("hora_estimada_llegada")))
+    return ok.withColumn("dia_semana", weekday0("fecha"))
 
 
 def saturation_cells(ok: DataFrame) -> DataFrame:

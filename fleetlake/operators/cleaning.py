@@ -79,16 +79,22 @@ def iqr_bounds(df: DataFrame, value: str = "retraso_min") -> DataFrame:
     0.1-minute resolution the state is bounded by the value range, not by
     the row count.
     """
-    q = df.agg(F.percentile(F.col(value), [0.25, 0.75]).alias("_q"))
-    return (q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    return _iqr_limits(df.agg(F.percentile(F.col(value), [0.25, 0.75]).alias("_q")))
+
+
+def _iqr_limits(quartiles: DataFrame) -> DataFrame:
+    return (quartiles.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
              .withColumn("lower_bound", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
              .withColumn("upper_bound", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
 
 
 def _labelled(ranked: DataFrame) -> DataFrame:
     """Normalised, de-duplicated rows with delay, label and imputed cause (no IQR yet)."""
-    kept = ranked.where(F.col("_dup_pos") == 1).drop("_dup_pos")
-    df = with_delay(normalise_text(kept))
+    return _label(ranked.where(F.col("_dup_pos") == 1).drop("_dup_pos"))
+
+
+def _label(rows: DataFrame) -> DataFrame:
+    df = with_delay(normalise_text(rows))
     df = df.withColumn("calidad_dato", quality_label())
     imputed = F.col("causa_retraso").isNull() & (F.col("es_retraso") == 0)
     return (df.withColumn("_cause_imputed", imputed)
@@ -96,22 +102,21 @@ def _labelled(ranked: DataFrame) -> DataFrame:
                           F.when(imputed, F.lit(config.NO_CAUSE)).otherwise(F.col("causa_retraso"))))
 
 
-def clean_deliveries(raw: DataFrame, keep_audit_columns: bool = False, materialize: bool = False) -> DataFrame:
+def labelled_deliveries(raw: DataFrame) -> DataFrame:
+    """Cleaned deliveries without the outlier flag, for reports that do not need its limits."""
+    return _labelled(business_key_rank(raw)).drop("_cause_imputed")
+
+
+def clean_deliveries(raw: DataFrame, keep_audit_columns: bool = False) -> DataFrame:
     """Full cleaning of raw deliveries; one row per kept delivery, all columns plus
     ``retraso_min, es_retraso, calidad_dato, es_outlier_iqr``.
 
     The IQR limits come from a one-row aggregate joined back with a
-    broadcast cross join (its size is one row by construction). Quartiles
-    and flags both read the de-duplicated rows; with ``materialize`` those
-    rows are checkpointed (reliably, into the session's checkpoint folder)
-    so the de-duplication shuffle runs once instead of twice.
+    broadcast cross join (its size is one row by construction). It reads the
+    few columns that keys and delays need, so full rows are shuffled once.
     """
     df = _labelled(business_key_rank(raw))
-    if materialize:
-        from fleetlake.sources.sinks import shared_dir
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    bounds = iqr_bounds(df.where(F.col("calidad_dato") == OK))
+    bounds = iqr_bounds(ok_deliveries(raw))
     out = df.crossJoin(F.broadcast(bounds.select("lower_bound", "upper_bound")))
     outlier = ((F.col("retraso_min") < F.col("lower_bound")) | (F.col("retraso_min") > F.col("upper_bound")))
     out = out.withColumn("es_outlier_iqr",
@@ -132,24 +137,26 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One-row audit of a cleaning run.
 
     rows_in, duplicates_removed, rows_out, causes_imputed, label counts,
-    n_outliers and the IQR limits. All counts come from one aggregation over
-    the ranked rows plus the one-row quartile aggregate.
+    n_outliers and the IQR limits. Rows are de-duplicated once and counted by
+    label and delay; limits and counts both come from that small table.
     """
-    ranked = business_key_rank(raw)
-    counts = ranked.agg(F.count(F.lit(1)).alias("rows_in"),
-                        F.count_if(F.col("_dup_pos") > 1).alias("duplicates_removed"))
-    labelled = _labelled(ranked)
-    bounds = iqr_bounds(labelled.where(F.col("calidad_dato") == OK))
-    by_label = (labelled.crossJoin(F.broadcast(bounds))
-                .agg(F.count(F.lit(1)).alias("rows_out"),
-                     F.count_if(F.col("_cause_imputed")).alias("causes_imputed"),
-                     F.count_if(F.col("calidad_dato") == OK).alias("n_ok"),
-                     F.count_if(F.col("calidad_dato") == NO_ARRIVAL).alias("n_sin_hora_real"),
-                     F.count_if(F.col("calidad_dato") == LEGIT_NULL).alias("n_nulo_legitimo"),
-                     F.count_if((F.col("calidad_dato") == OK)
-                                & ((F.col("retraso_min") < F.col("lower_bound"))
-                                   | (F.col("retraso_min") > F.col("upper_bound")))).alias("n_outliers")))
-    return (counts.crossJoin(by_label).crossJoin(bounds)
+    cells = _label(business_key_rank(raw)).groupBy(
+        (F.col("_dup_pos") == 1).alias("kept"), "calidad_dato", "_cause_imputed", "retraso_min").count()
+    ok = F.col("kept") & (F.col("calidad_dato") == OK)
+    quartiles = F.percentile(F.when(ok, F.col("retraso_min")), [0.25, 0.75], F.col("count"))
+    bounds = _iqr_limits(cells.agg(quartiles.alias("_q")))
+
+    def rows(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0)).alias(name)
+
+    kept, label = F.col("kept"), F.col("calidad_dato")
+    outlier = (F.col("retraso_min") < F.col("lower_bound")) | (F.col("retraso_min") > F.col("upper_bound"))
+    counts = cells.crossJoin(F.broadcast(bounds)).agg(
+        rows(F.lit(True), "rows_in"), rows(~kept, "duplicates_removed"), rows(kept, "rows_out"),
+        rows(kept & F.col("_cause_imputed"), "causes_imputed"), rows(ok, "n_ok"),
+        rows(kept & (label == NO_ARRIVAL), "n_sin_hora_real"), rows(kept & (label == LEGIT_NULL), "n_nulo_legitimo"),
+        rows(ok & outlier, "n_outliers"))
+    return (counts.crossJoin(bounds)
             .select("rows_in", "duplicates_removed", "rows_out", "causes_imputed", "n_ok",
                     "n_sin_hora_real", "n_nulo_legitimo", "n_outliers", "q1", "q3",
                     "lower_bound", "upper_bound"))

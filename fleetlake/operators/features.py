@@ -153,53 +153,36 @@ def incidents_per_trip(incidents: DataFrame) -> DataFrame:
 
 
 def asof_backward(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts: str,
-                  value: str, horizon: DataFrame | None = None) -> DataFrame:
+                  value: str, dated: DataFrame | None = None) -> DataFrame:
     """Backward as-of join: for each left row, the latest ``right_ts`` <= ``left_ts`` of the same key.
 
-    Implemented as a day-bucketed range join: the right side is turned into
-    validity intervals [ts, next_ts) per key (a window over the small right
-    side), each interval is expanded to the UTC days it covers, and left
-    rows equi-join on (key, day) plus the interval test. A left row matches
-    at most one interval, the join never builds all pairs of a key, and a
-    key with very many left rows is spread over its days (AQE can split
-    further). Adds column ``value`` (the matched right timestamp) to
-    ``left``; null when no right row qualifies.
-
-    ``horizon`` is a one-row frame with column ``_horizon`` (a date at or
-    after every left date) that bounds the last open interval; by default
-    it is the latest left date. Callers holding a cheaper source for it
-    (one column of the raw scan) pass it to avoid recomputing ``left``.
+    Both sides are first reduced to one row per key and UTC day. Over these
+    days the last earlier value is carried forward, so a gap of years adds
+    nothing; what happened on the row's own day is compared by the instant.
+    Left rows meet one day each: their number stays, and a key with very many
+    of them is spread over its days. Adds column ``value`` to ``left``; null
+    when no right row qualifies.
+
+    ``dated`` may name a cheaper frame than ``left`` with (at least) its keys
+    and times, such as the raw scan that ``left`` was derived from.
     """
-    if horizon is None:
-        horizon = left.agg(F.max(F.to_date(F.col(left_ts))).alias("_horizon"))
-    starts = right.select(F.col(by).alias("_k"), F.col(right_ts).alias("_start")).where(
-        F.col("_k").isNotNull() & F.col("_start").isNotNull()).distinct()
-    w = Window.partitionBy("_k").orderBy("_start")
-    intervals = starts.withColumn("_end", F.lead("_start").over(w))
-    days = (intervals.crossJoin(F.broadcast(horizon))
-                     .withColumn("_rday", F.explode(F.sequence(
-                         F.to_date("_start"),
-                         F.greatest(F.to_date("_start"),
-                                    F.coalesce(F.to_date("_end"), F.col("_horizon")))))))
-    days = days.select("_k", "_rday", "_start", "_end")
-    keyed = left.withColumn("_lday", F.to_date(F.col(left_ts)))
-    cond = ((keyed[by] == days["_k"]) & (keyed["_lday"] == days["_rday"])
-            & (keyed[left_ts] >= days["_start"])
-            & (days["_end"].isNull() | (keyed[left_ts] < days["_end"])))
-    joined = keyed.join(days, cond, "left")
-    return joined.drop("_k", "_end", "_rday", "_lday").withColumnRenamed("_start", value)
-
-
-def date_horizon(df: DataFrame, ts: str = "fecha") -> DataFrame:
-    """One-row frame with the latest UTC date of ``ts`` (a column-pruned aggregate)."""
-    return df.agg(F.max(F.to_date(F.col(ts))).alias("_horizon"))
-
-
-def days_since_maintenance(deliveries: DataFrame, orders: DataFrame, horizon: DataFrame | None = None) -> DataFrame:
+    asked = (left if dated is None else dated).select(
+        F.col(by).alias("_key"), F.to_date(left_ts).alias("_day"), F.lit(None).cast("timestamp").alias("_at"))
+    known = right.select(F.col(by).alias("_key"), F.to_date(right_ts).alias("_day"), F.col(right_ts).alias("_at"))
+    days = (asked.union(known).where(F.col("_key").isNotNull() & F.col("_day").isNotNull()).groupBy("_key", "_day")
+            .agg(F.sort_array(F.collect_set("_at")).alias("_today"), F.max("_at").alias("_latest")))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_key", "_day", "_today", F.max("_latest").over(earlier).alias("_earlier"))
+    joined = left.join(days, (F.col(by) == F.col("_key")) & (F.to_date(left_ts) == F.col("_day")), "left")
+    same_day = F.try_element_at(F.filter("_today", lambda at: at <= F.col(left_ts)), F.lit(-1))
+    return joined.withColumn(value, F.coalesce(same_day, F.col("_earlier"))).drop("_key", "_day", "_today", "_earlier")
+
+
+def days_since_maintenance(deliveries: DataFrame, orders: DataFrame, dated: DataFrame | None = None) -> DataFrame:
     """Per delivery, the last completed maintenance on or before ``fecha`` and whole days since."""
     done = orders.where((F.col("estatus") == "REALIZADO") & F.col("fecha_realizada").isNotNull())
     out = asof_backward(deliveries, done, by="vehiculo_id", left_ts="fecha", right_ts="fecha_realizada",
-                        value="ultimo_mantenimiento", horizon=horizon)
+                        value="ultimo_mantenimiento", dated=dated)
     return out.withColumn("dias_desde_mantenimiento",
                           floor_days_between("ultimo_mantenimiento", "fecha"))
 

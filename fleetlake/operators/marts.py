@@ -9,7 +9,7 @@ the shuffle, never a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import config
@@ -140,24 +140,27 @@ DIM_ROUTE_COLUMNS = ["_id", "codigo_ruta", "zona", "numero_paradas", "distancia_
 
 
 def build_fact(clean: DataFrame, routes, vehicles, drivers, consignees, trips, incidents, fuel, orders) -> DataFrame:
-    """The delivery fact: one row per cleaned delivery with features, targets and DW metrics."""
+    """The delivery fact: one row per cleaned delivery with features, targets and measures.
+
+    Catalogues and trips are unique on ``_id``. Incident minutes are computed
+    for the deliveries that list incidents, a small part; all others have 0.
+    """
     from fleetlake.plans.features import vehicle_fuel_ratios
 
     df = features.time_features(clean)
     df = features.context_features(df, routes, vehicles, drivers, consignees, trips, incidents)
-    mins = features.incident_minutes_per_delivery(clean.select("_id", "incidentes_ids"), incidents)
-    maint = features.days_since_maintenance(clean.select("_id", "vehiculo_id", "fecha"), orders).select(
-        "_id", "dias_desde_mantenimiento")
+    df = features.days_since_maintenance(df, orders, dated=clean)
+    mins = features.incident_minutes_per_delivery(clean.where(F.size("incidentes_ids") > 0), incidents)
     folio = trips.select(F.col("_id").alias("viaje_id"), "folio_viaje")
     ratios = vehicle_fuel_ratios(fuel)
-    df = (df.join(mins, "_id", "left").join(maint, "_id", "left")
-            .join(folio, "viaje_id", "left").join(ratios, "vehiculo_id", "left"))
+    df = df.join(mins, "_id", "left").join(folio, "viaje_id", "left").join(ratios, "vehiculo_id", "left")
     return (df.withColumn("numero_entregas", F.lit(1))
               .withColumn("entrega_completada", (F.col("estatus") == "ENTREGADA").cast("int"))
               .withColumn("porcentaje_desviacion", safe_ratio(100.0 * F.col("retraso_min"), "tiempo_estimado_min"))
               .withColumn("costo_combustible_asignado", F.col("_costo_km") * F.col("distancia_km"))
-              .withColumn("anio", F.year("fecha")).withColumn("mes_particion", F.month("fecha"))
-              .drop("_costo_km", "historial_estatus", "incidentes_ids", "observaciones"))
+              .withColumn("minutos_perdidos_incidentes", F.coalesce("minutos_perdidos_incidentes", F.lit(0.0)))
+              .withColumn("tiempo_real_min", F.col("tiempo_estimado_min") + F.col("retraso_min"))
+              .withColumn("anio", F.year("fecha")).drop("_costo_km"))
 
 
 def executive_kpis(clean: DataFrame, trips: DataFrame, fuel: DataFrame, vehicles: DataFrame,
@@ -202,7 +205,3 @@ def executive_kpis(clean: DataFrame, trips: DataFrame, fuel: DataFrame, vehicles
         light = F.when(F.col("clave") == key, traffic_light("valor", goal, higher)).otherwise(light)
     return long.withColumn("semaforo", light)
 
-
-def window_first(df: DataFrame, keys, order_by) -> DataFrame:
-    return df.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))).where(
-        F.col("_rn") == 1).drop("_rn")

@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake import config
 from fleetlake.functions.columns import is_active, minutes_1dp, upper_trim
 from fleetlake.operators import analytics, cleaning, features, marts
-from fleetlake.plans.common import CLEAN_CTE, open_tables, utc_date_sql, utc_hour_sql
-
-
-def _ok(t):
-    return cleaning.ok_deliveries(t.deliveries)
+from fleetlake.plans.common import CLEAN_CTE, measurable_deliveries, open_tables, utc_date_sql, utc_hour_sql
 
 
 def _vehicle_metrics(t):
@@ -24,73 +20,73 @@ def _vehicle_metrics(t):
 def route_ranking(spark: SparkSession, base_dir: str, orden: str = "VOLUMEN", top: int = 10) -> DataFrame:
     """Top routes by volume, mean delay or late share (rate rankings need 50 OK deliveries)."""
     t = open_tables(spark, base_dir)
-    return analytics.route_ranking(_ok(t), t.routes, orden, top)
+    return analytics.route_ranking(measurable_deliveries(t), t.routes, orden, top)
 
 
 def delay_cause_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pareto of delay causes on late OK deliveries with the vital few."""
-    return analytics.cause_pareto(_ok(open_tables(spark, base_dir)))
+    return analytics.cause_pareto(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def saturation_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load and mean delay per day-part x weekday cell, with shares and the peak cell."""
-    return analytics.saturation_cells(_ok(open_tables(spark, base_dir)))
+    return analytics.saturation_cells(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def saturation_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heat-map table of delivery counts: day-parts by weekdays, fixed order."""
-    return analytics.saturation_pivot(_ok(open_tables(spark, base_dir)))
+    return analytics.saturation_pivot(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def vehicle_performance_ranking(spark: SparkSession, base_dir: str, criterio: str = "COSTO_TOTAL",
                                 top: int = 10) -> DataFrame:
     """Vehicle table ranked by a selectable criterion."""
     t = open_tables(spark, base_dir)
-    return analytics.vehicle_ranking(analytics.vehicle_table(_vehicle_metrics(t), _ok(t)), criterio, top)
+    return analytics.vehicle_ranking(analytics.vehicle_table(_vehicle_metrics(t), measurable_deliveries(t)), criterio, top)
 
 
 def fleet_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of fleet totals that equal the sums of the per-vehicle rows."""
     t = open_tables(spark, base_dir)
-    return analytics.fleet_totals(_vehicle_metrics(t), _ok(t))
+    return analytics.fleet_totals(_vehicle_metrics(t), measurable_deliveries(t))
 
 
 def operator_performance_ranking(spark: SparkSession, base_dir: str, criterio: str = "ENTREGAS",
                                  top: int = 10) -> DataFrame:
     """Drivers with at least 50 OK deliveries ranked by punctuality, delay or volume."""
     t = open_tables(spark, base_dir)
-    return analytics.operator_ranking(marts.dim_driver(t.drivers, _ok(t)), criterio, top)
+    return analytics.operator_ranking(marts.dim_driver(t.drivers, measurable_deliveries(t)), criterio, top)
 
 
 def delivery_trend(spark: SparkSession, base_dir: str, agrupacion: str = "SEMANA") -> DataFrame:
     """Weekly (Monday-start) or monthly volume, late count, mean delay and late share."""
-    return analytics.trend(_ok(open_tables(spark, base_dir)), agrupacion)
+    return analytics.trend(measurable_deliveries(open_tables(spark, base_dir)), agrupacion)
 
 
 def trend_verdict(spark: SparkSession, base_dir: str, agrupacion: str = "SEMANA") -> DataFrame:
     """First third against last third of the trend periods."""
-    return analytics.trend_verdict(analytics.trend(_ok(open_tables(spark, base_dir)), agrupacion))
+    return analytics.trend_verdict(analytics.trend(measurable_deliveries(open_tables(spark, base_dir)), agrupacion))
 
 
 def daily_demand_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily volume and mean delay with 7-row moving averages, peak day and correlation."""
-    return analytics.daily_demand(_ok(open_tables(spark, base_dir)))
+    return analytics.daily_demand(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def delay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sixty equal-width delay bins with summary statistics."""
-    return analytics.delay_histogram(_ok(open_tables(spark, base_dir)))
+    return analytics.delay_histogram(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def route_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box statistics of the ten routes with the highest median delay."""
     t = open_tables(spark, base_dir)
-    return analytics.route_box_stats(_ok(t), t.routes)
+    return analytics.route_box_stats(measurable_deliveries(t), t.routes)
 
 
 def daypart_delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and median delay per day-part and per weekday, worst and best marked."""
-    return analytics.daypart_distribution(_ok(open_tables(spark, base_dir)))
+    return analytics.daypart_distribution(measurable_deliveries(open_tables(spark, base_dir)))
 
 
 def vehicle_cost_top(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def days_since_service_at_close(spark: SparkSession, base_dir: str) -> DataFrame
     """Twelve vehicles longest without service as seen on their last delivery."""
     t = open_tables(spark, base_dir)
     kept = cleaning.dedupe_deliveries(t.deliveries).select("_id", "vehiculo_id", "fecha", "folio_entrega")
-    per = features.days_since_maintenance(kept, t.maintenance_orders, features.date_horizon(t.deliveries))
+    per = features.days_since_maintenance(kept, t.maintenance_orders, t.deliveries)
     return analytics.days_since_service_at_close(per, t.vehicles)
 
 
@@ -142,7 +138,7 @@ def status_counts_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
 def inefficient_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles above mean cost and below mean deliveries, with problem flags."""
     t = open_tables(spark, base_dir)
-    return analytics.inefficient_units(analytics.vehicle_table(_vehicle_metrics(t), _ok(t)), t.vehicles)
+    return analytics.inefficient_units(analytics.vehicle_table(_vehicle_metrics(t), measurable_deliveries(t)), t.vehicles)
 
 
 def latest_fuel_loads_per_vehicle(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
@@ -167,7 +163,7 @@ def routes_serving_consignee(spark: SparkSession, base_dir: str) -> DataFrame:
 def zone_route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone: routes, mean route delay, incidents per trip and deliveries."""
     t = open_tables(spark, base_dir)
-    return analytics.zone_summary(marts.dim_route(t.routes, _ok(t), t.trips, t.incidents))
+    return analytics.zone_summary(marts.dim_route(t.routes, measurable_deliveries(t), t.trips, t.incidents))
 
 
 def search_deliveries(deliveries: DataFrame, estatus: str | None = None, fecha_desde=None, fecha_hasta=None,

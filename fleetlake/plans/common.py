@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlake.operators import cleaning
 from fleetlake.session import ensure_utc
+from fleetlake.sources.published import area_of
 from fleetlake.sources.tables import Tables
 
+# Session setting: with the value "warehouse", reports read the delivery fact last loaded from their folder.
+REPORT_SOURCE = "fleetlake.reports.source"
+WAREHOUSE = "star_schema_load"
+
 
 def open_tables(spark: SparkSession, base_dir: str) -> Tables:
     """Tables under ``base_dir``, with the session pinned to UTC."""
@@ -14,6 +21,17 @@ def open_tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def measurable_deliveries(t: Tables) -> DataFrame:
+    """Deliveries with a known delay: cleaned from the raw table, or those of the loaded fact if the session asks so.
+
+    The fact spares every report the cleaning; its label is a plain filter that reaches the scan.
+    """
+    if t.spark.conf.get(REPORT_SOURCE, "raw") == "warehouse":
+        fact = area_of(t.spark, WAREHOUSE, t.base_dir).read("hecho_entrega")
+        return fact.where(F.col("calidad_dato") == cleaning.OK)
+    return cleaning.ok_deliveries(t.deliveries)
+
+
 # DuckDB text shared by the SQL versions of the jobs (tables are registered as
 # views under their own names). The delay is computed on the exact
 # microsecond difference and rounded half away from zero to 0.1 minute.

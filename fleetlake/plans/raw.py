@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.common import open_tables
 from fleetlake.sources.schemas import SCHEMAS, TABLE_NAMES
-from fleetlake.sources.sinks import flatten_nested_to_json, run_folder, write_csv, write_parquet
+from fleetlake.sources.published import area_of
+from fleetlake.sources.sinks import flatten_nested_to_json, write_csv, write_parquet
 
 
 def raw_extract_snapshot(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the ten tables with their declared schemas, write a raw copy of each, return a control table.
+    """Read the ten tables with their declared schemas, publish a raw copy of each, return a control table.
 
-    A stored schema that differs from the declaration fails the job. Row
+    A part file whose schema differs from the declaration fails the job. Row
     counts are read back from the written copies, so the control table
     describes what landed in the raw area.
     """
     t = open_tables(spark, base_dir)
-    out = output_dir or run_folder(spark, "raw_extract_snapshot")
+    area = area_of(spark, "raw_extract_snapshot", base_dir, output_dir)
+    version = area.new_version()
     parts = []
     for name in TABLE_NAMES:
-        write_parquet(t[name], f"{out}/{name}")
-        copy = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")
+        write_parquet(t[name], area.path(version, name))
+        copy = spark.read.schema(SCHEMAS[name]).parquet(area.path(version, name))
         parts.append(copy.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), "n_rows", F.lit(len(SCHEMAS[name].fields)).alias("n_columns")))
+    area.publish(version)
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -36,12 +39,15 @@ FLAT_COLUMNS = ["_id", "folio_entrega", "viaje_id", "estatus", "hora_estimada_ll
 
 
 def raw_flat_export(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliveries with nested columns rendered as JSON text, written as CSV with header."""
+    """Deliveries with nested columns rendered as JSON text, published as CSV with header."""
     flat = flatten_nested_to_json(open_tables(spark, base_dir).deliveries)
-    out = output_dir or run_folder(spark, "raw_flat_export")
-    write_csv(flat, f"{out}/entregas_csv")
+    area = area_of(spark, "raw_flat_export", base_dir, output_dir)
+    version = area.new_version()
+    write_csv(flat, area.path(version, "entregas_csv"))
+    area.publish(version)
     return flat.select(*FLAT_COLUMNS)
 
+
 RAW_EXTRACT_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS \"table\", count(*) AS n_rows, {len(SCHEMAS[name].fields)} AS n_columns FROM {name}"
     for name in TABLE_NAMES)

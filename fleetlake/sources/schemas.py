@@ -12,13 +12,14 @@ from pyspark.sql.types import (
     BooleanType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
-S, D, I, B, T = StringType(), DoubleType(), IntegerType(), BooleanType(), TimestampType()
+S, D, I, L, B, T = StringType(), DoubleType(), IntegerType(), LongType(), BooleanType(), TimestampType()
 
 
 def _struct(*fields: tuple) -> StructType:
@@ -107,6 +108,20 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# The delivery fact of the warehouse: keys, model features, targets and measures.
+DELIVERY_FACT = _struct(
+    ("_id", S), ("folio_entrega", S), ("fecha_id", I), ("viaje_id", S), ("ruta_id", S), ("cliente_id", S),
+    ("vehiculo_id", S), ("operador_id", S), ("fecha", T), ("anio", I), ("mes", I), ("orden_parada", I),
+    ("tiempo_estimado_min", D), ("distancia_km", D), ("dia_semana", I), ("es_fin_semana", I), ("franja_horaria", S),
+    ("n_incidentes_acumulados", I), ("retraso_salida_min", D), ("incidentes_viaje", L), ("zona", S),
+    ("numero_paradas_ruta", I), ("distancia_total_ruta_km", D), ("velocidad_efectiva_kmh", D), ("tipo_vehiculo", S),
+    ("antiguedad_vehiculo_anios", I), ("rendimiento_nominal_km_l", D), ("experiencia_operador_meses", D),
+    ("tipo_cliente", S), ("tiempo_real_min", D), ("retraso_min", D), ("es_retraso", I), ("estatus", S),
+    ("causa_retraso", S), ("calidad_dato", S), ("es_outlier_iqr", I), ("folio_viaje", S), ("numero_entregas", I),
+    ("entrega_completada", I), ("minutos_perdidos_incidentes", D), ("costo_combustible_asignado", D),
+    ("porcentaje_desviacion", D), ("rendimiento_km_l", D), ("dias_desde_mantenimiento", I), ("origen_dato", S),
+    ("fecha_carga", T))
+
 # Columns that every row of a table must fill.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "consignees": ("_id", "codigo_cliente", "nombre", "direcciones", "origen_dato", "fecha_creacion"),

@@ -8,6 +8,8 @@ declaration raises :class:`SchemaMismatch` instead of being coerced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -51,19 +53,51 @@ def schema_differences(declared: StructType, stored: StructType) -> list[str]:
     return out
 
 
+def stored_layouts(spark: SparkSession, path: str) -> list[str]:
+    """One file for every different layout among a table's part files.
+
+    Footers are read by the file system that Spark uses, many at a time. They
+    hold no rows, so this takes milliseconds a file; a table in one file needs none.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1:
+        return files
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+
+    def layout(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        return list(dict(zip(pool.map(layout, files), files)).values())
+
+
+def conform(df: DataFrame, declared: StructType, name: str) -> DataFrame:
+    """Exactly the declared columns in their order; a missing one or another type raises instead of being coerced."""
+    absent_or_other = [d for d in schema_differences(declared, df.schema) if not d.startswith("undeclared")]
+    if absent_or_other:
+        raise SchemaMismatch(f"{name}: " + "; ".join(absent_or_other))
+    return df.select(*declared.names)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one operational table with its declared schema.
 
-    The check compares the Parquet footer schema (metadata only, no data
-    scan) with the declaration and raises on any difference.
+    The check compares the schema in the footer of every part file (metadata
+    only, no data scan) with the declaration and raises on any difference.
     """
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
     if check:
-        stored = spark.read.parquet(path).schema
-        diff = schema_differences(declared, stored)
-        if diff:
-            raise SchemaMismatch(f"{name} at {path}: " + "; ".join(diff))
+        for file in stored_layouts(spark, path):
+            diff = schema_differences(declared, spark.read.parquet(file).schema)
+            if diff:
+                raise SchemaMismatch(f"{name} at {file}: " + "; ".join(diff))
     return spark.read.schema(declared).parquet(path)
 
 
