@@ -1,8 +1,8 @@
 """Profiling of the delivery table and of the delay target.
 
-Per-column statistics are computed in a single aggregation over all columns
-and unpivoted with ``stack``; distinct counts use Catalyst's distinct
-rewrite (one expand + two-level aggregation, partial aggregation map-side).
+Statistics of many columns come from a single aggregation and are unpivoted
+with ``stack``. Exact distinct counts group digests of the values instead, as
+counting several columns in one aggregation copies whole rows for each of them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from fleetlake.functions.columns import (
     upper_trim,
     weekday0,
 )
+from fleetlake.sources.sinks import TIMESTAMP_FORMAT
 
 FREE_TEXT_COLUMNS = ("observaciones",)
 
@@ -27,8 +28,9 @@ def _is_nested(dtype) -> bool:
 
 
 def _comparable(df: DataFrame, name: str) -> Column:
-    """Column value comparable by full content (nested values as JSON text)."""
-    return F.to_json(F.col(name)) if _is_nested(df.schema[name].dataType) else F.col(name)
+    """Column value comparable by full content (nested values as JSON text with all digits of their times)."""
+    nested = _is_nested(df.schema[name].dataType)
+    return F.to_json(F.col(name), {"timestampFormat": TIMESTAMP_FORMAT}) if nested else F.col(name)
 
 
 def column_class(df: DataFrame, name: str) -> str:
@@ -44,36 +46,40 @@ def _finding(distinct: Column, non_null: Column) -> Column:
     return (F.when(non_null == 0, "VACIA").when(distinct == 1, "CONSTANTE").when(card > 0.95, "IDENTIFICADOR"))
 
 
-SMALL_CARDINALITY = 10_000
+def _estimated_distinct(value: Column) -> Column:
+    """Distinct non-null values from a theta sketch: exact below 4,096, beyond that within 5 % in 99 of 100 cases."""
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(hashed)), F.lit(0)).cast("long")
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def column_profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     """One row per top-level column: non-null, nulls, distinct values, cardinality and finding.
 
-    ``approximate`` replaces exact distinct counts of high-cardinality
-    columns with HyperLogLog++ (``approx_count_distinct``, relative standard
-    deviation ``rsd``; 0.02 keeps 95 % of estimates within 4 %), which needs
-    no distinct shuffle. HyperLogLog is coarse on small sets, so columns
-    estimated at up to ``SMALL_CARDINALITY`` values are then counted exactly;
-    their distinct sets are small and aggregate map-side.
+    Exact counts are taken over digests of 128 bits, one small row for each
+    value, in one pass; full rows and long texts are never shuffled. With
+    ``approximate`` all columns are counted by sketches, without a shuffle of values.
     """
-    cols = df.columns
-    exact_cols = set(cols)
     if approximate:
-        est = df.agg(*[F.approx_count_distinct(_comparable(df, c), rsd).alias(f"_e{i}")
-                       for i, c in enumerate(cols)]).first()
-        exact_cols = {c for i, c in enumerate(cols) if est[f"_e{i}"] <= SMALL_CARDINALITY}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        v = _comparable(df, c)
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append((F.countDistinct(v) if c in exact_cols else F.approx_count_distinct(v, rsd)).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', '{column_class(df, c)}', _nn{i}, _d{i}" for i, c in enumerate(cols))
-    long = one.selectExpr("_rows", f"stack({len(cols)}, {stack}) AS (columna, clase, no_nulos, distintos)")
+        counts = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(df.columns):
+            counts += [F.count(F.col(c)).alias(f"_n{i}"), _estimated_distinct(_comparable(df, c)).alias(f"_d{i}")]
+        one = df.agg(*counts)
+        stack = ", ".join(f"'{c}', '{column_class(df, c)}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
+        long = one.selectExpr("_rows", f"stack({len(df.columns)}, {stack}) AS (columna, clase, no_nulos, distintos)")
+    else:
+        values = [_comparable(df, c) for c in df.columns]
+        digests = [part for i, v in enumerate(values) for part in (
+            F.lit(i), F.when(v.isNotNull(), F.xxhash64(v)), F.when(v.isNotNull(), F.xxhash64(F.lit("second"), v)))]
+        cells = df.select(F.stack(F.lit(len(values)), *digests).alias("_column", "_first", "_second"))
+        cells = cells.groupBy("_column", "_first", "_second").agg(F.count(F.lit(1)).alias("_n")).groupBy("_column").agg(
+            F.sum("_n").alias("_rows"), F.sum(F.when(F.col("_first").isNotNull(), F.col("_n"))).alias("no_nulos"),
+            F.count("_first").alias("distintos"))
+        names = df.sparkSession.createDataFrame([(i, c, column_class(df, c)) for i, c in enumerate(df.columns)],
+                                                "_column int, columna string, clase string")
+        long = names.join(cells, "_column", "left").na.fill(0, ["_rows", "no_nulos", "distintos"])
     long = long.select(
         "columna", "clase", F.col("no_nulos").cast("long"), (F.col("_rows") - F.col("no_nulos")).alias("nulos"),
-        (100.0 * (F.col("_rows") - F.col("no_nulos")) / F.col("_rows")).alias("pct_nulos"),
+        F.try_divide(100.0 * (F.col("_rows") - F.col("no_nulos")), F.col("_rows")).alias("pct_nulos"),
         F.col("distintos").cast("long"),
         F.when(F.col("no_nulos") > 0, F.col("distintos") / F.col("no_nulos")).alias("cardinalidad"))
     return long.withColumn("hallazgo", _finding(F.col("distintos"), F.col("no_nulos")))
@@ -96,21 +102,18 @@ def numeric_describe(df: DataFrame, measures: list[str]) -> DataFrame:
 def category_frequencies(df: DataFrame, max_distinct: int = 12) -> DataFrame:
     """Frequencies of every string column with 1..``max_distinct`` distinct non-null values.
 
-    A HyperLogLog screen drops high-cardinality columns (ids, folios,
-    notes) before any exact grouping, so only low-cardinality columns are
-    shuffled; the exact distinct count then decides which columns qualify.
+    Sketches, which are exact for so few values, choose the columns, so that
+    ids, folios and notes are never shuffled.
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    screen = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in strings]).first()
-    candidates = [c for c in strings if screen[c] is not None and screen[c] <= 4 * max_distinct]
+    distinct = df.agg(*[_estimated_distinct(F.col(c)).alias(c) for c in strings]).first()
+    candidates = [c for c in strings if 1 <= distinct[c] <= max_distinct]
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
     if not candidates:
         return df.sparkSession.createDataFrame([], "columna string, valor string, n bigint, pct double")
     stack = ", ".join(f"'{c}', `{c}`" for c in candidates)
     long = df.selectExpr(f"stack({len(candidates)}, {stack}) AS (columna, valor)").where(F.col("valor").isNotNull())
     counts = long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("columna")))
-    counts = counts.where((F.col("_k") >= 1) & (F.col("_k") <= max_distinct))
     return counts.crossJoin(F.broadcast(rows)).select(
         "columna", "valor", "n", (100.0 * F.col("n") / F.col("_rows")).alias("pct"))
 

@@ -459,10 +459,12 @@ def fleet_reconciliation(vehicles: DataFrame, trips: DataFrame, orders: DataFram
 
 def merge_by_key(base: DataFrame, updates: DataFrame, key: str = "_id",
                  touched: str = "fecha_modificacion", now: Column | None = None) -> DataFrame:
-    """Replace the columns of ``base`` present in ``updates`` for matching keys; bump the modification time
-    of rows whose values changed. Other columns and unmatched rows are untouched."""
+    """Set the columns of ``updates`` in the rows of ``base`` with the same key; bump the modification time
+    of rows whose values changed. Columns that ``base`` lacks are added, null without an update. Other
+    columns and unmatched rows are untouched."""
     cols = [c for c in updates.columns if c != key]
     u = updates.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_u_{c}") for c in cols])
+    base = base.select("*", *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in cols if c not in base.columns])
     df = base.join(u, base[key] == u["_k"], "left")
     changed = F.lit(False)
     for c in cols:

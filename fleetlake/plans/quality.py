@@ -9,6 +9,7 @@ from fleetlake import config
 from fleetlake.operators import cleaning, quality
 from fleetlake.plans.common import DELAY_SQL, open_tables
 from fleetlake.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
+from fleetlake.sources.published import area_of
 from fleetlake.sources.sinks import run_folder, write_parquet
 
 
@@ -116,15 +117,15 @@ def fleet_reconciliation(spark: SparkSession, base_dir: str, output_dir: str | N
     """Recompute odometer, maintenance dates, state and distance per vehicle; merge into the vehicle table.
 
     The merged catalogue (other columns untouched, modification time bumped
-    on changed rows) is written to this run's folder.
+    on changed rows) is published in place of the last one.
     """
     t = open_tables(spark, base_dir)
     rec = quality.fleet_reconciliation(t.vehicles, t.trips, t.maintenance_orders)
-    merged = quality.merge_by_key(t.vehicles, rec.select("_id", "odometro_actual_km", "estado_operativo"))
-    out = output_dir or run_folder(spark, "fleet_reconciliation")
-    write_parquet(merged, f"{out}/vehicles")
-    write_parquet(rec, f"{out}/vehiculos_reconciliados")
-    return spark.read.parquet(f"{out}/vehiculos_reconciliados")
+    area = area_of(spark, "fleet_reconciliation", base_dir, output_dir)
+    version = area.new_version()
+    write_parquet(quality.merge_by_key(t.vehicles, rec), area.path(version, "vehicles"))
+    area.publish(version)
+    return area.read("vehicles", version).select(*rec.columns)
 
 
 def counter_reconciliation(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
