@@ -76,7 +76,23 @@ MONTH_NAMES = ("ENERO", "FEBRERO", "MARZO", "ABRIL", "MAYO", "JUNIO", "JULIO",
                "AGOSTO", "SEPTIEMBRE", "OCTUBRE", "NOVIEMBRE", "DICIEMBRE")
 DAY_NAMES = ("LUNES", "MARTES", "MIERCOLES", "JUEVES", "VIERNES", "SABADO", "DOMINGO")
 
-# Executive KPI goals: (goal, higher_is_better); 10 % margin gives the amber band.
+# The executive KPIs in their order: name, unit, title and reading of the value.
+EXECUTIVE_KPIS = (
+    ("entregas_totales", "entregas", "Entregas totales", "Se registraron %,.0f entregas en el periodo."),
+    ("puntualidad", "%", "Puntualidad", "El %.1f %% de las entregas medibles llegó a tiempo."),
+    ("retraso_medio", "min", "Retraso medio", "Una entrega llega en promedio %.1f minutos después de lo estimado."),
+    ("retraso_mediano", "min", "Retraso mediano", "La mitad de las entregas llega con %.1f minutos de retraso o menos."),
+    ("km_totales", "km", "Kilómetros recorridos", "La flotilla recorrió %,.1f km en viajes finalizados."),
+    ("costo_combustible", "MXN", "Costo de combustible", "El combustible costó %,.2f MXN."),
+    ("costo_por_km", "MXN/km", "Costo por kilómetro", "Cada kilómetro costó %.2f MXN de combustible."),
+    ("rendimiento_flotilla", "km/l", "Rendimiento de la flotilla", "Los vehículos rinden en promedio %.2f km por litro."),
+    ("vehiculos_mantenimiento", "vehículos", "Vehículos en mantenimiento", "Hay %.0f vehículos en mantenimiento."),
+    ("incidentes", "incidentes", "Incidentes", "Se reportaron %,.0f incidentes."),
+)
+TRAFFIC_LIGHTS = ("VERDE", "AMARILLO", "ROJO", "NEUTRO")
+
+# Executive KPI goals: (goal, higher_is_better); 10 % margin gives the amber band. The goal of
+# rendimiento_flotilla is the mean nominal efficiency of the vehicles.
 KPI_GOALS = {
     "puntualidad": (85.0, True),
     "retraso_medio": (10.0, False),

@@ -42,11 +42,6 @@ def _long_div(numerator: Column, denominator: int) -> Column:
     return (numerator - F.pmod(numerator, F.lit(denominator))) / F.lit(denominator)
 
 
-def round_half_up(c, digits: int = 1) -> Column:
-    """Half-away-from-zero rounding of a double (Spark ``round`` semantics)."""
-    return F.round(col(c), digits)
-
-
 def floor_days_between(start, end) -> Column:
     """Whole elapsed days from ``start`` to ``end``, rounded down (negative floors too)."""
     return F.floor((micros(end) - micros(start)) / F.lit(86_400_000_000)).cast("int")
@@ -100,12 +95,10 @@ def safe_ratio(num, den) -> Column:
         n.cast("double") / d.cast("double"))
 
 
-def traffic_light(value, goal: float, higher_is_better: bool, margin: float = config.KPI_MARGIN) -> Column:
+def traffic_light(value, goal: float | Column, higher_is_better: bool, margin: float = config.KPI_MARGIN) -> Column:
     """VERDE, AMARILLO or ROJO: ``value`` misses ``goal`` not at all, by up to a share ``margin`` of it, or by more."""
-    missed = (F.lit(goal) - col(value)) * (1 if higher_is_better else -1)
-    limits_missed = (missed > 0).cast("int") + (missed > margin * goal).cast("int")
-    return F.coalesce(F.element_at(F.array(*map(F.lit, ("VERDE", "AMARILLO", "ROJO"))), limits_missed + 1),
-                      F.lit("ROJO"))
+    missed = F.lit(goal) - col(value) if higher_is_better else col(value) - F.lit(goal)
+    return F.when(missed <= 0, "VERDE").when(missed <= margin * F.lit(goal), "AMARILLO").otherwise("ROJO")
 
 
 def risk_band(prob) -> Column:

@@ -189,19 +189,34 @@ def executive_kpis(clean: DataFrame, trips: DataFrame, fuel: DataFrame, vehicles
                    .join(dim_km, "vehiculo_id", "left").join(litres, "vehiculo_id", "left")
                    .select(safe_ratio("_km", "_l").alias("_r")))
     r = per_vehicle.agg(F.avg("_r").alias("rendimiento_flotilla"))
-    m = vehicles.agg(F.count_if(F.col("estado_operativo") == "EN_MANTENIMIENTO").alias("vehiculos_mantenimiento"))
+    m = vehicles.agg(F.count_if(F.col("estado_operativo") == "EN_MANTENIMIENTO").alias("vehiculos_mantenimiento"),
+                     F.avg("rendimiento_nominal_km_l").alias("_nominal"))
     i = incidents.agg(F.count(F.lit(1)).alias("incidentes"))
     one = d.crossJoin(o).crossJoin(k).crossJoin(f).crossJoin(r).crossJoin(m).crossJoin(i)
     one = one.withColumn("costo_por_km", F.when(F.coalesce(F.col("km_totales"), F.lit(0.0)) == 0, F.lit(0.0))
                          .otherwise(F.col("costo_combustible") / F.col("km_totales")))
-    rows = [("entregas_totales", "entregas"), ("puntualidad", "%"), ("retraso_medio", "min"),
-            ("retraso_mediano", "min"), ("km_totales", "km"), ("costo_combustible", "MXN"),
-            ("costo_por_km", "MXN/km"), ("rendimiento_flotilla", "km/l"),
-            ("vehiculos_mantenimiento", "vehiculos"), ("incidentes", "incidentes")]
-    stack = ", ".join(f"'{k_}', CAST({k_} AS DOUBLE), '{u}'" for k_, u in rows)
-    long = one.selectExpr(f"stack({len(rows)}, {stack}) AS (clave, valor, unidad)")
-    light = F.lit("NEUTRO")
+    stack = ", ".join(f"'{key}', CAST({key} AS DOUBLE), '{unit}'" for key, unit, *_ in config.EXECUTIVE_KPIS)
+    long = one.selectExpr("_nominal", f"stack({len(config.EXECUTIVE_KPIS)}, {stack}) AS (clave, valor, unidad)")
+    light = F.when((F.col("clave") == "rendimiento_flotilla") & F.col("_nominal").isNotNull(),
+                   traffic_light("valor", F.col("_nominal"), True))
     for key, (goal, higher) in config.KPI_GOALS.items():
-        light = F.when(F.col("clave") == key, traffic_light("valor", goal, higher)).otherwise(light)
-    return long.withColumn("semaforo", light)
-
+        light = light.when(F.col("clave") == key, traffic_light("valor", goal, higher))
+    return long.select("clave", "valor", "unidad", light.otherwise("NEUTRO").alias("semaforo"))
+
+
+def described_kpis(kpis: DataFrame) -> DataFrame:
+    """KPI rows with their position, title and a Spanish sentence that states the value."""
+    titles = F.create_map(*[F.lit(part) for key, _, title, _ in config.EXECUTIVE_KPIS for part in (key, title)])
+    names = F.array(*[F.lit(key) for key, *_ in config.EXECUTIVE_KPIS])
+    reading = F.lit(None).cast("string")
+    for key, _, _, text in config.EXECUTIVE_KPIS:
+        reading = F.when(F.col("clave") == key, F.format_string(text, "valor")).otherwise(reading)
+    return kpis.select(F.array_position(names, F.col("clave")).cast("int").alias("orden"), "clave",
+                       titles[F.col("clave")].alias("titulo"), "valor", "unidad", "semaforo", reading.alias("lectura"))
+
+
+def traffic_light_tally(kpis: DataFrame) -> DataFrame:
+    """Number of indicators per traffic light, those without any included."""
+    counts = [F.struct(F.lit(light).alias("semaforo"), F.count_if(F.col("semaforo") == light).alias("indicadores"))
+              for light in config.TRAFFIC_LIGHTS]
+    return kpis.agg(F.array(*counts).alias("_all")).select(F.inline("_all"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake import config
 from fleetlake.ml import clustering, scoring, split, supervised
-from fleetlake.operators import marts
-from fleetlake.operators import cleaning
+from fleetlake.operators import cleaning, features, marts
 from fleetlake.plans.common import open_tables
+from fleetlake.sources.published import area_of
 from fleetlake.sources.sinks import run_folder, shared_dir, write_parquet
 
 CLASSIFIER_COLUMNS = ("escenario string, modelo string, n_train bigint, n_test bigint, accuracy double, "
@@ -29,20 +30,19 @@ def delay_classifier_training(spark: SparkSession, base_dir: str, output_dir: st
                               validate: bool = True) -> DataFrame:
     """Compare four late-delivery classifiers per scenario; persist and register the best by F1.
 
-    Side outputs in this run's folder: feature importances of the winners
-    and their 5-fold cross-validated F1 (mean and standard deviation).
+    Side output in this run's folder: the winners' 5-fold cross-validated F1
+    (mean and standard deviation). The importances of all variables and the
+    test rows with their predictions are stored with each model.
     """
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, imps, cvs = supervised.train_classifiers(spark, frame, shared, source=base_dir, validate=validate)
+    rows, cards, cvs = supervised.train_classifiers(frame, shared, source=base_dir, validate=validate)
     frame.unpersist()
     supervised.upsert_cards(spark, shared, cards)
     out = output_dir or run_folder(spark, "delay_classifier_training")
     result = spark.createDataFrame(rows, CLASSIFIER_COLUMNS)
     write_parquet(result, f"{out}/comparacion")
-    write_parquet(spark.createDataFrame(imps, "escenario string, modelo string, variable string, importancia double"),
-                  f"{out}/importancias")
     write_parquet(spark.createDataFrame(cvs, "escenario string, modelo string, metrica string, media double, "
                                              "desviacion double"), f"{out}/validacion_cruzada")
     return spark.read.parquet(f"{out}/comparacion")
@@ -54,7 +54,7 @@ def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str
     t = open_tables(spark, base_dir)
     shared = shared_dir(spark)
     frame = supervised.training_frame(t).persist()
-    rows, cards, bands, cvs = supervised.train_regressors(spark, frame, shared, source=base_dir, validate=validate)
+    rows, cards, bands, cvs = supervised.train_regressors(frame, shared, source=base_dir, validate=validate)
     out = output_dir or run_folder(spark, "delay_regressor_training")
     for i, b in enumerate(bands):
         write_parquet(b, f"{out}/errores_por_banda/{i}")
@@ -67,33 +67,71 @@ def delay_regressor_training(spark: SparkSession, base_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/comparacion")
 
 
-def _registered_models(spark: SparkSession, base_dir: str):
+TRAININGS = {"CLASIFICACION": delay_classifier_training, "REGRESION": delay_regressor_training}
+
+
+def registered_cards(spark: SparkSession, base_dir: str, kinds: tuple[str, ...] = tuple(TRAININGS)) -> DataFrame:
+    """The newest cards of a folder's models; kinds that were never trained on it are trained first."""
     shared = shared_dir(spark)
-    def cards():
-        reg = supervised.latest_registry(spark, shared)
-        return None if reg is None else reg.where(F.col("fuente") == base_dir)
 
-    needed = {f"{kind}_{s}" for kind in ("clasificador", "regresor") for s in supervised.SCENARIOS}
+    def cards() -> DataFrame | None:
+        registry = supervised.latest_registry(spark, shared)
+        return None if registry is None else registry.where((F.col("fuente") == base_dir) & F.col("tipo").isin(*kinds))
+
     registry = cards()
-    have = set() if registry is None else {r[0] for r in registry.select("nombre").collect()}
-    if not needed <= have:
-        # Cross-validation only measures the winner; it does not change which model is stored.
-        delay_classifier_training(spark, base_dir, validate=False)
-        delay_regressor_training(spark, base_dir, validate=False)
-        registry = cards()
-    return scoring.load_models(registry)
+    known = set() if registry is None else {row["nombre"] for row in registry.select("nombre").collect()}
+    for kind in kinds:
+        if not {supervised.model_name(kind, name) for name in supervised.SCENARIOS} <= known:
+            # Cross-validation only measures the winner; it does not change which model is stored.
+            TRAININGS[kind](spark, base_dir, validate=False)
+    return cards()
+
+
+def model_registry_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One card per registered model, with the winner's test metrics and whether the stored model can be loaded."""
+    cards = registered_cards(spark, base_dir)
+    loadable = spark.createDataFrame(
+        [(row["archivo"], supervised.is_loadable(row["archivo"])) for row in cards.select("archivo").collect()],
+        "archivo string, disponible boolean")
+    return cards.join(loadable, "archivo").select(
+        "nombre", "tipo", "escenario", "modelo", "variable_objetivo", "metricas", "n_train", "n_test", "n_variables",
+        "semilla", "umbral_retraso_min", "archivo", "disponible", "fecha_entrenamiento")
+
+
+def scenario_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test metrics of the en-route winners against the planning winners, metric by metric."""
+    metrics = registered_cards(spark, base_dir).select("tipo", "escenario", F.explode("metricas").alias("metrica", "valor"))
+    sides = metrics.groupBy("tipo", "metrica").agg(*[F.max(F.when(F.col("escenario") == name, F.col("valor"))).alias(name.lower())
+                                                     for name in supervised.SCENARIOS])
+    gain = F.col("en_ruta") - F.col("planeacion")
+    better = F.when(F.col("metrica").isin("rmse", "mae"), gain < 0).otherwise(gain > 0)
+    return sides.select("tipo", "metrica", "planeacion", "en_ruta", gain.alias("ganancia"), better.alias("mejora"))
+
+
+def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All encoded variables of the stored late-delivery classifiers, ranked by importance per scenario."""
+    cards = registered_cards(spark, base_dir, ("CLASIFICACION",)).select("archivo").collect()
+    return spark.read.parquet(*[supervised.beside_model(row["archivo"], "importancias") for row in cards])
+
+
+def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual and predicted delay of every delivery held out from the en-route regressor."""
+    card = registered_cards(spark, base_dir, ("REGRESION",)).where("escenario = 'EN_RUTA'").first()
+    held_out = spark.read.parquet(supervised.beside_model(card["archivo"], "prueba"))
+    return held_out.select("_id", F.col("label").alias("retraso_min"), F.col("prediction").alias("prediccion_min"),
+                           (F.col("prediction") - F.col("label")).alias("error_min"))
 
 
 def _scored(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     t = open_tables(spark, base_dir)
-    models = _registered_models(spark, base_dir)
+    models = scoring.load_models(registered_cards(spark, base_dir))
     frame = scoring.with_missing(supervised.with_model_features(scoring.pending_with_scenario(t), t)).persist()
     out = output_dir or run_folder(spark, "batch_delay_scoring")
     rejects = frame.where(F.size("faltantes") > 0).select("_id", "folio_entrega", "escenario", "faltantes")
     rejects.write.mode("append").parquet(f"{out}/rechazadas")
     scored = scoring.score(frame, models)
-    (scored.withColumn("modelo_clasificacion", F.concat(F.lit("clasificador_"), F.col("escenario")))
-           .withColumn("modelo_regresion", F.concat(F.lit("regresor_"), F.col("escenario")))
+    (scored.withColumn("modelo_clasificacion", F.concat(F.lit("clasificacion_retraso_"), F.lower("escenario")))
+           .withColumn("modelo_regresion", F.concat(F.lit("regresion_retraso_"), F.lower("escenario")))
            .withColumn("umbral", F.lit(0.5)).withColumn("fecha_prediccion", F.current_timestamp())
            .write.mode("append").parquet(f"{out}/predicciones"))
     frame.unpersist()
@@ -145,7 +183,7 @@ def route_k_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_clustering(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route groups on the component plane with silhouettes; assignment, k table and catalogue written."""
+    """Route groups on the component plane with silhouettes; assignment, k table and group catalogue are published."""
     t = open_tables(spark, base_dir)
     profiles = _route_profiles(t).cache()
     points = clustering.project(clustering.standardise(profiles)).cache()
@@ -153,14 +191,35 @@ def route_clustering(spark: SparkSession, base_dir: str, output_dir: str | None
     _, assigned, sil = fits[k]
     result = assigned.join(sil, "_id").select("_id", "grupo", "silueta", "componente_1", "componente_2",
                                               F.lit(k).alias("k"))
-    out = output_dir or run_folder(spark, "route_clustering")
-    names = clustering.name_groups(assigned, profiles)
-    write_parquet(result.join(names, "grupo", "left"), f"{out}/clusters_rutas")
-    write_parquet(_k_rows(spark, rows), f"{out}/seleccion_k")
-    written = spark.read.parquet(f"{out}/clusters_rutas")
-    catalogue = written.join(t.routes.select("_id", "codigo_ruta"), "_id", "left").groupBy(
-        "grupo", "nombre_grupo").agg(F.count(F.lit(1)).alias("rutas"),
-                                     F.sort_array(F.collect_list("codigo_ruta")).alias("codigos"),
-                                     F.avg("silueta").alias("silueta_media"))
-    write_parquet(catalogue, f"{out}/catalogo_grupos")
-    return written.select("_id", "grupo", "silueta", "componente_1", "componente_2", "k")
+    area = area_of(spark, "route_clustering", base_dir, output_dir)
+    version = area.new_version()
+    write_parquet(result, area.path(version, "clusters_rutas"))
+    written = area.read("clusters_rutas", version)
+    write_parquet(clustering.group_catalogue(written.join(profiles, "_id")), area.path(version, "catalogo_grupos"))
+    write_parquet(_k_rows(spark, rows), area.path(version, "seleccion_k"))
+    area.publish(version)
+    return written
+
+
+def route_group_catalogue(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name, advice, routes, zones and mean profile of every route group."""
+    route_clustering(spark, base_dir, output_dir)
+    return area_of(spark, "route_clustering", base_dir, output_dir).read("catalogo_grupos")
+
+
+def vehicle_clustering(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Vehicles as efficient, average or problem units, for the renewal of the fleet; the assignment is published."""
+    t = open_tables(spark, base_dir)
+    late = cleaning.ok_deliveries(t.deliveries).groupBy(F.col("vehiculo_id").alias("_id")).agg(
+        (100.0 * F.avg((F.col("retraso_min") > config.LATE_THRESHOLD_MIN).cast("double"))).alias("pct_retrasadas"))
+    upkeep = features.maintenance_durations(t.maintenance_orders).groupBy(F.col("vehiculo_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("n_mantenimientos"), F.sum("duracion_dias").alias("dias_fuera"))
+    metrics = marts.vehicle_metrics(t.vehicles, t.trips, t.fuel_loads, t.maintenance_orders).drop("n_mantenimientos")
+    vehicles = (metrics.join(late, "_id", "left").join(upkeep, "_id", "left").na.fill(0, ["n_mantenimientos", "dias_fuera"])
+                .select("_id", "codigo_vehiculo", *clustering.VEHICLE_VARIABLES).cache())
+    area = area_of(spark, "vehicle_clustering", base_dir, output_dir)
+    version = area.new_version()
+    write_parquet(vehicles.join(clustering.vehicle_groups(vehicles), "_id").select(
+        "_id", "codigo_vehiculo", "perfil", *clustering.VEHICLE_VARIABLES), area.path(version, "grupos_vehiculos"))
+    area.publish(version)
+    return area.read("grupos_vehiculos", version)

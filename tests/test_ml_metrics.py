@@ -71,16 +71,17 @@ def test_registry_upsert_is_keyed_by_name_and_source(spark, tmp_path):
     shared = str(tmp_path)
 
     def card(name, source, value):
-        return {"nombre": name, "fuente": source, "tarea": "CLASIFICACION", "escenario": "EN_RUTA",
-                "modelo": "BOSQUE_ALEATORIO", "metrica": "f1", "valor": value, "umbral": 0.5, "n_train": 10,
-                "features": ["a"], "ruta": "/models/x", "entrenado": dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)}
+        return {"nombre": name, "fuente": source, "tipo": "CLASIFICACION", "escenario": "EN_RUTA",
+                "modelo": "BOSQUE_ALEATORIO", "variable_objetivo": "es_retraso", "metrica": "f1", "metricas": {"f1": value},
+                "n_train": 10, "n_test": 3, "n_variables": 1, "semilla": 42, "umbral_retraso_min": 15,
+                "features": ["a"], "archivo": "/models/x", "fecha_entrenamiento": dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)}
 
     assert supervised.latest_registry(spark, shared) is None
     supervised.upsert_cards(spark, shared, [card("clasificador_EN_RUTA", "/data/a", 0.5),
                                             card("regresor_EN_RUTA", "/data/a", 9.0)])
     supervised.upsert_cards(spark, shared, [card("clasificador_EN_RUTA", "/data/a", 0.7),
                                             card("clasificador_EN_RUTA", "/data/b", 0.6)])
-    got = sorted((r["nombre"], r["fuente"], r["valor"]) for r in supervised.latest_registry(spark, shared).collect())
+    got = sorted((r["nombre"], r["fuente"], r["metricas"]["f1"]) for r in supervised.latest_registry(spark, shared).collect())
     assert got == [("clasificador_EN_RUTA", "/data/a", 0.7), ("clasificador_EN_RUTA", "/data/b", 0.6),
                    ("regresor_EN_RUTA", "/data/a", 9.0)]
 
