@@ -22,6 +22,7 @@ from fleetlake.functions.columns import (
     upper_trim,
     weekday0,
 )
+from fleetlake.operators.features import route_totals
 
 
 def late(col="retraso_min") -> Column:
@@ -29,13 +30,12 @@ def late(col="retraso_min") -> Column:
 
 
 def delivery_profile(ok: DataFrame, *keys) -> DataFrame:
-    """Per key: entregas, viajes, retraso_medio, retrasadas, pct_retrasadas, distancia_media."""
+    """Per key: entregas, viajes, retraso_medio, retrasadas, pct_retrasadas."""
     return ok.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("entregas"),
         F.countDistinct("viaje_id").alias("viajes"),
         F.avg("retraso_min").alias("retraso_medio"),
         F.count_if(late()).alias("retrasadas"),
-        F.avg("distancia_km").alias("distancia_media"),
     ).withColumn("pct_retrasadas", 100.0 * F.col("retrasadas") / F.col("entregas"))
 
 
@@ -55,7 +55,9 @@ def route_ranking(ok: DataFrame, routes: DataFrame, orden: str = "VOLUMEN", top:
     if orden not in ROUTE_ORDERS:
         raise ValueError(f"orden must be one of {ROUTE_ORDERS}, got {orden!r}")
     prof = delivery_profile(ok.where(F.col("ruta_id").isNotNull()), "ruta_id")
-    df = prof.join(routes.select(F.col("_id").alias("ruta_id"), "codigo_ruta"), "ruta_id", "left")
+    known = route_totals(routes).select(F.col("_id").alias("ruta_id"), "codigo_ruta",
+                                        F.col("distancia_total_km").alias("distancia_media"))
+    df = prof.join(known, "ruta_id", "left")
     tie = [F.col("codigo_ruta").asc_nulls_last(), F.col("ruta_id").asc()]
     if orden == "VOLUMEN":
         order = [F.col("entregas").desc()] + tie
@@ -115,6 +117,8 @@ VEHICLE_CRITERIA = {
     "COSTO_POR_ENTREGA": ("costo_por_entrega", False),
     "RENDIMIENTO": ("rendimiento_real_km_l", True),
     "COSTO_TOTAL": ("costo_total_operacion", False),
+    "COMBUSTIBLE": ("litros", False),
+    "USO": ("km_recorridos", False),
 }
 
 
@@ -128,7 +132,7 @@ def vehicle_table(vehicle_metrics: DataFrame, ok: DataFrame) -> DataFrame:
     return df.withColumn("costo_por_entrega", safe_ratio("costo_total_operacion", "entregas"))
 
 
-def vehicle_ranking(table: DataFrame, criterio: str = "ENTREGAS", top: int = 10) -> DataFrame:
+def vehicle_ranking(table: DataFrame, criterio: str = "COSTO_TOTAL", top: int = 20) -> DataFrame:
     criterio = str(criterio).upper()
     if criterio not in VEHICLE_CRITERIA:
         raise ValueError(f"criterio must be one of {tuple(VEHICLE_CRITERIA)}")
@@ -137,7 +141,7 @@ def vehicle_ranking(table: DataFrame, criterio: str = "ENTREGAS", top: int = 10)
     order = [first, F.col("codigo_vehiculo").asc_nulls_last(), F.col("_id").asc()]
     return top_n(table, order, top).select(
         "rango", "_id", "codigo_vehiculo", "entregas", "retraso_medio", "pct_retrasadas",
-        "costo_total_operacion", "costo_por_entrega", "rendimiento_real_km_l")
+        "costo_total_operacion", "costo_por_entrega", "rendimiento_real_km_l", "litros", "km_recorridos")
 
 
 def z(c: str) -> Column:
@@ -170,13 +174,15 @@ DRIVER_CRITERIA = {
 }
 
 
-def operator_ranking(dim_driver: DataFrame, criterio: str = "PUNTUALIDAD", top: int = 10) -> DataFrame:
+def operator_ranking(dim_driver: DataFrame, criterio: str = "ENTREGAS", top: int = 30) -> DataFrame:
+    """All drivers in order, next to the mean punctuality of those with enough deliveries for a rate."""
     criterio = str(criterio).upper()
     if criterio not in DRIVER_CRITERIA:
         raise ValueError(f"criterio must be one of {tuple(DRIVER_CRITERIA)}")
     metric, ascending = DRIVER_CRITERIA[criterio]
-    cand = dim_driver.where(F.col("entregas_medibles") >= config.MIN_DELIVERIES_FOR_RATES)
-    mean = cand.agg(F.avg("porcentaje_entregas_a_tiempo").alias("media_plantilla"))
+    cand = dim_driver.na.fill(0, ["entregas_medibles"])
+    rated = F.when(F.col("entregas_medibles") >= config.MIN_DELIVERIES_FOR_RATES, F.col("porcentaje_entregas_a_tiempo"))
+    mean = cand.agg(F.avg(rated).alias("media_plantilla"))
     cand = cand.crossJoin(F.broadcast(mean)).withColumn(
         "diferencia", F.col("porcentaje_entregas_a_tiempo") - F.col("media_plantilla"))
     first = F.col(metric).asc_nulls_last() if ascending else F.col(metric).desc_nulls_last()

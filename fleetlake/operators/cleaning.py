@@ -18,6 +18,8 @@ models. Steps, in order:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,15 +117,37 @@ def clean_deliveries(raw: DataFrame, keep_audit_columns: bool = False) -> DataFr
     broadcast cross join (its size is one row by construction). It reads the
     few columns that keys and delays need, so full rows are shuffled once.
     """
-    df = _labelled(business_key_rank(raw))
-    bounds = iqr_bounds(ok_deliveries(raw))
+    out = flag_outliers(_labelled(business_key_rank(raw)), iqr_bounds(ok_deliveries(raw)))
+    return out if keep_audit_columns else out.drop("_cause_imputed")
+
+
+def flag_outliers(df: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add ``es_outlier_iqr`` to labelled rows: 1 outside the limits, 0 inside, null where the delay is not measured."""
     out = df.crossJoin(F.broadcast(bounds.select("lower_bound", "upper_bound")))
     outlier = ((F.col("retraso_min") < F.col("lower_bound")) | (F.col("retraso_min") > F.col("upper_bound")))
     out = out.withColumn("es_outlier_iqr",
                          F.when(F.col("calidad_dato") == OK, outlier.cast("int"))
                           .otherwise(F.lit(None).cast("int")))
-    out = out.drop("lower_bound", "upper_bound")
-    return out if keep_audit_columns else out.drop("_cause_imputed")
+    return out.drop("lower_bound", "upper_bound")
+
+
+def refresh_clean(old: DataFrame, raw: DataFrame, since) -> DataFrame:
+    """Bring a clean table up to date with the raw rows created or changed at or after ``since``.
+
+    Only the business keys of such rows are cleaned again, both those they
+    have and those they had; all other rows are taken over. The outlier limits
+    are computed anew, so the flag may change on any row. The result equals
+    cleaning all of ``raw``.
+    """
+    changed = raw.where((F.col("fecha_creacion") >= F.lit(since)) | (F.col("fecha_modificacion") >= F.lit(since)))
+    keys = list(config.DELIVERY_BUSINESS_KEY)
+    touched = changed.select(*keys).union(old.join(changed.select("_id"), "_id", "left_semi").select(*keys)).distinct()
+    touched = touched.select(*[F.col(key).alias(f"_{key}") for key in keys])
+    # A missing part of a key counts as a value of its own.
+    same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    again = labelled_deliveries(raw.join(touched, same, "left_semi"))
+    rows = old.drop("es_outlier_iqr").join(touched, same, "left_anti").unionByName(again)
+    return flag_outliers(rows, iqr_bounds(rows.where(F.col("calidad_dato") == OK)))
 
 
 def ok_deliveries(raw: DataFrame) -> DataFrame:

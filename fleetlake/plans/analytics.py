@@ -39,7 +39,7 @@ def saturation_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vehicle_performance_ranking(spark: SparkSession, base_dir: str, criterio: str = "COSTO_TOTAL",
-                                top: int = 10) -> DataFrame:
+                                top: int = 20) -> DataFrame:
     """Vehicle table ranked by a selectable criterion."""
     t = open_tables(spark, base_dir)
     return analytics.vehicle_ranking(analytics.vehicle_table(_vehicle_metrics(t), measurable_deliveries(t)), criterio, top)
@@ -52,8 +52,8 @@ def fleet_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def operator_performance_ranking(spark: SparkSession, base_dir: str, criterio: str = "ENTREGAS",
-                                 top: int = 10) -> DataFrame:
-    """Drivers with at least 50 OK deliveries ranked by punctuality, delay or volume."""
+                                 top: int = 30) -> DataFrame:
+    """Drivers ranked by punctuality, delay or volume, next to the mean over those with at least 50 OK deliveries."""
     t = open_tables(spark, base_dir)
     return analytics.operator_ranking(marts.dim_driver(t.drivers, measurable_deliveries(t)), criterio, top)
 
@@ -215,11 +215,13 @@ def delivery_search_page(spark: SparkSession, base_dir: str, estatus: str | None
 ROUTE_RANKING_SQL = f"""
 WITH {CLEAN_CTE},
 p AS (SELECT ruta_id, count(*) AS entregas, count(DISTINCT viaje_id) AS viajes, avg(retraso_min) AS retraso_medio,
-             sum(CASE WHEN retraso_min > 15 THEN 1 ELSE 0 END) AS retrasadas, avg(distancia_km) AS distancia_media
+             sum(CASE WHEN retraso_min > 15 THEN 1 ELSE 0 END) AS retrasadas
       FROM ok WHERE ruta_id IS NOT NULL GROUP BY ruta_id)
 SELECT CAST(row_number() OVER (ORDER BY p.entregas DESC, r.codigo_ruta NULLS LAST, p.ruta_id) AS INTEGER) AS rango,
        p.ruta_id, r.codigo_ruta, p.entregas, p.viajes, p.retraso_medio, p.retrasadas,
-       100.0 * p.retrasadas / p.entregas AS pct_retrasadas, p.distancia_media
+       100.0 * p.retrasadas / p.entregas AS pct_retrasadas,
+       CASE WHEN r._id IS NOT NULL THEN
+         coalesce(list_sum([coalesce(x.distancia_desde_anterior_km, 0) for x in r.paradas]), 0) END AS distancia_media
 FROM p LEFT JOIN routes r ON r._id = p.ruta_id
 ORDER BY rango LIMIT 10
 """
@@ -378,7 +380,7 @@ tr AS (SELECT vehiculo_id, sum(odometro_final_km - odometro_inicial_km) AS km FR
        WHERE estatus = 'FINALIZADO' AND odometro_final_km > odometro_inicial_km GROUP BY 1),
 fl AS (SELECT vehiculo_id, sum(litros) AS l, sum(litros * precio_por_litro) AS c FROM fuel_loads GROUP BY 1),
 mt AS (SELECT vehiculo_id, sum(costo) AS c FROM maintenance_orders WHERE estatus = 'REALIZADO' GROUP BY 1),
-vm AS (SELECT v._id, v.codigo_vehiculo, v.rendimiento_nominal_km_l, fl.c AS costo_combustible,
+vm AS (SELECT v._id, v.codigo_vehiculo, v.rendimiento_nominal_km_l, fl.l AS litros, tr.km AS km_recorridos, fl.c AS costo_combustible,
               mt.c AS costo_mantenimiento, coalesce(fl.c, 0) + coalesce(mt.c, 0) AS costo_total_operacion,
               CASE WHEN fl.l = 0 THEN NULL ELSE tr.km / fl.l END AS rendimiento_real_km_l
        FROM vehicles v LEFT JOIN tr ON tr.vehiculo_id = v._id LEFT JOIN fl ON fl.vehiculo_id = v._id
@@ -394,8 +396,8 @@ WITH {CLEAN_CTE}, {_VEHICLE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY costo_total_operacion DESC NULLS LAST, codigo_vehiculo NULLS LAST, _id)
             AS INTEGER) AS rango,
        _id, codigo_vehiculo, entregas, retraso_medio, pct_retrasadas, costo_total_operacion, costo_por_entrega,
-       rendimiento_real_km_l
-FROM vt ORDER BY rango LIMIT 10
+       rendimiento_real_km_l, litros, km_recorridos
+FROM vt ORDER BY rango LIMIT 20
 """
 
 VEHICLE_COST_TOP_SQL = f"""
@@ -428,13 +430,14 @@ OPERATOR_PERFORMANCE_RANKING_SQL = f"""
 WITH {CLEAN_CTE},
 p AS (SELECT operador_id, count(*) AS n, sum(CASE WHEN retraso_min <= 15 THEN 1 ELSE 0 END) AS a,
              avg(retraso_min) AS m FROM ok GROUP BY 1),
-c AS (SELECT d._id, d.codigo_operador, p.n AS entregas_medibles, 100.0 * p.a / p.n AS pct, p.m AS retraso_medio_min
-      FROM drivers d JOIN p ON p.operador_id = d._id WHERE p.n >= 50),
-mp AS (SELECT avg(pct) AS media FROM c)
+c AS (SELECT d._id, d.codigo_operador, coalesce(p.n, 0) AS entregas_medibles, 100.0 * p.a / p.n AS pct,
+             p.m AS retraso_medio_min
+      FROM drivers d LEFT JOIN p ON p.operador_id = d._id),
+mp AS (SELECT avg(pct) AS media FROM c WHERE entregas_medibles >= 50)
 SELECT CAST(row_number() OVER (ORDER BY entregas_medibles DESC, codigo_operador NULLS LAST, _id) AS INTEGER) AS rango,
        _id, codigo_operador, entregas_medibles, pct AS porcentaje_entregas_a_tiempo, retraso_medio_min,
        media AS media_plantilla, pct - media AS diferencia
-FROM c, mp ORDER BY rango LIMIT 10
+FROM c, mp ORDER BY rango LIMIT 30
 """
 
 TREND_VERDICT_SQL = f"""

@@ -166,6 +166,11 @@ def route_pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.pca_variance_table(spark, model)
 
 
+def route_component_loadings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the two components of the route plane measure: weight and effect of every profile variable."""
+    return clustering.component_loadings(_route_profiles(open_tables(spark, base_dir)))
+
+
 def _k_rows(spark, rows) -> DataFrame:
     return spark.createDataFrame(
         [(r["k"], r["inercia"], r["silueta"], r["grupo_menor"], r["valido"], r["reduccion_pct"], r["codo"],
@@ -197,6 +202,8 @@ def route_clustering(spark: SparkSession, base_dir: str, output_dir: str | None
     written = area.read("clusters_rutas", version)
     write_parquet(clustering.group_catalogue(written.join(profiles, "_id")), area.path(version, "catalogo_grupos"))
     write_parquet(_k_rows(spark, rows), area.path(version, "seleccion_k"))
+    write_parquet(written.groupBy("grupo").agg(F.sort_array(F.collect_list("_id")).alias("rutas"), *[
+        F.avg(name).alias(name) for name in ("componente_1", "componente_2", "silueta")]), area.path(version, "plano_grupos"))
     area.publish(version)
     return written
 

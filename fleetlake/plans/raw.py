@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.plans.common import open_tables
-from fleetlake.sources.schemas import SCHEMAS, TABLE_NAMES
-from fleetlake.sources.published import area_of
+from fleetlake.sources.schemas import DELIVERIES, SCHEMAS, TABLE_NAMES
+from fleetlake.sources.published import Area, area_of
 from fleetlake.sources.sinks import flatten_nested_to_json, write_csv, write_parquet
+from fleetlake.sources.typed_csv import read_typed_csv
 
 
 def raw_extract_snapshot(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,3 +53,21 @@ def raw_flat_export(spark: SparkSession, base_dir: str, output_dir: str | None =
 RAW_EXTRACT_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS \"table\", count(*) AS n_rows, {len(SCHEMAS[name].fields)} AS n_columns FROM {name}"
     for name in TABLE_NAMES)
+
+# The data columns of the delivery CSV with their types.
+IMPORTED = StructType([DELIVERIES[name] for name in (
+    "_id", "folio_entrega", "viaje_id", "estatus", "orden_parada", "distancia_km", "hora_estimada_llegada", "hora_real_llegada",
+    "historial_estatus", "incidentes_ids", "observaciones")])
+
+
+def import_delivery_csv(spark: SparkSession, path: str, area: Area) -> DataFrame:
+    """Read a delivery CSV with declared types; publish readable records as a table and the others apart, with their text."""
+    records = read_typed_csv(spark, path, IMPORTED, always=("_id", "folio_entrega"))
+    version = area.new_version()
+    write_parquet(records, area.path(version, "registros"))
+    records = area.read("registros", version)
+    write_parquet(records.where("legible").select(*IMPORTED.names), area.path(version, "entregas"))
+    write_parquet(records.where("not legible").select("_id", "folio_entrega", "columna_invalida", "original"),
+                  area.path(version, "ilegibles"))
+    area.publish(version)
+    return records.drop("original")

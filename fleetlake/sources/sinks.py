@@ -97,7 +97,11 @@ def flatten_nested_to_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# How tables are written as CSV and read back: quotes are doubled, backslashes and outer blanks are plain text.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with header; multi-line text is quoted so rows survive round trips."""
-    (df.write.mode("overwrite").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT).option("escape", '"')
-       .option("multiLine", True).csv(path))
+    """CSV with header; every value can be read back as it was, null and empty text apart."""
+    df.write.mode("overwrite").options(timestampFormat=TIMESTAMP_FORMAT, **CSV_OPTIONS).csv(path)
