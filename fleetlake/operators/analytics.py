@@ -22,7 +22,7 @@ from fleetlake.functions.columns import (
     upper_trim,
     weekday0,
 )
-from fleetlake.operators.features import route_totals
+from fleetlake.operators.features import days_out_of_service, route_totals
 
 
 def late(col="retraso_min") -> Column:
@@ -357,11 +357,10 @@ def fuel_summary(fuel: DataFrame) -> DataFrame:
                      "costo", safe_ratio("costo", "litros").alias("precio_medio"), "vehiculos")
 
 
-def maintenance_cost_top(durations: DataFrame, orders: DataFrame, vehicles: DataFrame, k: int = 10) -> DataFrame:
-    done = orders.where(F.col("estatus") == "REALIZADO").join(
-        durations.select("_id", "duracion_dias"), "_id", "left")
-    agg = done.groupBy("vehiculo_id").agg(F.count(F.lit(1)).alias("servicios"), F.sum("costo").alias("costo"),
-                                          F.sum("duracion_dias").cast("long").alias("dias_fuera"))
+def maintenance_cost_top(orders: DataFrame, vehicles: DataFrame, k: int = 10) -> DataFrame:
+    days = F.when(F.col("fecha_realizada").isNotNull(), days_out_of_service())
+    agg = orders.where(F.col("estatus") == "REALIZADO").groupBy("vehiculo_id").agg(
+        F.count(F.lit(1)).alias("servicios"), F.sum("costo").alias("costo"), F.sum(days).cast("long").alias("dias_fuera"))
     ranked = top_n(agg, [F.col("costo").desc_nulls_last(), F.col("vehiculo_id").asc_nulls_last()], k)
     v = vehicles.select(F.col("_id").alias("vehiculo_id"), "codigo_vehiculo", "placa")
     return ranked.join(v, "vehiculo_id", "inner").select(
@@ -398,9 +397,10 @@ def inefficient_units(table: DataFrame, vehicles: DataFrame) -> DataFrame:
             .withColumn("problema_retraso", F.coalesce(F.col("retraso_medio") > config.LATE_THRESHOLD_MIN, F.lit(False)))
             .withColumn("problema_rendimiento",
                         F.coalesce(F.col("rendimiento_real_km_l") < F.col("rendimiento_nominal_km_l"), F.lit(False))))
-    worst = Window.orderBy(F.col("costo_por_entrega").desc_nulls_last(), F.col("codigo_vehiculo").asc_nulls_last(),
-                           F.col("_id"))
-    df = df.withColumn("peor", (F.row_number().over(worst) == 1) & F.col("costo_por_entrega").isNotNull())
+    # The dearest unit per delivery; ties go to the first code, then to the first id.
+    worst = df.where(F.col("costo_por_entrega").isNotNull()).agg(F.min_by("_id", F.struct(
+        -F.col("costo_por_entrega"), F.col("codigo_vehiculo").isNull(), F.col("codigo_vehiculo"), F.col("_id"))).alias("_peor"))
+    df = df.crossJoin(F.broadcast(worst)).withColumn("peor", F.coalesce(F.col("_id") == F.col("_peor"), F.lit(False)))
     return df.select("_id", "codigo_vehiculo", "costo_total_operacion", "entregas", "costo_por_entrega",
                      "problema_retraso", "problema_rendimiento", "peor")
 

@@ -40,6 +40,10 @@ def eta_pairs(kept: DataFrame, incidents: DataFrame) -> DataFrame:
     return eta_pairs_from(kept, incident_eta_micros(incidents))
 
 
+# What the recalculation needs of a delivery.
+ETA_DELIVERY_COLUMNS = ("_id", "viaje_id", "hora_estimada_llegada", "hora_real_llegada", "estatus")
+
+
 def eta_pairs_from(kept: DataFrame, inc: DataFrame) -> DataFrame:
     """:func:`eta_pairs` over incidents already reduced to (incidente_id, viaje_id, fecha_hora_inicio, _us)."""
     inc = inc.withColumn("minutos", F.col("_us") / F.lit(60_000_000.0))

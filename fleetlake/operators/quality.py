@@ -89,11 +89,14 @@ FOREIGN_KEYS = (
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, label: str) -> DataFrame:
-    """Rows whose non-null reference is absent from ``parent._id`` (anti join), and distinct such values."""
-    refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
+    """Rows whose non-null reference is absent from ``parent._id``, and distinct such values.
+
+    References are counted first, so a value joins once however many rows hold it.
+    """
+    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
     missing = refs.join(parent.select(F.col("_id").alias("_ref")), "_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("n_huerfanos"),
-                       F.countDistinct("_ref").alias("n_valores")).select(
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_huerfanos"),
+                       F.count(F.lit(1)).alias("n_valores")).select(
         F.lit(label).alias("relacion"), "n_huerfanos", "n_valores")
 
 

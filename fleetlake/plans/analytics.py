@@ -110,8 +110,7 @@ def fuel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def maintenance_cost_top(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Vehicles with the highest completed-maintenance cost."""
     t = open_tables(spark, base_dir)
-    return analytics.maintenance_cost_top(features.maintenance_durations(t.maintenance_orders),
-                                          t.maintenance_orders, t.vehicles, k)
+    return analytics.maintenance_cost_top(t.maintenance_orders, t.vehicles, k)
 
 
 def status_counts_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake import config
 from fleetlake.operators import operations
@@ -45,7 +48,22 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def _run(query) -> None:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession) -> None:
+    """Run a stream to its end, with state on the executors' disks unless the session names another store.
+
+    State grows with the deliveries, and by default all of it is kept in memory.
+    """
+    own_choice = spark.conf.get(STATE_STORE, None) is not None
+    if not own_choice:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.start()
+    finally:
+        if not own_choice:
+            spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -88,7 +106,7 @@ def _append_new_events(spark: SparkSession, base_dir: str, out: str, max_files:
         events.unpersist()
 
     _run(read_stream(spark, base_dir, "trip_events", max_files).writeStream.foreachBatch(write_new)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True), spark)
 
 
 def ingest_trip_events(spark: SparkSession, base_dir: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -158,7 +176,11 @@ def recalculate_etas(spark: SparkSession, base_dir: str, out: str, max_files: in
 
     from fleetlake.operators import cleaning
 
-    kept = cleaning.dedupe_deliveries(read_table(spark, base_dir, "deliveries"))
+    # De-duplicated once for all micro-batches, with the few columns they need, in order of the trip.
+    planned = f"{out}/entregas/{uuid.uuid4().hex}"
+    (cleaning.dedupe_deliveries(read_table(spark, base_dir, "deliveries")).select(*operations.ETA_DELIVERY_COLUMNS)
+     .repartitionByRange("viaje_id", "_id").sortWithinPartitions("viaje_id").write.parquet(planned))
+    kept = spark.read.parquet(planned)
     inc = read_stream(spark, base_dir, "incidents", max_files)
     measured = F.unix_micros("fecha_hora_fin") - F.unix_micros("fecha_hora_inicio")
     estimated = F.round(F.col("tiempo_perdido_estimado_min") * 60_000_000).cast("long")
@@ -182,8 +204,8 @@ def recalculate_etas(spark: SparkSession, base_dir: str, out: str, max_files: in
         operations.eta_events(changed).write.mode("overwrite").parquet(f"{out}/eventos/batch_id={batch_id}")
 
     q = (lists.writeStream.outputMode("update").foreachBatch(process)
-              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _run(q)
+              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True))
+    _run(q, spark)
     return current_eta_pairs(spark, out)
 
 
@@ -231,8 +253,8 @@ def weekly_late_rate(spark: SparkSession, base_dir: str, out: str, max_files: in
         batch.select(*keys, "w.*").write.mode("overwrite").parquet(f"{out}/ganadores/batch_id={batch_id}")
 
     q = (winners.writeStream.outputMode("update").foreachBatch(write_winners)
-                .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _run(q)
+                .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True))
+    _run(q, spark)
     return weekly_table(spark, out)
 
 
