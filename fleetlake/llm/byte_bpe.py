@@ -76,30 +76,35 @@ class _KnownPieces(dict):
     """Ids by piece of text, as int32 bytes; a piece is encoded when it is first asked for.
 
     Texts repeat most of their pieces. A piece's matches are known by themselves too, so that a word
-    before a full stop and the same word before a blank are encoded once.
+    before a full stop and the same word before a blank are encoded once. When half the memory is full, the
+    pieces become the older ones, and those of the older ones that no text asked for again are forgotten.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.model = tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
         self.held = 0
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, written: str) -> bytes:
         return array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.removeprefix(" ").isalpha():
+        ids = self.older.get(piece)
+        if ids is not None:
+            pass
+        elif piece.isascii() and piece.removeprefix(" ").isalpha():
             ids = self._encode(piece.replace(" ", self.characters[32]))
         else:
             matches = MATCHES.findall(piece)
             ids = (b"".join([self[match] for match in matches]) if len(matches) > 1
                    else self._encode(piece.encode().decode("latin-1").translate(self.characters)))
         self.held += PIECE_BYTES + len(piece) + len(ids)
-        if self.held > CACHE_BYTES:
+        if self.held > CACHE_BYTES // 2:
+            self.older = dict(self)
             self.clear()
             self.held = 0
-        else:
-            self[piece] = ids
+        self[piece] = ids
         return ids
 
 
