@@ -28,7 +28,7 @@ MATCHES = regex.compile(SPLIT_PATTERN)
 # A blank that a match may hold together with the white space after it.
 WIDE_BLANK = regex.compile(r" (?:\s|$)")
 # Bytes that the pieces known to a Python worker may take, and what each takes beside its text and ids.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 192 << 20
 PIECE_BYTES = 200
 
 
@@ -80,7 +80,8 @@ class _KnownPieces(dict):
     pieces become the older ones, and those of the older ones that no text asked for again are forgotten.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, cache_bytes: int):
+        self.cache_bytes = cache_bytes
         self.model = tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
         self.held = 0
@@ -100,7 +101,7 @@ class _KnownPieces(dict):
             ids = (b"".join([self[match] for match in matches]) if len(matches) > 1
                    else self._encode(piece.encode().decode("latin-1").translate(self.characters)))
         self.held += PIECE_BYTES + len(piece) + len(ids)
-        if self.held > CACHE_BYTES // 2:
+        if self.held > self.cache_bytes // 2:
             self.older = dict(self)
             self.clear()
             self.held = 0
@@ -111,8 +112,8 @@ class _KnownPieces(dict):
 class Encoder:
     """Encodes whole texts, piece by piece."""
 
-    def __init__(self, definition: str):
-        self.known = _KnownPieces(Tokenizer.from_str(definition))
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
+        self.known = _KnownPieces(Tokenizer.from_str(definition), cache_bytes)
 
     def encode(self, text: str) -> np.ndarray:
         if WIDE_BLANK.search(text):
@@ -137,14 +138,14 @@ def joined_entries(entries: pa.Array, arrays: pa.ListArray) -> Iterator[memoryvi
 _ENCODERS: dict[str, Encoder] = {}
 
 
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, cache_bytes: int) -> Encoder:
     """One encoder per tokenizer and Python worker."""
     if definition not in _ENCODERS:
-        _ENCODERS[definition] = Encoder(definition)
+        _ENCODERS[definition] = Encoder(definition, cache_bytes)
     return _ENCODERS[definition]
 
 
-def encode(text: Column | str, tokenizer_file: str) -> Column:
+def encode(text: Column | str, tokenizer_file: str, cache_bytes: int = CACHE_BYTES) -> Column:
     """The ids of a whole text as array<int>; null and empty texts give an empty array.
 
     ``tokenizer_file`` is a rank file that the Spark driver can read; its
@@ -154,7 +155,7 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_batch(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
+        encoder = _encoder(definition, cache_bytes)
         rows = [encoder.encode(text.as_py()) for text in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
@@ -211,6 +212,9 @@ def token_offsets(text: Column | str, ids: Column | str, tokenizer_file: str) ->
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """(doc_id, token_ids) of every document row; repeated rows are kept, other columns are not read."""
-    return documents.select(F.col(id_column).alias("doc_id"), encode(text_column, tokenizer_file).alias("token_ids"))
+                     text_column: str = "text", cache_bytes: int = CACHE_BYTES) -> DataFrame:
+    """(doc_id, token_ids) of every document row; repeated rows are kept, other columns are not read.
+
+    ``cache_bytes`` bounds what a Python worker remembers; less memory takes more time.
+    """
+    return documents.select(F.col(id_column).alias("doc_id"), encode(text_column, tokenizer_file, cache_bytes).alias("token_ids"))
