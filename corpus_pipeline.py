@@ -75,7 +75,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts have no tokens; every row is encoded, repeated ones too.
     """
     bound_batches(spark)
-    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
+                                     cache_bytes=64 << 20)
 
 
 STAGES = [
