@@ -10,8 +10,12 @@ as a map-side top-k (TakeOrderedAndProject).
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetlake import config
 from fleetlake.functions.columns import (
@@ -434,3 +438,45 @@ def zone_summary(dim_route: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rutas"), F.avg("retraso_medio_min").alias("retraso_medio"),
         F.avg("incidentes_por_viaje").alias("incidentes_por_viaje"),
         F.sum(F.coalesce(F.col("entregas"), F.lit(0))).cast("long").alias("entregas"))
+
+
+# A word starts with a letter; combining marks belong to it.
+LETTERS = r"\p{L}[\p{L}\p{M}]*"
+
+
+@F.arrow_udf(StringType())
+def composed(texts: pa.Array) -> pa.Array:
+    """Unicode composed form, so that an accented letter equals the letter with a combining accent."""
+    return pa.array([text and normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+
+
+def keyword_counts(deliveries: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Words of delivery notes and incident descriptions with the late share or commonest incident type beside them.
+
+    ``deliveries`` are cleaned. Every text gives each of its words once for the
+    texts and once per occurrence, so that nothing is gathered by text and a
+    word in every text is added up before the shuffle.
+    """
+    measured = F.col("calidad_dato") == "OK"
+    texts = deliveries.select(F.lit("ENTREGA").alias("fuente"), F.col("observaciones").alias("texto"),
+                              F.when(measured, late().cast("int")).alias("tarde"), F.lit(None).cast("string").alias("tipo"))
+    texts = texts.unionByName(incidents.select(
+        F.lit("INCIDENTE").alias("fuente"), F.col("descripcion").alias("texto"), F.lit(None).cast("int").alias("tarde"),
+        upper_trim("tipo").alias("tipo"))).where(F.col("texto").isNotNull())
+    words = F.regexp_extract_all(composed(F.lower("texto")), F.lit(LETTERS), F.lit(0))
+    listed = texts.withColumn("palabras", words)
+    found = listed.select("fuente", "tipo", "tarde", F.lit(1).alias("texto"), F.explode(F.array_distinct("palabras")).alias("palabra"))
+    found = found.unionByName(listed.select("fuente", "tipo", F.lit(None).cast("int").alias("tarde"), F.lit(0).alias("texto"),
+                                            F.explode("palabras").alias("palabra")))
+    by_type = found.groupBy("fuente", "palabra", "tipo").agg(
+        F.sum("texto").alias("textos"), F.count_if(F.col("texto") == 0).alias("apariciones"),
+        F.sum("tarde").alias("tarde"), F.count("tarde").alias("medidas"))
+    commonest = F.min(F.when(F.col("tipo").isNotNull(), F.struct(-F.col("textos"), "tipo")))["tipo"]
+    by_word = by_type.groupBy("fuente", "palabra").agg(
+        F.sum("textos").alias("textos"), F.sum("apariciones").alias("apariciones"),
+        F.try_divide(100.0 * F.sum("tarde"), F.sum("medidas")).alias("pct_retrasadas"), commonest.alias("tipo_principal"))
+    # Two rows, one for each source.
+    totals = texts.groupBy("fuente").agg(F.count(F.lit(1)).alias("_texts"))
+    return by_word.join(F.broadcast(totals), "fuente").select(
+        "fuente", "palabra", "textos", "apariciones", (100.0 * F.col("textos") / F.col("_texts")).alias("pct_textos"),
+        "pct_retrasadas", "tipo_principal")

@@ -165,6 +165,12 @@ def zone_route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.zone_summary(marts.dim_route(t.routes, measurable_deliveries(t), t.trips, t.incidents))
 
 
+def free_text_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of delivery notes and incident descriptions, with the late share or incident type that goes with each."""
+    t = open_tables(spark, base_dir)
+    return analytics.keyword_counts(cleaning.labelled_deliveries(t.deliveries), t.incidents)
+
+
 def search_deliveries(deliveries: DataFrame, estatus: str | None = None, fecha_desde=None, fecha_hasta=None,
                       solo_retrasadas: bool = False, texto: str | None = None, skip: int = 0,
                       limit: int = 50) -> DataFrame:
@@ -542,3 +548,21 @@ SELECT CAST(row_number() OVER (ORDER BY dias DESC, codigo_vehiculo NULLS LAST, v
        vehiculo_id, codigo_vehiculo, dias, dias >= 30 AS vencido
 FROM j ORDER BY rango LIMIT 12
 """
+
+FREE_TEXT_KEYWORDS_SQL = f"""
+WITH {CLEAN_CTE},
+x AS (SELECT 'ENTREGA' AS fuente, observaciones AS texto, NULL AS tipo,
+             CASE WHEN calidad_dato = 'OK' THEN CAST(retraso_min > 15 AS INTEGER) END AS tarde FROM labelled
+      UNION ALL SELECT 'INCIDENTE', descripcion, NULLIF(upper(trim(tipo)), ''), NULL FROM incidents),
+t AS (SELECT row_number() OVER () AS n, *, regexp_extract_all(nfc_normalize(lower(texto)), '\\p{{L}}[\\p{{L}}\\p{{M}}]*') AS w
+      FROM x WHERE texto IS NOT NULL),
+o AS (SELECT n, fuente, tipo, tarde, palabra, count(*) AS c
+      FROM (SELECT n, fuente, tipo, tarde, unnest(w) AS palabra FROM t) GROUP BY ALL),
+c AS (SELECT fuente, palabra, tipo, count(*) AS textos FROM o WHERE tipo IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY fuente, palabra ORDER BY textos DESC, tipo) AS r FROM c),
+s AS (SELECT fuente, count(*) AS total FROM t GROUP BY 1)
+SELECT o.fuente, o.palabra, count(*) AS textos, CAST(sum(c) AS BIGINT) AS apariciones,
+       100.0 * count(*) / any_value(total) AS pct_textos, 100.0 * avg(tarde) AS pct_retrasadas, any_value(k.tipo) AS tipo_principal
+FROM o JOIN s ON s.fuente = o.fuente LEFT JOIN k ON k.fuente = o.fuente AND k.palabra = o.palabra AND k.r = 1
+GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from fleetlake.sources.sinks import run_folder, shared_dir, write_parquet
 
 CLASSIFIER_COLUMNS = ("escenario string, modelo string, n_train bigint, n_test bigint, accuracy double, "
                       "precision double, recall double, f1 double, roc_auc double, ganador boolean")
+# The last of the six months of activity begins here.
+LATER_FROM = _dt.datetime(2026, 2, 1, tzinfo=_dt.timezone.utc)
 REGRESSOR_COLUMNS = ("escenario string, modelo string, n_train bigint, n_test bigint, rmse double, mae double, "
                      "r2 double, ganador boolean")
 
@@ -122,6 +126,15 @@ def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                            (F.col("prediction") - F.col("label")).alias("error_min"))
 
 
+def temporal_model_evaluation(spark: SparkSession, base_dir: str, corte: _dt.datetime = LATER_FROM) -> DataFrame:
+    """How the winning models do on deliveries from ``corte`` on when fitted on the earlier ones, next to the random split."""
+    cards = registered_cards(spark, base_dir).collect()
+    frame = supervised.training_frame(open_tables(spark, base_dir)).persist()
+    rows = supervised.test_on_the_future(frame, cards, corte)
+    frame.unpersist()
+    return spark.createDataFrame(rows, supervised.TEMPORAL_COLUMNS)
+
+
 def _scored(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     t = open_tables(spark, base_dir)
     models = scoring.load_models(registered_cards(spark, base_dir))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from fleetlake.operators import reports
+from fleetlake.operators import analytics, reports
 from fleetlake.plans import marts
 
 UTC = dt.timezone.utc
@@ -99,3 +99,15 @@ def test_one_simulated_row_makes_the_origin_simulated(spark):
                    for values in (["REAL", None], ["REAL", "SIMULADO"]))
     assert marts.common_origin(real, real).first()[0] == "REAL"
     assert marts.common_origin(real, mixed, real.limit(0)).first()[0] == "SIMULADO"
+
+
+def test_keywords_count_texts_and_occurrences(spark):
+    # Notes made up for the test; the second spells its accent as a letter of its own.
+    notes = [("Cami\u00f3n, cami\u00f3n!", "OK", 20.0), ("CAMIO\u0301N2tarde", "OK", 1.0), ("tarde", "SIN_HORA_REAL", None), (None, "OK", 9.0),
+             ("12 \u0301-", "OK", 99.0)]
+    deliveries = spark.createDataFrame(notes, "observaciones string, calidad_dato string, retraso_min double")
+    incidents = spark.createDataFrame([("lluvia", " clima "), ("Lluvia lluvia", "OTRO"), ("lluvia", None), (None, "OTRO")],
+                                      "descripcion string, tipo string")
+    got = {(r["fuente"], r["palabra"]): tuple(r)[2:] for r in analytics.keyword_counts(deliveries, incidents).collect()}
+    assert got == {("ENTREGA", "cami\u00f3n"): (2, 3, 50.0, 50.0, None), ("ENTREGA", "tarde"): (2, 2, 50.0, 0.0, None),
+                   ("INCIDENTE", "lluvia"): (3, 4, 100.0, None, "CLIMA")}
