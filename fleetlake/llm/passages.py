@@ -24,6 +24,7 @@ GRAM = 16
 FIRST_CELL, CELLS = 192, (96, 12, 1)
 # Start positions of a long text that are worked on at once; short texts are packed together up to PACK bytes.
 CHUNK, PACK = 1 << 20, 1 << 16
+MOST_COMMON = 1000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -165,6 +166,20 @@ def _by_text(rows: DataFrame) -> DataFrame:
     return rows.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
 
+def _in_shared_cores(cells: DataFrame) -> DataFrame:
+    """The cells of a stored table whose core occurs more than once.
+
+    A core that holds over one part in MOST_COMMON of all cells is sent to
+    every task, so that its cells are not moved to one; there are fewer than
+    MOST_COMMON of them, whatever the size of the table.
+    """
+    shared = store(cells.groupBy("core").count().where("count > 1"), "passage-cores")
+    is_common = F.col("count") * MOST_COMMON > cells.count()
+    common = F.broadcast(shared.where(is_common).select("core"))
+    return cells.join(common, "core", "left_semi").unionByName(
+        cells.join(common, "core", "left_anti").join(shared.where(~is_common), "core", "left_semi"))
+
+
 def find_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """(doc, text, ranges) of every document with strings of ``length`` bytes that also start elsewhere.
@@ -185,8 +200,7 @@ def find_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_
     columns = "doc long, core long, hull long, first long, last long"
     cells = store(texts.mapInArrow(_whole_batches(_emit_cells(FIRST_CELL, length, True)), columns)
                   .select("doc", "core", F.col("first").cast("int"), F.col("last").cast("int")), "passage-cells")
-    shared = cells.groupBy("core").count().where("count > 1").select("core")
-    candidates = _by_text(cells.join(shared, "core", "left_semi"))
+    candidates = _by_text(_in_shared_cores(cells))
     touched = store(texts.join(candidates, "doc"), "passage-texts")
     opened = touched
 

@@ -26,9 +26,10 @@ def plain_repeats(texts, length):
     return out
 
 
-@pytest.mark.parametrize("chunk", [1 << 20, 700])
-def test_repeated_passages_match_all_strings(spark, monkeypatch, chunk):
+@pytest.mark.parametrize("chunk,most_common", [(1 << 20, 1000), (700, 20)])
+def test_repeated_passages_match_all_strings(spark, monkeypatch, chunk, most_common):
     monkeypatch.setattr(passages, "CHUNK", chunk)
+    monkeypatch.setattr(passages, "MOST_COMMON", most_common)
     draw = random.Random(4)
     shared = [sentence(draw, 160) for _ in range(4)]
     texts = [sentence(draw, 60) + draw.choice(shared)[draw.randint(0, 300):] + sentence(draw, 20) for _ in range(25)]
@@ -44,6 +45,16 @@ def test_repeated_passages_match_all_strings(spark, monkeypatch, chunk):
         zip([r.k for r in keys], want))
 
 
+@pytest.mark.parametrize("size,removed", [(399, 0), (400, 400), (401, 401)])
+def test_passages_are_removed_from_400_bytes_on(spark, size, removed):
+    draw = random.Random(9)
+    passage = sentence(draw, 160).replace("é", "e")[:size]
+    texts = [f"{sentence(draw, 40)}{mark}{passage}{end}{sentence(draw, 40)}" for mark, end in ("<>", "[]", "()")]
+    found = passages.find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == (3 if removed else 0)
+    assert all(len(row.text) - len(passages.cut_ranges(bytes(row.text), row.ranges)[0]) == removed for row in found)
+
+
 def test_patience_alignment_keeps_order_and_finds_moved_blocks():
     assert lines.patience_matches([1, 2, 3, 4], [1, 2, 9, 3, 4]) == [(0, 0), (1, 1), (2, 3), (3, 4)]
     assert lines.patience_matches([5, 6, 7, 8], [7, 8, 1, 5, 6, 7]) == [(0, 3), (1, 4), (2, 5)]
