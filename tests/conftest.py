@@ -24,6 +24,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="fleetlake-test-")
     session = (SparkSession.builder.master("local[4]").appName("fleetlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
