@@ -51,6 +51,33 @@ def test_vehicles_are_grouped_by_their_nearest_centre(spark, mid_dir):
     assert cost == sorted(cost)
 
 
+def test_all_kmeans_runs_share_their_passes(spark):
+    middles = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0)]
+    rows = [(f"r{g}{i}", x + i % 4, y + i // 4) for g, (x, y) in enumerate(middles) for i in range(12)]
+    points = spark.createDataFrame(rows, "_id string, componente_1 double, componente_2 double").cache()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs(None))
+    table, fits, chosen = clustering.evaluate_k(points)
+    # A pass of its own for each of the 70 runs would take many hundreds of jobs.
+    assert len(set(jobs(None)) - before) < 300
+    assert chosen == 3 and [r["k"] for r in table] == list(clustering.K_RANGE)
+    assert all(a["inercia"] > b["inercia"] for a, b in zip(table, table[1:]))
+    three = next(r for r in table if r["k"] == 3)
+    assert three["grupo_menor"] == 12 and abs(three["inercia"] - 3 * (12 * 1.25 + 8 * 1.0)) < 1e-9
+    groups = {}
+    for row in fits[3][1].collect():
+        groups.setdefault(row["_id"][1], set()).add(row["grupo"])
+    assert len(groups) == 3 and sorted(map(list, groups.values())) == [[0], [1], [2]]
+
+
+def test_fewer_different_points_than_groups_leave_groups_empty(spark):
+    rows = [("a", 0.0, 0.0), ("b", 0.0, 0.0), ("c", 4.0, 0.0)]
+    points = spark.createDataFrame(rows, "_id string, componente_1 double, componente_2 double")
+    found = clustering.best_kmeans(points, (2, 3))
+    assert sorted(found[2].members) == [1, 2] and sorted(found[3].members) == [0, 1, 2]
+    assert found[2].inertia == found[3].inertia == 0.0
+
+
 def test_too_few_vehicles_give_no_groups(spark):
     columns = ", ".join(f"{name} double" for name in clustering.VEHICLE_VARIABLES)
     two = spark.createDataFrame([("a", *[1.0] * 7), ("b", *[2.0] * 7), ("c", None, *[2.0] * 6)], f"_id string, {columns}")
