@@ -55,11 +55,18 @@ def test_all_kmeans_runs_share_their_passes(spark):
     middles = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0)]
     rows = [(f"r{g}{i}", x + i % 4, y + i // 4) for g, (x, y) in enumerate(middles) for i in range(12)]
     points = spark.createDataFrame(rows, "_id string, componente_1 double, componente_2 double").cache()
-    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
-    before = set(jobs(None))
+
+    def last_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    points.count()
+    begun = last_job()
+    clustering._first_centres(points, (2, 3), 42, clustering.STARTS, clustering.PLANE)
+    found = last_job()
+    clustering.best_kmeans(points, (2, 3))
+    # Each of the 20 runs needs two passes at least; beyond finding where to begin, they take fewer jobs than that.
+    assert (last_job() - found) - (found - begun) < 40
     table, fits, chosen = clustering.evaluate_k(points)
-    # A pass of its own for each of the 70 runs would take many hundreds of jobs.
-    assert len(set(jobs(None)) - before) < 300
     assert chosen == 3 and [r["k"] for r in table] == list(clustering.K_RANGE)
     assert all(a["inercia"] > b["inercia"] for a, b in zip(table, table[1:]))
     three = next(r for r in table if r["k"] == 3)
