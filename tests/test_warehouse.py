@@ -1,13 +1,15 @@
 """Published tables, the declared fact, footers of part files and the checked batch run."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import features
+from fleetlake.operators import cleaning, features
 from fleetlake.plans import analytics, etl, marts, raw
-from fleetlake.plans.common import REPORT_SOURCE, WAREHOUSE
+from fleetlake.plans.common import REPORT_SOURCE, WAREHOUSE, open_tables
 from fleetlake.sources.published import Area, NothingPublished, area_of
 from fleetlake.sources.schemas import DELIVERY_FACT, SCHEMAS
 from fleetlake.sources.tables import SchemaMismatch, conform, read_table
@@ -36,6 +38,25 @@ def test_fact_has_its_declared_columns_and_values(spark, odd_dir):
     assert_same(fact.drop("fecha_carga"), duck(odd_dir), marts.DELIVERY_FACT_SQL)
 
 
+def test_whole_fact_rows_are_shuffled_for_catalogues_trip_and_vehicle_day_only(spark, small_dir, tmp_path):
+    t = open_tables(spark, small_dir)
+    cleaning.clean_deliveries(t.deliveries).write.parquet(str(tmp_path / "clean"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    plan = io.StringIO()
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with contextlib.redirect_stdout(plan):
+            marts.fact_table(t, spark.read.parquet(str(tmp_path / "clean"))).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    whole = [node for node in plan.getvalue().split("\n\n") if ") Exchange" in node and "folio_entrega" in node]
+    # Four catalogues, the trip, the vehicle's day, and the few deliveries that list incidents.
+    assert len(whole) == 7
+
+
 def test_a_missing_or_other_column_fails_the_load(spark):
     row = spark.createDataFrame([], DELIVERY_FACT)
     assert conform(row.withColumn("more", F.lit(1)), DELIVERY_FACT, "fact").columns == DELIVERY_FACT.names
