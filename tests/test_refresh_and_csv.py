@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.ml import clustering
 from fleetlake.operators import cleaning
+from fleetlake.sources import sinks
 from fleetlake.sources.schemas import DELIVERIES
 from fleetlake.sources.sinks import flatten_nested_to_json, write_csv
 from fleetlake.sources.typed_csv import read_typed_csv
@@ -27,6 +28,15 @@ def test_texts_and_nested_values_survive_csv(spark, tmp_path):
     assert read.where("not legible").count() == 0
 
 
+def test_csv_files_stay_small_however_many_rows_a_task_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    df = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
+    write_csv(df, str(tmp_path / "csv"))
+    read = read_typed_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert read.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 10
+    assert sorted(map(tuple, read.select("id", "text").collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_records_that_do_not_fit_are_kept_apart(spark, tmp_path):
     df = spark.createDataFrame([("a", "1", "x"), ("b", "one", "y"), ("c", "1.5", ""), ("d", None, None)], "id string, n string, t string")
     write_csv(df, str(tmp_path / "csv"))
