@@ -229,6 +229,20 @@ def test_window_model_tells_words_of_like_frequency_apart(spark):
     assert known > max(garbled, other) and garbled != other
 
 
+def test_choosing_a_word_takes_few_decisions():
+    counts = [2_000_000 // place + 20 for place in range(1, 30_001)]
+    vocabulary = pseudo_likelihood.build_vocabulary([b"w%d" % k for k in range(len(counts))], counts, 500)
+    halves, places = vocabulary.by_word, np.arange(vocabulary.size)
+    made = halves.used[halves.group(places)].sum(1)
+    for at, _, _ in halves.decisions(places):
+        made[at] += 1
+    shares = np.sort([*counts, 500])[::-1] / (sum(counts) + 500)
+    assert (made * shares).sum() < 1 - (shares * np.log2(shares)).sum() and made.max() < 30
+    # Untrained, the model says what the counts say.
+    model = pseudo_likelihood.untrained(vocabulary)
+    assert np.allclose(model.word_scores([b"w0 w7 w29999"]), np.log(np.array(counts)[[0, 7, -1]] / (sum(counts) + 500)), atol=1e-3)
+
+
 def test_pipeline_mix_keeps_texts_whole(spark):
     draw = random.Random(14)
     texts = [(i, sentence(draw, draw.randint(50, 400)), "abc"[i % 3]) for i in range(60)] + [(60, "", "a"), (61, None, "b")]
